@@ -30,9 +30,9 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
     return first_by_arrival(events, ["event_id"])
 
 
-def sessions(events: DataFrame, gap_minutes: int = config.SESSION_GAP_MINUTES,
-             bucket_unit: str = "hour") -> DataFrame:
-    """Sessions of ``events`` (user_id, event_id, content_id, event_time)."""
+def assign_sessions(events: DataFrame, gap_minutes: int = config.SESSION_GAP_MINUTES,
+                    bucket_unit: str = "hour") -> DataFrame:
+    """Events (user_id, event_id, content_id, event_time) with their ``session_start``."""
     order = ("event_time", "event_id")
     rows = (events.select("user_id", "event_id", "content_id", "event_time")
             .withColumn("_b", F.date_trunc(bucket_unit, F.col("event_time"))))
@@ -48,10 +48,21 @@ def sessions(events: DataFrame, gap_minutes: int = config.SESSION_GAP_MINUTES,
     marked = rows.withColumn("_start", F.when(is_start, F.col("event_time"))).drop("_b", "_prev", "_prev_bucket")
     started = running_max(marked, "_start", "session_start", keys=["user_id"], order=order,
                           bucket_unit=bucket_unit)
-    grouped = (started.groupBy("user_id", "session_start")
+    return started.drop("_start")
+
+
+def summarize_sessions(assigned: DataFrame) -> DataFrame:
+    """One row per (user_id, session_start) of events with assigned sessions."""
+    grouped = (assigned.groupBy("user_id", "session_start")
                .agg(F.max("event_time").alias("session_end"),
                     F.count(F.lit(1)).alias("event_count"),
-                    F.max(F.struct(*order, "content_id")).alias("_last")))
+                    F.max(F.struct("event_time", "event_id", "content_id")).alias("_last")))
     duration = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000.0)
     return grouped.select("user_id", "session_start", "session_end", duration.alias("duration_seconds"),
                           "event_count", F.col("_last.content_id").alias("last_content_id"))
+
+
+def sessions(events: DataFrame, gap_minutes: int = config.SESSION_GAP_MINUTES,
+             bucket_unit: str = "hour") -> DataFrame:
+    """Sessions of ``events`` (user_id, event_id, content_id, event_time)."""
+    return summarize_sessions(assign_sessions(events, gap_minutes, bucket_unit))

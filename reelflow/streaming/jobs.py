@@ -1 +1,440 @@
-"""Streaming jobs (filled in below)."""
+"""Streaming jobs of the playback analytics application.
+
+Every job reads a record table as a stream (one or more micro-batches),
+processes each batch with the batch operators, and keeps what must survive
+between batches in versioned state tables (see ``runtime``):
+
+* seen event ids - first-arrival dedup across batches (append-only);
+* the stream time - the largest relevant event time so far;
+* open windows / open sessions - pruned as soon as the grace period (or
+  the lateness bound) makes them final, so state stays bounded by the
+  grace horizon instead of growing with history;
+* published updates - one folder per batch, the job's output stream.
+
+Each public function takes ``(spark, folder)`` like the batch queries, runs
+the stream to the end of the available input and returns the consumer's
+view of the output (the last published value per key). ``root`` places the
+outputs and checkpoints; by default a fresh folder under the session's
+checkpoint root. ``max_files_per_trigger`` splits the input into several
+micro-batches. Restarting with the same ``root`` resumes from the
+checkpoint without recounting.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelflow import config
+from reelflow.functions.messages import instant_text, json_object
+from reelflow.operators import catalog, plays, sessions, stream_time, trending, validation
+from reelflow.sources import tables
+from reelflow.streaming.runtime import StateTables, record_stream, run_to_completion, scalar, start
+
+SEEN = "event_id string"
+PROGRESS = "stream_time timestamp"
+VIEW_COUNTS = "content_id string, count bigint"
+VIEW_UPDATES = "content_id string, count bigint, message_key string, value string"
+LIVE_WINDOWS = "content_id string, window_start timestamp, window_end timestamp, count bigint"
+TRENDING_UPDATES = ("content_id string, title string, genre string, window_start timestamp, "
+                    "window_end timestamp, count bigint, message_key string, value string")
+LIVE_ALERT_WINDOWS = ("content_id string, region string, window_start timestamp, window_end timestamp, "
+                      "buffering_count bigint")
+ALERT_UPDATES = LIVE_ALERT_WINDOWS + ", message_key string, value string"
+LIVE_EVENTS = "user_id string, event_id string, content_id string, event_time timestamp"
+SESSIONS = ("user_id string, session_start timestamp, session_end timestamp, duration_seconds double, "
+            "event_count bigint, last_content_id string")
+CATALOG_STATE = ("content_id string, record_ts timestamp, offset bigint, is_deletion boolean, title string, "
+                 "type string, genre string, duration_seconds int, released_year int")
+VALID = ("offset bigint, key string, event_id string, event_type string, user_id string, content_id string, "
+         "device string, region string, position_seconds int, bitrate_kbps int, event_time timestamp, "
+         "record_ts timestamp")
+DLQ = "offset bigint, key string, reason string, raw string, message_key string, value string"
+ANSWERS = "request_id bigint, content_id string, requested_at timestamp, found boolean, count bigint"
+
+
+def _schema(spark: SparkSession, ddl: str):
+    return spark.createDataFrame([], ddl).schema
+
+
+def _minutes(n: int):
+    return F.expr(f"INTERVAL {n} MINUTES")
+
+
+def _root(spark: SparkSession, root: str | None, name: str) -> str:
+    return root.rstrip("/") if root else config.fresh_folder(spark, name)
+
+
+def _new_first_arrivals(st: StateTables, batch_id: int, firsts: DataFrame, state: str) -> DataFrame:
+    """Rows of ``firsts`` whose event_id no earlier batch has seen; records them."""
+    seen = st.history(state, batch_id, _schema(st.spark, SEEN))
+    new = firsts.join(seen, "event_id", "left_anti").persist()
+    st.write(state, batch_id, new.select("event_id"))
+    return new
+
+
+def _advance(st: StateTables, batch_id: int, events: DataFrame, state: str):
+    """(stream time before the batch, stream time after it); records the latter."""
+    before = scalar(st.latest(state, batch_id, _schema(st.spark, PROGRESS)), "stream_time")
+    batch_max = scalar(events.agg(F.max("event_time").alias("m")), "m")
+    after = max([t for t in (before, batch_max) if t is not None], default=None)
+    st.write(state, batch_id, st.spark.createDataFrame([(after,)], PROGRESS))
+    return before, after
+
+
+# --- ingestion and dead letters ------------------------------------------------
+
+def _encode_dead_letters(dead: DataFrame) -> DataFrame:
+    return dead.select("offset", "key", "reason", "raw", F.col("key").alias("message_key"),
+                       json_object(reason=F.col("reason"), raw=F.col("raw")).alias("value"))
+
+
+def _ingest_handler(st: StateTables, group: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        classified = validation.classify(batch).persist()
+        st.write("valid_events", batch_id, validation.valid_events(classified))
+        st.write(f"{group}.{config.OUTPUT_DLQ}", batch_id, _encode_dead_letters(validation.dead_letters(classified)))
+        classified.unpersist()
+    return handle
+
+
+def event_ingest_dlq(spark: SparkSession, folder: str, root: str | None = None, group: str = config.DEFAULT_GROUP,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Validate the raw event stream: typed valid events to one table, rejects
+    with reason and raw text to ``<group>.dlq``. Returns the valid events."""
+    root = _root(spark, root, "event-ingest")
+    st = StateTables(spark, root)
+    stream = record_stream(spark, folder, "playback_records", max_files_per_trigger)
+    run_to_completion(stream, _ingest_handler(st, group), f"{root}/_checkpoints/ingest", "event_ingest_dlq")
+    return st.all("valid_events", _schema(spark, VALID))
+
+
+def dead_letter_output(spark: SparkSession, root: str, group: str = config.DEFAULT_GROUP) -> DataFrame:
+    return StateTables(spark, root).all(f"{group}.{config.OUTPUT_DLQ}", _schema(spark, DLQ))
+
+
+# --- view counter ----------------------------------------------------------------
+
+def _views_handler(st: StateTables, group: str, on_counts=None):
+    spark = st.spark
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid = validation.valid_events(validation.classify(batch))
+        firsts = plays.unique_plays(valid).select("event_id", "content_id")
+        new = _new_first_arrivals(st, batch_id, firsts, "_state/views/seen_plays")
+        delta = new.groupBy("content_id").agg(F.count(F.lit(1)).alias("_delta"))
+        prev = st.latest("_state/views/counts", batch_id, _schema(spark, VIEW_COUNTS))
+        merged = (prev.join(delta, "content_id", "full_outer")
+                  .select("content_id", (F.coalesce("count", F.lit(0)) + F.coalesce("_delta", F.lit(0)))
+                          .cast("bigint").alias("count"), F.col("_delta").isNotNull().alias("_changed"))
+                  .persist())
+        st.write("_state/views/counts", batch_id, merged.select("content_id", "count"))
+        updates = merged.where("_changed").select(
+            "content_id", "count", F.col("content_id").alias("message_key"),
+            json_object(contentId=F.col("content_id"), count=F.col("count")).alias("value"))
+        st.write(f"{group}.{config.OUTPUT_VIEWS}", batch_id, updates)
+        if on_counts is not None:
+            on_counts(batch, batch_id, merged.select("content_id", "count"))
+        merged.unpersist()
+        new.unpersist()
+    return handle
+
+
+def views_counter_stream(spark: SparkSession, folder: str, root: str | None = None,
+                         group: str = config.DEFAULT_GROUP, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running unique-play counts per content; every change is published to
+    ``<group>.views.by-title``. Returns the final count per content."""
+    root = _root(spark, root, "views-counter")
+    st = StateTables(spark, root)
+    stream = record_stream(spark, folder, "playback_records", max_files_per_trigger)
+    run_to_completion(stream, _views_handler(st, group), f"{root}/_checkpoints/views", "views_counter_stream")
+    return st.latest_per_key(f"{group}.{config.OUTPUT_VIEWS}", ["content_id"],
+                             _schema(spark, VIEW_UPDATES)).select("content_id", "count")
+
+
+def live_views_endpoint(spark: SparkSession, folder: str, root: str | None = None,
+                        group: str = config.DEFAULT_GROUP, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Answer view-count lookups from the running counter's state.
+
+    After each micro-batch, the requests asked up to the batch's latest
+    record time (and not answered yet) are answered from the counter's new
+    state, as an endpoint backed by the running job would; requests after
+    the end of the stream get the final counts. Content ids are matched
+    exactly; null or empty ids are not found.
+    """
+    root = _root(spark, root, "views-endpoint")
+    st = StateTables(spark, root)
+    requests = tables.view_requests(spark, folder)
+
+    def answer(batch: DataFrame, batch_id: int, counts: DataFrame) -> None:
+        asked_before = scalar(st.latest("_state/endpoint/answered_until", batch_id, _schema(spark, PROGRESS)), "stream_time")
+        until = scalar(batch.agg(F.max("record_ts").alias("m")), "m")
+        until = max([t for t in (asked_before, until) if t is not None], default=None)
+        st.write("_state/endpoint/answered_until", batch_id, spark.createDataFrame([(until,)], PROGRESS))
+        due = requests.where(F.col("requested_at") <= F.lit(until)) if until is not None else requests.limit(0)
+        if asked_before is not None:
+            due = due.where(F.col("requested_at") > F.lit(asked_before))
+        st.write("answers", batch_id, _answer(due, counts))
+
+    stream = record_stream(spark, folder, "playback_records", max_files_per_trigger)
+    run_to_completion(stream, _views_handler(st, group, answer), f"{root}/_checkpoints/views", "live_views_endpoint")
+    answered = st.all("answers", _schema(spark, ANSWERS))
+    final = st.latest("_state/views/counts", 1 << 62, _schema(spark, VIEW_COUNTS))
+    rest = requests.join(answered.select("request_id"), "request_id", "left_anti")
+    return answered.unionByName(_answer(rest, final))
+
+
+def _answer(requests: DataFrame, counts: DataFrame) -> DataFrame:
+    asked = requests.withColumn("_cid", F.when(F.col("content_id") != "", F.col("content_id")))
+    joined = asked.join(counts.select(F.col("content_id").alias("_cid"), "count"), "_cid", "left")
+    return joined.select("request_id", "content_id", "requested_at", F.col("count").isNotNull().alias("found"),
+                         "count")
+
+
+# --- trending --------------------------------------------------------------------
+
+def _encode_trending(rows: DataFrame) -> DataFrame:
+    value = json_object(contentId=F.col("content_id"), title=F.col("title"), genre=F.col("genre"),
+                        windowStart=instant_text(F.col("window_start")),
+                        windowEnd=instant_text(F.col("window_end")), count=F.col("count"))
+    return rows.select("*", F.col("content_id").alias("message_key"), value.alias("value"))
+
+
+def _trending_handler(st: StateTables, folder: str, group: str,
+                      grace_minutes: int = config.TRENDING_GRACE_MINUTES):
+    spark = st.spark
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid = validation.valid_events(validation.classify(batch))
+        new = _new_first_arrivals(st, batch_id, plays.unique_plays(valid), "_state/trending/seen_plays")
+        before, after = _advance(st, batch_id, new, "_state/trending/progress")
+        counted = stream_time.counted_play_windows(new, grace_minutes, initial=before)
+        delta = (counted.groupBy("content_id", "window_start", "window_end")
+                 .agg(F.count(F.lit(1)).alias("_delta"), F.max("record_ts").alias("last_record_ts")))
+        prev = st.latest("_state/trending/open_windows", batch_id, _schema(spark, LIVE_WINDOWS))
+        merged = (prev.join(delta, ["content_id", "window_start", "window_end"], "full_outer")
+                  .select("content_id", "window_start", "window_end",
+                          (F.coalesce("count", F.lit(0)) + F.coalesce("_delta", F.lit(0))).cast("bigint").alias("count"),
+                          "_delta", "last_record_ts")
+                  .persist())
+        # The catalog is re-read every batch, so edits are seen without a restart.
+        decoded_catalog = catalog.decode_catalog(tables.catalog_records(spark, folder))
+        changed = merged.where(F.col("_delta").isNotNull()).select(
+            "content_id", "window_start", "window_end", "count", "last_record_ts")
+        enriched = trending.trending_with_catalog_at(changed, decoded_catalog)
+        st.write(f"{group}.{config.OUTPUT_TRENDING}", batch_id, _encode_trending(enriched))
+        still_open = merged.where(F.col("window_end") + _minutes(grace_minutes) > F.lit(after)) \
+            if after is not None else merged
+        st.write("_state/trending/open_windows", batch_id, still_open.select("content_id", "window_start", "window_end", "count"))
+        merged.unpersist()
+        new.unpersist()
+    return handle
+
+
+def trending_stream(spark: SparkSession, folder: str, root: str | None = None, group: str = config.DEFAULT_GROUP,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hopping-window trending counts with 180 minutes of grace, enriched with
+    the catalog as it stood; updates go to ``<group>.trending``. Returns the
+    final row per (content, window)."""
+    root = _root(spark, root, "trending")
+    st = StateTables(spark, root)
+    stream = record_stream(spark, folder, "playback_records", max_files_per_trigger)
+    run_to_completion(stream, _trending_handler(st, folder, group), f"{root}/_checkpoints/trending",
+                      "trending_stream")
+    return _final_trending(st, group)
+
+
+def _final_trending(st: StateTables, group: str) -> DataFrame:
+    return st.latest_per_key(f"{group}.{config.OUTPUT_TRENDING}", ["content_id", "window_start"],
+                             _schema(st.spark, TRENDING_UPDATES))
+
+
+# --- buffering storms --------------------------------------------------------------
+
+def _encode_alerts(rows: DataFrame) -> DataFrame:
+    value = json_object(contentId=F.col("content_id"), region=F.col("region"),
+                        windowStart=instant_text(F.col("window_start")),
+                        windowEnd=instant_text(F.col("window_end")), bufferingCount=F.col("buffering_count"))
+    key = F.concat(F.col("content_id"), F.lit("|"), F.col("region"))
+    return rows.select("*", key.alias("message_key"), value.alias("value"))
+
+
+def _alerts_handler(st: StateTables, group: str, grace_minutes: int = config.ALERT_GRACE_MINUTES,
+                    threshold: int = config.STORM_THRESHOLD):
+    spark = st.spark
+    keys = ["content_id", "region", "window_start", "window_end"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid = validation.valid_events(validation.classify(batch)).persist()
+        buffering = valid.where(F.col("event_type") == "BUFFERING")
+        before, after = _advance(st, batch_id, buffering, "_state/alerts/progress")
+        timed = stream_time.timed_buffering(valid, initial=before)
+        accepted = timed.where(F.col("window_end") + _minutes(grace_minutes) > F.col("stream_time"))
+        delta = accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_delta"))
+        prev = st.latest("_state/alerts/open_windows", batch_id, _schema(spark, LIVE_ALERT_WINDOWS))
+        merged = (prev.join(delta, keys, "full_outer")
+                  .select(*keys, (F.coalesce("buffering_count", F.lit(0)) + F.coalesce("_delta", F.lit(0)))
+                          .cast("bigint").alias("buffering_count"), "_delta")
+                  .persist())
+        alerts = merged.where(F.col("_delta").isNotNull() & (F.col("buffering_count") >= threshold))
+        st.write(f"{group}.{config.OUTPUT_ALERTS}", batch_id, _encode_alerts(alerts.select(*keys, "buffering_count")))
+        still_open = merged.where(F.col("window_end") + _minutes(grace_minutes) > F.lit(after)) \
+            if after is not None else merged
+        st.write("_state/alerts/open_windows", batch_id, still_open.select(*keys, "buffering_count"))
+        merged.unpersist()
+        valid.unpersist()
+    return handle
+
+
+def storm_alert_stream(spark: SparkSession, folder: str, root: str | None = None,
+                       group: str = config.DEFAULT_GROUP, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One-minute BUFFERING counts with two minutes of grace; an alert is
+    published to ``<group>.alerts.qoe`` each time a window's count reaches
+    or passes 30, while the window is open. Returns the final alerts."""
+    root = _root(spark, root, "storm-alerts")
+    st = StateTables(spark, root)
+    stream = record_stream(spark, folder, "playback_records", max_files_per_trigger)
+    run_to_completion(stream, _alerts_handler(st, group), f"{root}/_checkpoints/alerts", "storm_alert_stream")
+    return _final_alerts(st, group)
+
+
+def _final_alerts(st: StateTables, group: str) -> DataFrame:
+    return st.latest_per_key(f"{group}.{config.OUTPUT_ALERTS}", ["content_id", "region", "window_start"],
+                             _schema(st.spark, ALERT_UPDATES))
+
+
+# --- viewing sessions ------------------------------------------------------------
+
+def _sessions_handler(st: StateTables, gap_minutes: int = config.SESSION_GAP_MINUTES,
+                      lateness_minutes: int = config.SESSION_LATENESS_MINUTES):
+    spark = st.spark
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid = validation.valid_events(validation.classify(batch))
+        new = _new_first_arrivals(st, batch_id, sessions.first_arrivals(valid), "_state/sessions/seen_events")
+        before, after = _advance(st, batch_id, new, "_state/sessions/progress")
+        timed = stream_time.with_stream_time(new, initial=before)
+        kept = timed.where(F.col("event_time") >= F.col("stream_time") - _minutes(lateness_minutes))
+        live = st.latest("_state/sessions/open_events", batch_id, _schema(spark, LIVE_EVENTS))
+        events = live.unionByName(kept.select("user_id", "event_id", "content_id", "event_time"))
+        assigned = sessions.assign_sessions(events, gap_minutes).persist()
+        ends = assigned.groupBy("user_id", "session_start").agg(F.max("event_time").alias("_end"))
+        if after is not None:
+            horizon = F.lit(after) - _minutes(lateness_minutes) - _minutes(gap_minutes)
+            final = ends.where(F.col("_end") < horizon).select("user_id", "session_start")
+        else:
+            final = ends.limit(0).select("user_id", "session_start")
+        final = final.persist()
+        complete = assigned.join(final, ["user_id", "session_start"], "left_semi")
+        st.write("sessions", batch_id, sessions.summarize_sessions(complete))
+        still_open = assigned.join(final, ["user_id", "session_start"], "left_anti")
+        st.write("_state/sessions/open_events", batch_id,
+                 still_open.select("user_id", "event_id", "content_id", "event_time"))
+        final.unpersist()
+        assigned.unpersist()
+        new.unpersist()
+    return handle
+
+
+def viewing_sessions_stream(spark: SparkSession, folder: str, root: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sessions from the event stream (30-minute gap); events more than 180
+    minutes behind the stream time are dropped. A session is written once
+    no future event can extend it; sessions still open at the end of the
+    input are returned as they stand."""
+    root = _root(spark, root, "sessions")
+    st = StateTables(spark, root)
+    stream = record_stream(spark, folder, "playback_records", max_files_per_trigger)
+    run_to_completion(stream, _sessions_handler(st), f"{root}/_checkpoints/sessions", "viewing_sessions_stream")
+    written = st.all("sessions", _schema(spark, SESSIONS))
+    live = st.latest("_state/sessions/open_events", 1 << 62, _schema(spark, LIVE_EVENTS))
+    return written.unionByName(sessions.sessions(live))
+
+
+# --- catalog table -------------------------------------------------------------------
+
+def _catalog_handler(st: StateTables):
+    spark = st.spark
+    state_cols = _schema(spark, CATALOG_STATE).fieldNames()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = catalog.decode_catalog(batch)
+        latest = (decoded.groupBy("key")
+                  .agg(F.max(F.struct("record_ts", "offset", "is_deletion", *catalog.ITEM_FIELDS)).alias("_l"))
+                  .select(F.col("key").alias("content_id"), *[F.col(f"_l.{c}") for c in state_cols[1:]]))
+        prev = st.latest("catalog", batch_id, _schema(spark, CATALOG_STATE))
+        both = prev.unionByName(latest)
+        merged = (both.groupBy("content_id")
+                  .agg(F.max(F.struct(*state_cols[1:])).alias("_l"))
+                  .select("content_id", *[F.col(f"_l.{c}") for c in state_cols[1:]]))
+        st.write("catalog", batch_id, merged)
+    return handle
+
+
+def catalog_upsert(spark: SparkSession, folder: str, root: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a catalog table current from the changelog stream: per batch, the
+    latest record per key upserts its row, a tombstone deletes it. Returns
+    the table after all input."""
+    root = _root(spark, root, "catalog-upsert")
+    st = StateTables(spark, root)
+    stream = record_stream(spark, folder, "catalog_records", max_files_per_trigger)
+    run_to_completion(stream, _catalog_handler(st), f"{root}/_checkpoints/catalog", "catalog_upsert")
+    return current_catalog(spark, root)
+
+
+def current_catalog(spark: SparkSession, root: str) -> DataFrame:
+    table = StateTables(spark, root).latest("catalog", 1 << 62, _schema(spark, CATALOG_STATE))
+    return table.where(~F.col("is_deletion")).select(*catalog.SNAPSHOT_COLUMNS)
+
+
+# --- the whole application --------------------------------------------------------------
+
+def playback_analytics_app(spark: SparkSession, folder: str, root: str | None = None,
+                           group: str = config.DEFAULT_GROUP, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Start the four outputs of the application on one event stream.
+
+    ``<group>.dlq`` (dead letters), ``<group>.views.by-title`` (view count
+    updates), ``<group>.trending`` (trending window updates, enriched from
+    the catalog as it changes) and ``<group>.alerts.qoe`` (storm alerts).
+    Each output is its own query with its own checkpoint, so each resumes
+    independently. Returns the final message of every output key: every
+    dead letter, the last view count per content, the last trending row
+    per (content, window) and the last alert per window.
+    """
+    root = _root(spark, root, "playback-app")
+    st = StateTables(spark, root)
+
+    def stream():
+        return record_stream(spark, folder, "playback_records", max_files_per_trigger)
+
+    running = [
+        start(stream(), _ingest_handler(st, group), f"{root}/_checkpoints/{group}.{config.OUTPUT_DLQ}", "app_dlq"),
+        start(stream(), _views_handler(st, group), f"{root}/_checkpoints/{group}.{config.OUTPUT_VIEWS}", "app_views"),
+        start(stream(), _trending_handler(st, folder, group),
+              f"{root}/_checkpoints/{group}.{config.OUTPUT_TRENDING}", "app_trending"),
+        start(stream(), _alerts_handler(st, group), f"{root}/_checkpoints/{group}.{config.OUTPUT_ALERTS}",
+              "app_alerts"),
+    ]
+    for query in running:
+        query.awaitTermination()
+    return app_messages(spark, root, group)
+
+
+def app_messages(spark: SparkSession, root: str, group: str = config.DEFAULT_GROUP) -> DataFrame:
+    """The final messages of the four outputs as (output, message_key, value)."""
+    st = StateTables(spark, root)
+    dlq = dead_letter_output(spark, root, group)
+    views = st.latest_per_key(f"{group}.{config.OUTPUT_VIEWS}", ["content_id"], _schema(spark, VIEW_UPDATES))
+    parts = [
+        dlq.select(F.lit(f"{group}.{config.OUTPUT_DLQ}").alias("output"), "message_key", "value"),
+        views.select(F.lit(f"{group}.{config.OUTPUT_VIEWS}").alias("output"), "message_key", "value"),
+        _final_trending(st, group).select(F.lit(f"{group}.{config.OUTPUT_TRENDING}").alias("output"),
+                                          "message_key", "value"),
+        _final_alerts(st, group).select(F.lit(f"{group}.{config.OUTPUT_ALERTS}").alias("output"),
+                                        "message_key", "value"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
