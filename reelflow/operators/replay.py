@@ -35,8 +35,8 @@ def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
     whole-file per task (``wholetext``) and split, so numbering needs no
     global ordering.
     """
-    files = (spark.read.option("wholetext", "true").option("pathGlobFilter", f"*{DUMP_SUFFIX}")
-             .text(folder).select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+    files = (spark.read.option("pathGlobFilter", f"*{DUMP_SUFFIX}")
+             .text(folder, wholetext=True).select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
                                   F.col("value").alias("_text")))
     lines = files.select("file_name", F.posexplode(F.split("_text", "\n")).alias("_pos", "line"))
     return lines.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
