@@ -17,6 +17,10 @@ time by default):
 3. finish inside the bucket with a window partitioned by (key, bucket), and
    join the bucket prefix back on (key, bucket) - the row side is already
    partitioned that way, so only the small summary side moves.
+
+The rows are hash-partitioned on (key, bucket) once; the summary, the
+window and the join all read that one exchange, so the input - usually a
+JSON decode - is computed once, not once per branch.
 """
 
 from __future__ import annotations
@@ -33,6 +37,38 @@ def _bucket(time_col: str, unit: str) -> Column:
     return F.date_trunc(unit, F.col(time_col))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used on narrow, filtered event sets that feed several branches of a
+    plan (a stream time feeding running counts, sessions feeding their
+    prefix scans): every branch then reads the checkpoint instead of
+    decoding the raw records again, and a lost executor only costs the
+    steps after it. The files go to the session's ``spark.checkpoint.dir``.
+    """
+    from reelflow.config import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _shared_rows(df: DataFrame, keys: list[str], bucket: Column, extra: dict | None = None) -> DataFrame:
+    """``df`` hash-partitioned on (keys, bucket), as one exchange for all branches.
+
+    The row is carried as one struct column, so column pruning cannot give
+    the branches different projections below the exchange; they then share
+    it (exchange reuse) and the input is computed once.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    extra = extra or {}
+    packed = df.select(*[F.col(f"`{k}`") for k in keys], bucket.alias("_bkt"),
+                       *[v.alias(k) for k, v in extra.items()], F.struct(*cols).alias("_row"))
+    return packed.repartition(*keys, "_bkt")
+
+
+def _unpack(df: DataFrame, columns: list[str], added: list[str]) -> DataFrame:
+    return df.select(*[F.col(f"_row.`{c}`").alias(c) for c in columns], *added)
+
+
 def running_max(df: DataFrame, value_col: str, out_col: str, keys: Sequence[str] = (),
                 order: Sequence[str] = ARRIVAL, bucket_unit: str = "minute") -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows at or before this one.
@@ -41,14 +77,15 @@ def running_max(df: DataFrame, value_col: str, out_col: str, keys: Sequence[str]
     ``keys`` when given. Nulls are ignored, as in ``max``.
     """
     keys = list(keys)
-    rows = df.withColumn("_bkt", _bucket(order[0], bucket_unit))
-    summary = rows.groupBy(*keys, "_bkt").agg(F.max(value_col).alias("_bmax"))
+    rows = _shared_rows(df, keys, _bucket(order[0], bucket_unit))
+    summary = rows.groupBy(*keys, "_bkt").agg(F.max(f"_row.`{value_col}`").alias("_bmax"))
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(*keys, "_bkt", F.max("_bmax").over(before).alias("_before"))
-    within = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = rows.withColumn("_within", F.max(value_col).over(within))
+    within = (Window.partitionBy(*keys, "_bkt").orderBy(*[F.col(f"_row.`{c}`") for c in order])
+              .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = rows.withColumn("_within", F.max(f"_row.`{value_col}`").over(within))
     joined = ranked.join(prefix, [*keys, "_bkt"], "left")
-    return joined.withColumn(out_col, F.greatest("_before", "_within")).drop("_bkt", "_before", "_within")
+    return _unpack(joined, df.columns, [F.greatest("_before", "_within").alias(out_col)])
 
 
 def running_count(df: DataFrame, out_col: str, keys: Sequence[str], order: Sequence[str] = ARRIVAL,
@@ -60,15 +97,15 @@ def running_count(df: DataFrame, out_col: str, keys: Sequence[str], order: Seque
     """
     keys = list(keys)
     w = F.col(weight) if weight else F.lit(1)
-    rows = df.withColumn("_bkt", _bucket(order[0], bucket_unit)).withColumn("_w", w.cast("long"))
+    rows = _shared_rows(df, keys, _bucket(order[0], bucket_unit), {"_w": w.cast("long")})
     summary = rows.groupBy(*keys, "_bkt").agg(F.sum("_w").alias("_bsum"))
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(*keys, "_bkt", F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = (Window.partitionBy(*keys, "_bkt").orderBy(*[F.col(f"_row.`{c}`") for c in order])
+              .rowsBetween(Window.unboundedPreceding, 0))
     ranked = rows.withColumn("_within", F.sum("_w").over(within))
     joined = ranked.join(prefix, [*keys, "_bkt"], "left")
-    return (joined.withColumn(out_col, (F.col("_before") + F.col("_within")).cast("long"))
-            .drop("_bkt", "_before", "_within", "_w"))
+    return _unpack(joined, df.columns, [(F.col("_before") + F.col("_within")).cast("long").alias(out_col)])
 
 
 def first_by_arrival(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:

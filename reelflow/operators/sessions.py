@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow import config
-from reelflow.operators.ordering import first_by_arrival, running_max
+from reelflow.operators.ordering import first_by_arrival, materialize, running_max
 
 SESSION_COLUMNS = ("user_id", "session_start", "session_end", "duration_seconds", "event_count",
                    "last_content_id")
@@ -34,7 +34,7 @@ def assign_sessions(events: DataFrame, gap_minutes: int = config.SESSION_GAP_MIN
                     bucket_unit: str = "hour") -> DataFrame:
     """Events (user_id, event_id, content_id, event_time) with their ``session_start``."""
     order = ("event_time", "event_id")
-    rows = (events.select("user_id", "event_id", "content_id", "event_time")
+    rows = (materialize(events.select("user_id", "event_id", "content_id", "event_time"))
             .withColumn("_b", F.date_trunc(bucket_unit, F.col("event_time"))))
     in_bucket = Window.partitionBy("user_id", "_b").orderBy(*order)
     rows = rows.withColumn("_prev", F.lag("event_time").over(in_bucket))

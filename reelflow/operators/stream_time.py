@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.operators.alerts import ALERT_COLUMNS, buffering_events, minute_windows
-from reelflow.operators.ordering import running_count, running_max
+from reelflow.operators.ordering import materialize, running_count, running_max
 from reelflow.operators.trending import hopping_windows
 
 
@@ -51,8 +51,8 @@ def counted_play_windows(unique: DataFrame, grace_minutes: int = config.TRENDING
     Columns: offset, event_id, content_id, event_time, record_ts,
     stream_time, window_start, window_end.
     """
-    timed = with_stream_time(
-        unique.select("offset", "event_id", "content_id", "event_time", "record_ts"), initial=initial)
+    timed = materialize(with_stream_time(
+        unique.select("offset", "event_id", "content_id", "event_time", "record_ts"), initial=initial))
     windows = hopping_windows(timed)
     return windows.where(F.col("window_end") + _minutes(grace_minutes) > F.col("stream_time"))
 
@@ -105,7 +105,7 @@ def trending_stream_counts(unique: DataFrame, grace_minutes: int = config.TRENDI
 def timed_buffering(valid: DataFrame, initial=None) -> DataFrame:
     """Valid BUFFERING events with their one-minute window and stream time."""
     events = buffering_events(valid).select("offset", "content_id", "region", "event_time", "record_ts")
-    return minute_windows(with_stream_time(events, initial=initial))
+    return minute_windows(materialize(with_stream_time(events, initial=initial)))
 
 
 def _accepted(grace_minutes: int) -> Column:
