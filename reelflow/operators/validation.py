@@ -81,18 +81,23 @@ def validation_flags(records: DataFrame) -> DataFrame:
     return _barrier(_with_flags(_decoded(records)).select("offset", "readable", *FLAG_COLUMNS))
 
 
-def classify(records: DataFrame) -> DataFrame:
+def classify(records: DataFrame, keep_raw: bool = True) -> DataFrame:
     """Every raw record with decoded fields, flags, event_time and reason.
 
-    Keeps all input columns (including the raw ``value``), so dead letters
-    and duplicate reports can be derived from the same single parse.
+    With ``keep_raw`` all input columns are kept (including the raw
+    ``value``), so dead letters and duplicate reports can be derived from
+    the same single parse; jobs that only need typed events pass False and
+    do not carry the multi-KB payload texts past the decode.
     """
     flagged = _with_flags(_decoded(records))
     reason = (F.when(~F.col("readable"), F.lit(config.REASON_UNREADABLE))
               .when(~F.col("required"), F.lit(config.REASON_MISSING_FIELD))
               .when(~F.col("bounds") | ~F.col("instant"), F.lit(config.REASON_BAD_VALUE))
               .when(~F.col("enums"), F.lit(config.REASON_UNKNOWN_ENUM)))
-    return _barrier(flagged.select("*", reason.alias("reason")))
+    out = flagged.select("*", reason.alias("reason"))
+    if not keep_raw:
+        out = out.drop("value", "partition")
+    return _barrier(out)
 
 
 CLASSIFIED_COLUMNS = ("offset", "key", "event_id", "event_type", "user_id", "content_id", "device", "region",

@@ -42,7 +42,7 @@ def _classified(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.valid_events(_classified(spark, folder))
+    return validation.valid_events(validation.classify(tables.playback_records(spark, folder), keep_raw=False))
 
 
 def _unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +136,10 @@ def views_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def views_as_of(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return plays.views_as_of(_unique(spark, folder), _instant(as_of))
+    """View counts over the records that arrived by ``as_of``; the record-time
+    filter is applied to the raw records, so it reaches the Parquet scan."""
+    records = tables.playback_records(spark, folder).where(F.col("record_ts") <= F.lit(_instant(as_of)))
+    return plays.views_by_content(plays.unique_plays(validation.valid_events(validation.classify(records, False))))
 
 
 def views_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +198,8 @@ def catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_snapshot_as_of(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return catalog.catalog_snapshot_as_of(_decoded_catalog(spark, folder), _instant(as_of))
+    records = tables.catalog_records(spark, folder).where(F.col("record_ts") <= F.lit(_instant(as_of)))
+    return catalog.catalog_snapshot(catalog.decode_catalog(records))
 
 
 def catalog_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,7 +119,7 @@ def _views_handler(st: StateTables, group: str, on_counts=None):
     spark = st.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = validation.valid_events(validation.classify(batch))
+        valid = validation.valid_events(validation.classify(batch, keep_raw=False))
         firsts = plays.unique_plays(valid).select("event_id", "content_id")
         new = _new_first_arrivals(st, batch_id, firsts, "_state/views/seen_plays")
         delta = new.groupBy("content_id").agg(F.count(F.lit(1)).alias("_delta"))
@@ -205,7 +205,7 @@ def _trending_handler(st: StateTables, folder: str, group: str,
     spark = st.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = validation.valid_events(validation.classify(batch))
+        valid = validation.valid_events(validation.classify(batch, keep_raw=False))
         new = _new_first_arrivals(st, batch_id, plays.unique_plays(valid), "_state/trending/seen_plays")
         before, after = _advance(st, batch_id, new, "_state/trending/progress")
         counted = stream_time.counted_play_windows(new, grace_minutes, initial=before)
@@ -265,7 +265,7 @@ def _alerts_handler(st: StateTables, group: str, grace_minutes: int = config.ALE
     keys = ["content_id", "region", "window_start", "window_end"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = validation.valid_events(validation.classify(batch)).persist()
+        valid = validation.valid_events(validation.classify(batch, keep_raw=False)).persist()
         buffering = valid.where(F.col("event_type") == "BUFFERING")
         before, after = _advance(st, batch_id, buffering, "_state/alerts/progress")
         timed = stream_time.timed_buffering(valid, initial=before)
@@ -310,7 +310,7 @@ def _sessions_handler(st: StateTables, gap_minutes: int = config.SESSION_GAP_MIN
     spark = st.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = validation.valid_events(validation.classify(batch))
+        valid = validation.valid_events(validation.classify(batch, keep_raw=False))
         new = _new_first_arrivals(st, batch_id, sessions.first_arrivals(valid), "_state/sessions/seen_events")
         before, after = _advance(st, batch_id, new, "_state/sessions/progress")
         timed = stream_time.with_stream_time(new, initial=before)
