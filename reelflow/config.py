@@ -80,6 +80,17 @@ def build_session(master: str | None = None, app_name: str = "reelflow",
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Run the session in UTC.
+
+    Hour buckets and the printed instants (``2026-03-02T14:03:00Z``) are
+    defined in UTC; Spark evaluates both in the session time zone, so every
+    job pins it before it builds a plan.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and state tables.
 

@@ -19,6 +19,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.config import ensure_utc
+
 RECORD_SCHEMA = "offset bigint, partition int, key string, value string, record_ts timestamp"
 DUMP_LINE_SCHEMA = "file_name string, line_no bigint, line string"
 VIEW_REQUEST_SCHEMA = "request_id bigint, requested_at timestamp, content_id string"
@@ -29,6 +31,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ensure_utc(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -156,11 +156,12 @@ def live_views_endpoint(spark: SparkSession, folder: str, root: str | None = Non
                         group: str = config.DEFAULT_GROUP, max_files_per_trigger: int | None = None) -> DataFrame:
     """Answer view-count lookups from the running counter's state.
 
-    After each micro-batch, the requests asked up to the batch's latest
-    record time (and not answered yet) are answered from the counter's new
-    state, as an endpoint backed by the running job would; requests after
-    the end of the stream get the final counts. Content ids are matched
-    exactly; null or empty ids are not found.
+    A request asked while a micro-batch's records were arriving (after the
+    previous batch's latest record time, up to this batch's) is answered as
+    soon as that batch commits, from the counter state it committed - an
+    endpoint reading the running job's latest committed state. Requests
+    after the end of the stream get the final counts. Content ids are
+    matched exactly; null or empty ids are not found.
     """
     root = _root(spark, root, "views-endpoint")
     st = StateTables(spark, root)

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelflow.config import ensure_utc
 from reelflow.sources.tables import RECORD_SCHEMA
 
 
@@ -40,15 +41,23 @@ def record_stream(spark: SparkSession, folder: str, name: str,
     On a cluster fed by Kafka, ``kafka_record_stream`` gives the same
     columns.
     """
+    ensure_utc(spark)
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     table = os.path.join(folder, f"{name}.parquet")
-    if os.path.isdir(table):
+    if _is_dir(spark, table):
         return reader.parquet(table)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any Hadoop file system (local, HDFS, S3)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def kafka_record_stream(spark: SparkSession, bootstrap: str, topic: str) -> DataFrame:
     """Records of a Kafka topic with the record-table columns.
 

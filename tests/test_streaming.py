@@ -109,3 +109,33 @@ def test_sessions_stream_drops_events_far_behind(spark, tmp_path):
     got = jobs.viewing_sessions_stream(spark, folder, root=str(tmp_path / "s"), max_files_per_trigger=1)
     _same(got, q.viewing_sessions_stream_replay(spark, folder))
     assert got.count() == 2
+
+
+def test_application_outputs_match_batch_messages(spark, split_folder, tmp_path):
+    root = str(tmp_path / "app")
+    messages = jobs.playback_analytics_app(spark, split_folder, root=root, max_files_per_trigger=1)
+    by_output = {}
+    for row in messages.collect():
+        by_output.setdefault(row["output"], []).append(row)
+    assert set(by_output) == {"grp00.dlq", "grp00.views.by-title", "grp00.trending", "grp00.alerts.qoe"}
+    assert len(by_output["grp00.dlq"]) == 1
+    views = {r["message_key"]: json.loads(r["value"])["count"] for r in by_output["grp00.views.by-title"]}
+    assert views == {"c-1": 6, "c-2": 1}
+    alert = json.loads(by_output["grp00.alerts.qoe"][0]["value"])
+    assert alert["bufferingCount"] == 31 and alert["windowStart"].endswith(":00Z")
+    again = jobs.playback_analytics_app(spark, split_folder, root=root, max_files_per_trigger=1)
+    assert again.count() == messages.count()
+
+
+def test_live_endpoint_answers_from_running_state(spark, split_folder, tmp_path):
+    # Request 1 falls in the second batch's arrival span, so it is answered
+    # from the state that batch commits (which includes its later play).
+    requests = spark.createDataFrame([
+        (1, T0 + dt.timedelta(seconds=10), "c-1"), (2, T0 + dt.timedelta(hours=1), "c-1"),
+        (3, T0, ""), (4, T0, None), (5, T0 + dt.timedelta(hours=1), "C-1")],
+        "request_id bigint, requested_at timestamp, content_id string")
+    requests.coalesce(1).write.parquet(os.path.join(split_folder, "view_requests.parquet"))
+    answers = {r["request_id"]: (r["found"], r["count"]) for r in
+               jobs.live_views_endpoint(spark, split_folder, root=str(tmp_path / "ep"),
+                                        max_files_per_trigger=1).collect()}
+    assert answers == {1: (True, 6), 2: (True, 6), 3: (False, None), 4: (False, None), 5: (False, None)}
