@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.functions.json_fields import decode_json
+from reelflow.operators.ordering import materialize, running_max
 
 CATALOG_STRING_FIELDS = ("content_id", "title", "type", "genre")
 CATALOG_INT_FIELDS = ("duration_seconds", "released_year")
@@ -60,26 +61,40 @@ def catalog_snapshot_as_of(decoded: DataFrame, as_of) -> DataFrame:
     return catalog_snapshot(decoded.where(F.col("record_ts") <= F.lit(as_of).cast("timestamp")))
 
 
-def catalog_history(records: DataFrame) -> DataFrame:
+def catalog_history(records: DataFrame, bucket_unit: str = "day") -> DataFrame:
     """Versions of every item: runs of identical value text per key.
 
     Records of a key in arrival order form runs of the same text (null equal
     to null); each run is a version valid from its first record until the
-    next run starts. Texts are compared by SHA-256 digest, so the multi-KB
-    synopses are not carried through the sort. A key's changelog is small
-    (a re-send every few hours plus edits), so the window per key is cheap.
+    next run starts. Texts are compared by SHA-256 digest, so multi-KB
+    synopses are not carried through the sorts.
+
+    A key's changelog is split into (key, day) buckets, so even a key with
+    a huge share of the records is spread over tasks: the record before a
+    bucket's first record is the last record of the key's previous
+    non-empty bucket, and the run after a bucket's last run is the first
+    run of its next non-empty bucket - both read from small per-bucket
+    summaries.
     """
-    rows = decode_catalog(records.withColumn("_digest", F.sha2(F.col("value"), 256)), keep=("_digest",))
-    by_key = Window.partitionBy("key").orderBy("record_ts", "offset")
-    prev = F.lag(F.struct(F.col("_digest").alias("d")), 1).over(by_key)
-    starts = rows.withColumn("_prev", prev).where(
-        F.col("_prev").isNull() | ~F.col("_digest").eqNullSafe(F.col("_prev.d")))
-    return starts.select(
-        F.col("offset").alias("first_offset"),
-        F.col("key").alias("content_id"),
-        F.col("record_ts").alias("valid_from"),
-        F.lead("record_ts", 1).over(by_key).alias("valid_to"),
-        "is_deletion", *ITEM_FIELDS)
+    order = ("record_ts", "offset")
+    rows = (decode_catalog(records.withColumn("_digest", F.sha2(F.col("value"), 256)), keep=("_digest",))
+            .withColumn("_b", F.date_trunc(bucket_unit, F.col("record_ts"))))
+    in_bucket = Window.partitionBy("key", "_b").orderBy(*order)
+    buckets = Window.partitionBy("key").orderBy("_b")
+    last_in_bucket = (rows.groupBy("key", "_b")
+                      .agg(F.max(F.struct(*order, F.col("_digest").alias("d"))).alias("_last"))
+                      .select("key", "_b", F.lag("_last").over(buckets).alias("_prev_bucket")))
+    prev = F.coalesce(F.lag(F.struct(*order, F.col("_digest").alias("d"))).over(in_bucket), F.col("_prev_bucket"))
+    marked = rows.join(last_in_bucket, ["key", "_b"], "left").withColumn("_prev", prev)
+    starts = materialize(marked.where(F.col("_prev").isNull() | ~F.col("_digest").eqNullSafe(F.col("_prev.d")))
+                         .drop("_prev", "_prev_bucket", "_digest"))
+    first_in_bucket = (starts.groupBy("key", "_b").agg(F.min("record_ts").alias("_first"))
+                       .select("key", "_b", F.lead("_first").over(buckets).alias("_next_bucket")))
+    valid_to = F.coalesce(F.lead("record_ts").over(in_bucket), F.col("_next_bucket"))
+    return (starts.join(first_in_bucket, ["key", "_b"], "left")
+            .select(F.col("offset").alias("first_offset"), F.col("key").alias("content_id"),
+                    F.col("record_ts").alias("valid_from"), valid_to.alias("valid_to"),
+                    "is_deletion", *ITEM_FIELDS))
 
 
 def catalog_state_at(decoded: DataFrame, probes: DataFrame, key_col: str, time_col: str,
@@ -88,23 +103,25 @@ def catalog_state_at(decoded: DataFrame, probes: DataFrame, key_col: str, time_c
 
     The state at T is the key's record with the largest (record_ts, offset)
     among those with record_ts <= T; a deletion means no entry. Probes and
-    catalog records are merged per key and ordered by time, catalog records
-    before probes of the same instant, and each probe takes the last record
-    before it. Adds ``_matched`` and the requested fields (null when not
-    matched). A key's partition holds its changelog and its probes - a
-    content's windows, bounded by the time span - so no partition grows
-    with the raw event volume.
+    catalog records are merged per key in time order (records before probes
+    of the same instant), and the state is a running max of
+    struct(record_ts, offset, item) over the records - computed with the
+    bucketed running max, so a key with a huge changelog is still spread
+    over many tasks. The merged rows (the changelog and the probes, both
+    far smaller than the event stream) are checkpointed first, so the
+    probes' upstream is computed once. Adds ``_matched`` and the requested
+    fields (null when not matched).
     """
+    item = F.struct(F.col("record_ts").alias("t"), F.col("offset").alias("o"), F.col("is_deletion"),
+                    *[F.col(f) for f in fields])
     facts = decoded.select(
         F.col("key").alias("_key"), F.col("record_ts").alias("_t"), F.lit(0).alias("_kind"),
-        F.col("offset").alias("_tie"),
-        F.struct(F.col("is_deletion"), *[F.col(f) for f in fields]).alias("_item"))
+        F.col("offset").alias("_tie"), item.alias("_item"))
     asks = probes.select("*", F.col(key_col).alias("_key"), F.col(time_col).alias("_t"),
-                         F.lit(1).alias("_kind"))
-    merged = facts.unionByName(asks, allowMissingColumns=True)
-    w = (Window.partitionBy("_key").orderBy("_t", "_kind", "_tie")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    state = (merged.withColumn("_state", F.last("_item", ignorenulls=True).over(w))
+                         F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_tie"))
+    merged = materialize(facts.unionByName(asks, allowMissingColumns=True))
+    state = (running_max(merged, "_item", "_state", keys=["_key"], order=("_t", "_kind", "_tie"),
+                         bucket_unit="day")
              .where(F.col("_kind") == 1))
     matched = F.coalesce(~F.col("_state.is_deletion"), F.lit(False))
     return (state.select("*", matched.alias("_matched"))
