@@ -66,3 +66,13 @@ def storm_episodes(alerts: DataFrame) -> DataFrame:
                  F.max("buffering_count").alias("peak_count"),
                  F.sum("buffering_count").alias("total_buffering"))
             .drop("_island"))
+
+
+def buffering_rate_by_device(valid: DataFrame) -> DataFrame:
+    """Per device and UTC hour of event time: valid events, BUFFERING events
+    and their share - which clients stall, and when."""
+    hourly = (valid.groupBy("device", F.date_trunc("hour", "event_time").alias("hour_start"))
+              .agg(F.count(F.lit(1)).alias("events"),
+                   F.count(F.when(F.col("event_type") == "BUFFERING", 1)).alias("buffering")))
+    return hourly.select("device", "hour_start", "events", "buffering",
+                         (F.col("buffering") / F.col("events")).alias("share"))

@@ -66,3 +66,12 @@ def sessions(events: DataFrame, gap_minutes: int = config.SESSION_GAP_MINUTES,
              bucket_unit: str = "hour") -> DataFrame:
     """Sessions of ``events`` (user_id, event_id, content_id, event_time)."""
     return summarize_sessions(assign_sessions(events, gap_minutes, bucket_unit))
+
+
+def session_length_profile(sessions_df: DataFrame, bucket_minutes: int = 5) -> DataFrame:
+    """Sessions per duration bucket (whole ``bucket_minutes`` steps): how
+    many sessions, events and distinct users, to size the inactivity gap."""
+    bucket = (F.floor(F.col("duration_seconds") / F.lit(60.0 * bucket_minutes)) * bucket_minutes).cast("int")
+    return (sessions_df.groupBy(bucket.alias("duration_minutes"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("event_count").alias("events"),
+                 F.countDistinct("user_id").alias("users")))

@@ -343,6 +343,14 @@ def viewing_sessions_stream_replay(spark: SparkSession, folder: str) -> DataFram
     return sessions.sessions(kept)
 
 
+def session_length_profile(spark: SparkSession, folder: str, bucket_minutes: int = 5) -> DataFrame:
+    return sessions.session_length_profile(viewing_sessions(spark, folder), bucket_minutes)
+
+
+def buffering_rate_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.buffering_rate_by_device(_valid(spark, folder))
+
+
 def late_events(spark: SparkSession, folder: str, min_lateness_minutes: float = 30) -> DataFrame:
     return events.late_events(_valid(spark, folder), min_lateness_minutes)
 

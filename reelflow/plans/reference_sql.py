@@ -344,6 +344,15 @@ ORACLES: dict[str, str] = {
     "dump_merge": "WITH " + _DUMP + "\nSELECT row_number() OVER (ORDER BY ts_ms, topic, line_no) - 1 AS seq,"
         " topic, key, value, ts_ms, make_timestamp(ts_ms * 1000) AS record_ts FROM scanned",
 }
+ORACLES["buffering_rate_by_device"] = (
+    _WITH + "\nSELECT device, date_trunc('hour', event_time) AS hour_start, count(*) AS events,"
+    " count(*) FILTER (WHERE event_type = 'BUFFERING') AS buffering,"
+    " count(*) FILTER (WHERE event_type = 'BUFFERING') / count(*) AS share FROM valid GROUP BY 1, 2")
+ORACLES["session_length_profile"] = (
+    ORACLES["sessions"].replace("\nSELECT user_id, min(event_time) AS session_start",
+                                ",\nsess AS (SELECT user_id, min(event_time) AS session_start")
+    + ")\nSELECT CAST(floor(duration_seconds / 300.0) * 5 AS INTEGER) AS duration_minutes, count(*) AS sessions,"
+      " sum(event_count) AS events, count(DISTINCT user_id) AS users FROM sess GROUP BY 1")
 ORACLES["trending_as_of_catalog"] = ORACLES["trending_stream"].replace(
     _STREAM_PLAYS, _STREAM_PLAYS.replace(
         "\n  WHERE date_trunc('minute', event_time) - to_minutes(k) + INTERVAL 10 MINUTE + INTERVAL 180 MINUTE"

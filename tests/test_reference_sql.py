@@ -44,6 +44,8 @@ QUERIES = {
     "storm_episodes": q.storm_episodes,
     "sessions": q.viewing_sessions,
     "viewing_sessions_stream": q.viewing_sessions_stream_replay,
+    "session_length_profile": q.session_length_profile,
+    "buffering_rate_by_device": q.buffering_rate_by_device,
     "late_events": q.late_events,
     "lateness_profile": q.lateness_profile,
     "duplicate_event_report": q.duplicate_event_report,
