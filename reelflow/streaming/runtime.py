@@ -72,6 +72,18 @@ def kafka_record_stream(spark: SparkSession, bootstrap: str, topic: str) -> Data
                       F.col("timestamp").alias("record_ts"))
 
 
+def publish_to_kafka(messages: DataFrame, bootstrap: str, topic: str) -> None:
+    """Write (message_key, value) rows of one batch to a Kafka topic.
+
+    Call it from a ``foreachBatch`` handler next to the per-batch folder
+    writes to feed consumers through Kafka; delivery is at-least-once, so
+    consumers keep the last value per key (the outputs are idempotent
+    updates). Needs the spark-sql-kafka package on the cluster.
+    """
+    (messages.select(F.col("message_key").alias("key"), F.col("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save())
+
+
 class StateTables:
     """Per-batch versions of output and state tables under one root folder."""
 
