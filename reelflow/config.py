@@ -2,8 +2,8 @@
 
 The enum domains, reject messages and catalog placeholders below are the
 values the playback application publishes; downstream consumers match on
-them, so they are kept verbatim (the messages are French in the original
-application and stay that way).
+them, so they are kept verbatim (the messages and placeholders are in
+French, as the consumers expect them).
 """
 
 from __future__ import annotations
