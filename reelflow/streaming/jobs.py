@@ -115,11 +115,19 @@ def dead_letter_output(spark: SparkSession, root: str, group: str = config.DEFAU
 
 # --- view counter ----------------------------------------------------------------
 
-def _views_handler(st: StateTables, group: str, on_counts=None):
+def _typed(batch: DataFrame, landed: bool) -> DataFrame:
+    """Valid typed events of a micro-batch: decoded here from raw records, or
+    read as they were landed by the ingestion query."""
+    if landed:
+        return batch.select(*validation.VALID_EVENT_COLUMNS)
+    return validation.valid_events(validation.classify(batch, keep_raw=False))
+
+
+def _views_handler(st: StateTables, group: str, on_counts=None, landed: bool = False):
     spark = st.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = validation.valid_events(validation.classify(batch, keep_raw=False))
+        valid = _typed(batch, landed)
         firsts = plays.unique_plays(valid).select("event_id", "content_id")
         new = _new_first_arrivals(st, batch_id, firsts, "_state/views/seen_plays")
         delta = new.groupBy("content_id").agg(F.count(F.lit(1)).alias("_delta"))
@@ -202,11 +210,11 @@ def _encode_trending(rows: DataFrame) -> DataFrame:
 
 
 def _trending_handler(st: StateTables, folder: str, group: str,
-                      grace_minutes: int = config.TRENDING_GRACE_MINUTES):
+                      grace_minutes: int = config.TRENDING_GRACE_MINUTES, landed: bool = False):
     spark = st.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = validation.valid_events(validation.classify(batch, keep_raw=False))
+        valid = _typed(batch, landed)
         new = _new_first_arrivals(st, batch_id, plays.unique_plays(valid), "_state/trending/seen_plays")
         before, after = _advance(st, batch_id, new, "_state/trending/progress")
         counted = stream_time.counted_play_windows(new, grace_minutes, initial=before)
@@ -261,12 +269,12 @@ def _encode_alerts(rows: DataFrame) -> DataFrame:
 
 
 def _alerts_handler(st: StateTables, group: str, grace_minutes: int = config.ALERT_GRACE_MINUTES,
-                    threshold: int = config.STORM_THRESHOLD):
+                    threshold: int = config.STORM_THRESHOLD, landed: bool = False):
     spark = st.spark
     keys = ["content_id", "region", "window_start", "window_end"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = validation.valid_events(validation.classify(batch, keep_raw=False)).persist()
+        valid = _typed(batch, landed).persist()
         buffering = valid.where(F.col("event_type") == "BUFFERING")
         before, after = _advance(st, batch_id, buffering, "_state/alerts/progress")
         timed = stream_time.timed_buffering(valid, initial=before)
@@ -391,6 +399,15 @@ def current_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 # --- the whole application --------------------------------------------------------------
 
+def landed_event_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the typed valid events that the ingestion query lands under
+    ``root`` (one ``batch_id=N`` folder per ingested micro-batch)."""
+    reader = spark.readStream.schema(_schema(spark, VALID + ", batch_id int"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{root}/valid_events")
+
+
 def playback_analytics_app(spark: SparkSession, folder: str, root: str | None = None,
                            group: str = config.DEFAULT_GROUP, max_files_per_trigger: int | None = None) -> DataFrame:
     """Start the four outputs of the application on one event stream.
@@ -398,24 +415,34 @@ def playback_analytics_app(spark: SparkSession, folder: str, root: str | None =
     ``<group>.dlq`` (dead letters), ``<group>.views.by-title`` (view count
     updates), ``<group>.trending`` (trending window updates, enriched from
     the catalog as it changes) and ``<group>.alerts.qoe`` (storm alerts).
-    Each output is its own query with its own checkpoint, so each resumes
-    independently. Returns the final message of every output key: every
-    dead letter, the last view count per content, the last trending row
-    per (content, window) and the last alert per window.
+
+    The ingestion query decodes and validates every raw record once: it
+    writes the dead letters and lands the typed valid events per batch. The
+    views, trending and alerts queries stream from the landed events, so no
+    payload is parsed twice. Each output is its own query with its own
+    checkpoint and resumes independently. Here the backlog is processed
+    (ingestion first, then the three consumers side by side); a live
+    deployment starts all four with processing-time triggers.
+
+    Returns the final message of every output key: every dead letter, the
+    last view count per content, the last trending row per (content,
+    window) and the last alert per window.
     """
     root = _root(spark, root, "playback-app")
     st = StateTables(spark, root)
+    raw = record_stream(spark, folder, "playback_records", max_files_per_trigger)
+    run_to_completion(raw, _ingest_handler(st, group), f"{root}/_checkpoints/{group}.{config.OUTPUT_DLQ}", "app_dlq")
 
-    def stream():
-        return record_stream(spark, folder, "playback_records", max_files_per_trigger)
+    def landed():
+        return landed_event_stream(spark, root, max_files_per_trigger)
 
     running = [
-        start(stream(), _ingest_handler(st, group), f"{root}/_checkpoints/{group}.{config.OUTPUT_DLQ}", "app_dlq"),
-        start(stream(), _views_handler(st, group), f"{root}/_checkpoints/{group}.{config.OUTPUT_VIEWS}", "app_views"),
-        start(stream(), _trending_handler(st, folder, group),
+        start(landed(), _views_handler(st, group, landed=True),
+              f"{root}/_checkpoints/{group}.{config.OUTPUT_VIEWS}", "app_views"),
+        start(landed(), _trending_handler(st, folder, group, landed=True),
               f"{root}/_checkpoints/{group}.{config.OUTPUT_TRENDING}", "app_trending"),
-        start(stream(), _alerts_handler(st, group), f"{root}/_checkpoints/{group}.{config.OUTPUT_ALERTS}",
-              "app_alerts"),
+        start(landed(), _alerts_handler(st, group, landed=True),
+              f"{root}/_checkpoints/{group}.{config.OUTPUT_ALERTS}", "app_alerts"),
     ]
     for query in running:
         query.awaitTermination()
