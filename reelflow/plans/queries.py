@@ -218,11 +218,13 @@ def approx_hopping_views(spark: SparkSession, folder: str) -> DataFrame:
     Sketches of PLAY event ids are built per (content, minute) straight
     from the valid events - no dedup shuffle - and each window merges the
     ten minute sketches it spans (``hll_union_agg``), so repeated messages
-    never raise an estimate.
+    never raise an estimate. With lgK = 14 the relative standard error is
+    about 0.8%, so the 5% bound is six standard errors; small counts are
+    kept exactly by the sketch's list and set modes.
     """
     valid = _valid(spark, folder).where(F.col("event_type") == "PLAY")
     minutes = (valid.groupBy("content_id", F.date_trunc("minute", "event_time").alias("_minute"))
-               .agg(F.hll_sketch_agg("event_id", 12).alias("_sketch")))
+               .agg(F.hll_sketch_agg("event_id", 14).alias("_sketch")))
     windows = trending.hopping_windows(minutes, "_minute")
     return (windows.groupBy("content_id", "window_start", "window_end")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("approx_count")))
