@@ -353,6 +353,25 @@ ORACLES["session_length_profile"] = (
                                 ",\nsess AS (SELECT user_id, min(event_time) AS session_start")
     + ")\nSELECT CAST(floor(duration_seconds / 300.0) * 5 AS INTEGER) AS duration_minutes, count(*) AS sessions,"
       " sum(event_count) AS events, count(DISTINCT user_id) AS users FROM sess GROUP BY 1")
+ORACLES["raw_event_scan"] = ("SELECT 'playback.events' AS topic, \"partition\", \"offset\", key, value, record_ts"
+                             " FROM playback_records")
+ORACLES["dead_letter_messages"] = (
+    _WITH + "\nSELECT \"offset\", key AS message_key, json_object('reason', reason, 'raw', value)::VARCHAR AS value"
+    " FROM classified WHERE reason IS NOT NULL")
+ORACLES["views_messages"] = (
+    _WITH + "\nSELECT content_id AS message_key, json_object('contentId', content_id, 'count', count(*))::VARCHAR"
+    " AS value FROM unique_plays GROUP BY content_id")
+_INSTANT_TEXT = "strftime({0}, '%Y-%m-%dT%H:%M:%SZ')"
+ORACLES["trending_messages"] = (
+    _WITH + ",\n" + _CATALOG + ",\n" + _HOPPING + ",\n" + _TRENDING +
+    "\nSELECT content_id AS message_key, window_start, json_object('contentId', content_id, 'title', title,"
+    " 'genre', genre, 'windowStart', " + _INSTANT_TEXT.format("window_start") + ", 'windowEnd', "
+    + _INSTANT_TEXT.format("window_end") + ", 'count', count)::VARCHAR AS value FROM trending")
+ORACLES["alert_messages"] = (
+    _WITH + ",\n" + _BUFFERING + "\nSELECT content_id || '|' || region AS message_key, window_start,"
+    " json_object('contentId', content_id, 'region', region, 'windowStart', " + _INSTANT_TEXT.format("window_start")
+    + ", 'windowEnd', " + _INSTANT_TEXT.format("window_end") + ", 'bufferingCount', buffering_count)::VARCHAR"
+    " AS value FROM buffering WHERE buffering_count >= 30")
 ORACLES["trending_as_of_catalog"] = ORACLES["trending_stream"].replace(
     _STREAM_PLAYS, _STREAM_PLAYS.replace(
         "\n  WHERE date_trunc('minute', event_time) - to_minutes(k) + INTERVAL 10 MINUTE + INTERVAL 180 MINUTE"

@@ -61,15 +61,21 @@ QUERIES = {
     "dump_scan": q.dump_scan,
     "topic_counts": q.topic_counts,
     "dump_merge": q.dump_merge,
+    "raw_event_scan": q.raw_event_scan,
+    "dead_letter_messages": q.dead_letter_messages,
+    "views_messages": q.views_messages,
+    "trending_messages": q.trending_messages,
+    "alert_messages": q.alert_messages,
 }
-ODD_SUBSET = ("classified_events", "unique_plays", "views_by_content", "trending", "catalog_snapshot",
+ODD_SUBSET = ("trending_messages", "dead_letter_messages", "classified_events", "unique_plays", "views_by_content", "trending", "catalog_snapshot",
               "catalog_history", "storm_alerts", "sessions", "trending_stream", "storm_alert_updates", "dump_scan")
 
 
 def _check(spark, folder, name):
     con = duck(folder)
-    cols, got = rows_of_spark(QUERIES[name](spark, folder))
-    expected = rows_of_duck(con, ORACLES[name], cols)
+    json_cols = ("value",) if name.endswith("_messages") else ()
+    cols, got = rows_of_spark(QUERIES[name](spark, folder), json_cols)
+    expected = rows_of_duck(con, ORACLES[name], cols, json_cols)
     extra, missing, n_extra, n_missing = diff(got, expected)
     assert n_extra == 0 and n_missing == 0, f"{name}: +{n_extra} {extra} -{n_missing} {missing}"
 
