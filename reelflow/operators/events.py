@@ -40,7 +40,7 @@ def duplicate_event_report(classified: DataFrame) -> DataFrame:
     One aggregation on event_id; texts are compared by digest (min == max).
     """
     valid = classified.where(F.col("reason").isNull()).select(
-        "event_id", "event_type", "record_ts", "offset", payload_digest().alias("_digest"))
+        "event_id", "event_type", "record_ts", "offset", payload_digest(classified).alias("_digest"))
     grouped = valid.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("record_ts").alias("first_record_ts"),

@@ -27,10 +27,13 @@ def unique_plays(valid: DataFrame) -> DataFrame:
     return first_by_arrival(plays, ["event_id"])
 
 
-def payload_digest(value: str = "value"):
+def payload_digest(df: DataFrame):
     """SHA-256 of the raw value text (null for null): compares payloads exactly
-    without moving multi-KB texts through a shuffle."""
-    return F.sha2(F.col(value), 256)
+    without moving multi-KB texts through a shuffle. Uses ``value_digest``
+    when the classification already computed it."""
+    if "value_digest" in df.columns:
+        return F.col("value_digest")
+    return F.sha2(F.col("value"), 256)
 
 
 def dropped_duplicate_plays(classified: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def dropped_duplicate_plays(classified: DataFrame) -> DataFrame:
     found by a partial aggregate; only ids with copies meet in the join.
     """
     plays = (classified.where(F.col("reason").isNull() & (F.col("event_type") == "PLAY"))
-             .select("offset", "event_id", "content_id", "record_ts", payload_digest().alias("_digest")))
+             .select("offset", "event_id", "content_id", "record_ts", payload_digest(classified).alias("_digest")))
     kept = (plays.groupBy("event_id")
             .agg(F.min(F.struct("record_ts", "offset", "_digest")).alias("_k"), F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > 1)

@@ -81,13 +81,15 @@ def validation_flags(records: DataFrame) -> DataFrame:
     return _barrier(_with_flags(_decoded(records)).select("offset", "readable", *FLAG_COLUMNS))
 
 
-def classify(records: DataFrame, keep_raw: bool = True) -> DataFrame:
+def classify(records: DataFrame, keep_raw: bool | str = True) -> DataFrame:
     """Every raw record with decoded fields, flags, event_time and reason.
 
     With ``keep_raw`` all input columns are kept (including the raw
     ``value``), so dead letters and duplicate reports can be derived from
     the same single parse; jobs that only need typed events pass False and
-    do not carry the multi-KB payload texts past the decode.
+    do not carry the multi-KB payload texts past the decode; ``"digest"``
+    keeps only ``value_digest``, the SHA-256 of the text, for jobs that
+    compare payloads without needing them.
     """
     flagged = _with_flags(_decoded(records))
     reason = (F.when(~F.col("readable"), F.lit(config.REASON_UNREADABLE))
@@ -95,7 +97,9 @@ def classify(records: DataFrame, keep_raw: bool = True) -> DataFrame:
               .when(~F.col("bounds") | ~F.col("instant"), F.lit(config.REASON_BAD_VALUE))
               .when(~F.col("enums"), F.lit(config.REASON_UNKNOWN_ENUM)))
     out = flagged.select("*", reason.alias("reason"))
-    if not keep_raw:
+    if keep_raw == "digest":
+        out = out.withColumn("value_digest", F.sha2(F.col("value"), 256)).drop("value", "partition")
+    elif not keep_raw:
         out = out.drop("value", "partition")
     return _barrier(out)
 

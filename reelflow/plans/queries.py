@@ -111,12 +111,16 @@ def unique_plays(spark: SparkSession, folder: str) -> DataFrame:
     return _unique(spark, folder)
 
 
+def _classified_digests(spark: SparkSession, folder: str) -> DataFrame:
+    return validation.classify(tables.playback_records(spark, folder), keep_raw="digest")
+
+
 def dropped_duplicate_plays(spark: SparkSession, folder: str) -> DataFrame:
-    return plays.dropped_duplicate_plays(_classified(spark, folder))
+    return plays.dropped_duplicate_plays(_classified_digests(spark, folder))
 
 
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
-    return events.duplicate_event_report(_classified(spark, folder))
+    return events.duplicate_event_report(_classified_digests(spark, folder))
 
 
 def event_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
