@@ -45,14 +45,18 @@ def with_stream_time(events: DataFrame, time_col: str = "event_time", initial=No
 # --- trending under the 180-minute grace ---------------------------------
 
 def counted_play_windows(unique: DataFrame, grace_minutes: int = config.TRENDING_GRACE_MINUTES,
-                         initial=None) -> DataFrame:
+                         initial=None, checkpoint: bool = True) -> DataFrame:
     """Every (unique play, hopping window) in which the play counts.
 
     Columns: offset, event_id, content_id, event_time, record_ts,
-    stream_time, window_start, window_end.
+    stream_time, window_start, window_end. ``checkpoint`` cuts the lineage
+    after the stream time; callers whose input is already persisted (a
+    streaming micro-batch) can skip it.
     """
-    timed = materialize(with_stream_time(
-        unique.select("offset", "event_id", "content_id", "event_time", "record_ts"), initial=initial))
+    timed = with_stream_time(
+        unique.select("offset", "event_id", "content_id", "event_time", "record_ts"), initial=initial)
+    if checkpoint:
+        timed = materialize(timed)
     windows = hopping_windows(timed)
     return windows.where(F.col("window_end") + _minutes(grace_minutes) > F.col("stream_time"))
 
@@ -102,10 +106,12 @@ def trending_stream_counts(unique: DataFrame, grace_minutes: int = config.TRENDI
 
 # --- storm alerts under the 2-minute grace --------------------------------
 
-def timed_buffering(valid: DataFrame, initial=None) -> DataFrame:
-    """Valid BUFFERING events with their one-minute window and stream time."""
+def timed_buffering(valid: DataFrame, initial=None, checkpoint: bool = True) -> DataFrame:
+    """Valid BUFFERING events with their one-minute window and stream time
+    (lineage cut after the stream time unless ``checkpoint`` is False)."""
     events = buffering_events(valid).select("offset", "content_id", "region", "event_time", "record_ts")
-    return minute_windows(materialize(with_stream_time(events, initial=initial)))
+    timed = with_stream_time(events, initial=initial)
+    return minute_windows(materialize(timed) if checkpoint else timed)
 
 
 def _accepted(grace_minutes: int) -> Column:

@@ -217,7 +217,7 @@ def _trending_handler(st: StateTables, folder: str, group: str,
         valid = _typed(batch, landed)
         new = _new_first_arrivals(st, batch_id, plays.unique_plays(valid), "_state/trending/seen_plays")
         before, after = _advance(st, batch_id, new, "_state/trending/progress")
-        counted = stream_time.counted_play_windows(new, grace_minutes, initial=before)
+        counted = stream_time.counted_play_windows(new, grace_minutes, initial=before, checkpoint=False)
         delta = (counted.groupBy("content_id", "window_start", "window_end")
                  .agg(F.count(F.lit(1)).alias("_delta"), F.max("record_ts").alias("last_record_ts")))
         prev = st.latest("_state/trending/open_windows", batch_id, _schema(spark, LIVE_WINDOWS))
@@ -277,7 +277,7 @@ def _alerts_handler(st: StateTables, group: str, grace_minutes: int = config.ALE
         valid = _typed(batch, landed).persist()
         buffering = valid.where(F.col("event_type") == "BUFFERING")
         before, after = _advance(st, batch_id, buffering, "_state/alerts/progress")
-        timed = stream_time.timed_buffering(valid, initial=before)
+        timed = stream_time.timed_buffering(valid, initial=before, checkpoint=False)
         accepted = timed.where(F.col("window_end") + _minutes(grace_minutes) > F.col("stream_time"))
         delta = accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_delta"))
         prev = st.latest("_state/alerts/open_windows", batch_id, _schema(spark, LIVE_ALERT_WINDOWS))
