@@ -65,9 +65,33 @@ def _root(spark: SparkSession, root: str | None, name: str) -> str:
     return root.rstrip("/") if root else config.fresh_folder(spark, name)
 
 
+# Every this many batches the seen-id folders are compacted into one version.
+SEEN_COMPACTION_INTERVAL = 50
+
+
+def _seen_ids(st: StateTables, batch_id: int, state: str) -> DataFrame:
+    """Event ids recorded by batches before ``batch_id``.
+
+    Reads the latest compacted version (all ids of the batches before it)
+    plus the per-batch folders written since, so a long-running stream does
+    not list and read one small folder per past batch.
+    """
+    schema = _schema(st.spark, SEEN)
+    compacted = [c for c in st.versions(f"{state}_compacted") if c < batch_id]
+    base_id = compacted[-1] if compacted else 0
+    base = st.latest(f"{state}_compacted", batch_id, schema)
+    newer = [i for i in st.versions(state) if base_id <= i < batch_id]
+    recent = st.read_versions(state, newer, schema)
+    seen = base.unionByName(recent)
+    if batch_id > 0 and batch_id % SEEN_COMPACTION_INTERVAL == 0 and batch_id not in compacted:
+        # Written from batches before this one only, so a re-run writes the same ids.
+        st.write(f"{state}_compacted", batch_id, seen)
+    return seen
+
+
 def _new_first_arrivals(st: StateTables, batch_id: int, firsts: DataFrame, state: str) -> DataFrame:
     """Rows of ``firsts`` whose event_id no earlier batch has seen; records them."""
-    seen = st.history(state, batch_id, _schema(st.spark, SEEN))
+    seen = _seen_ids(st, batch_id, state)
     new = firsts.join(seen, "event_id", "left_anti").persist()
     st.write(state, batch_id, new.select("event_id"))
     return new

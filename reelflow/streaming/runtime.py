@@ -116,6 +116,10 @@ class StateTables:
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder(name)}/batch_id={batch_id}")
 
+    def read_versions(self, name: str, ids: list[int], schema: StructType) -> DataFrame:
+        """The given versions of ``name``, unioned (empty when none)."""
+        return self._read(name, ids, schema)
+
     def _read(self, name: str, ids: list[int], schema: StructType) -> DataFrame:
         if not ids:
             return self.spark.createDataFrame([], schema)

@@ -139,3 +139,11 @@ def test_live_endpoint_answers_from_running_state(spark, split_folder, tmp_path)
                jobs.live_views_endpoint(spark, split_folder, root=str(tmp_path / "ep"),
                                         max_files_per_trigger=1).collect()}
     assert answers == {1: (True, 6), 2: (True, 6), 3: (False, None), 4: (False, None), 5: (False, None)}
+
+
+def test_seen_ids_compaction_keeps_counts_exact(spark, split_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "SEEN_COMPACTION_INTERVAL", 2)
+    root = str(tmp_path / "compacted")
+    counts = jobs.views_counter_stream(spark, split_folder, root=root, max_files_per_trigger=1)
+    assert {r["content_id"]: r["count"] for r in counts.collect()} == {"c-1": 6, "c-2": 1}
+    assert os.path.isdir(os.path.join(root, "_state", "views", "seen_plays_compacted", "batch_id=2"))
