@@ -94,7 +94,7 @@ def catalog_history(records: DataFrame, bucket_unit: str = "day") -> DataFrame:
     return (starts.join(first_in_bucket, ["key", "_b"], "left")
             .select(F.col("offset").alias("first_offset"), F.col("key").alias("content_id"),
                     F.col("record_ts").alias("valid_from"), valid_to.alias("valid_to"),
-                    "is_deletion", *ITEM_FIELDS))
+                    F.col("is_deletion").alias("is_deleted"), *ITEM_FIELDS))
 
 
 def catalog_state_at(decoded: DataFrame, probes: DataFrame, key_col: str, time_col: str,

@@ -245,7 +245,7 @@ ORACLES: dict[str, str] = {
         "  WINDOW w AS (PARTITION BY key ORDER BY record_ts, \"offset\")),\n"
         "starts AS (SELECT * FROM runs WHERE rn = 1 OR value IS DISTINCT FROM prev)\n"
         "SELECT \"offset\" AS first_offset, key AS content_id, record_ts AS valid_from,\n"
-        "  lead(record_ts) OVER (PARTITION BY key ORDER BY record_ts, \"offset\") AS valid_to, is_deletion,\n"
+        "  lead(record_ts) OVER (PARTITION BY key ORDER BY record_ts, \"offset\") AS valid_to, is_deletion AS is_deleted,\n"
         "  title, type, genre, duration_seconds, released_year FROM starts",
     "trending": _WITH + ",\n" + _CATALOG + ",\n" + _HOPPING + ",\n" + _TRENDING + "\nSELECT * FROM trending",
     "trending_on_record_time": _WITH + ",\n" + _CATALOG + ",\n" + _HOPPING.replace(

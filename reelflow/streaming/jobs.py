@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from reelflow import config
 from reelflow.functions.messages import instant_text, json_object
 from reelflow.operators import catalog, plays, sessions, stream_time, trending, validation
+from reelflow.operators.alerts import ALERT_COLUMNS
 from reelflow.sources import tables
 from reelflow.streaming.runtime import StateTables, record_stream, run_to_completion, scalar, start
 
@@ -274,7 +275,7 @@ def trending_stream(spark: SparkSession, folder: str, root: str | None = None, g
     stream = record_stream(spark, folder, "playback_records", max_files_per_trigger)
     run_to_completion(stream, _trending_handler(st, folder, group), f"{root}/_checkpoints/trending",
                       "trending_stream")
-    return _final_trending(st, group)
+    return _final_trending(st, group).select(*trending.TRENDING_COLUMNS)
 
 
 def _final_trending(st: StateTables, group: str) -> DataFrame:
@@ -328,7 +329,7 @@ def storm_alert_stream(spark: SparkSession, folder: str, root: str | None = None
     st = StateTables(spark, root)
     stream = record_stream(spark, folder, "playback_records", max_files_per_trigger)
     run_to_completion(stream, _alerts_handler(st, group), f"{root}/_checkpoints/alerts", "storm_alert_stream")
-    return _final_alerts(st, group)
+    return _final_alerts(st, group).select(*ALERT_COLUMNS)
 
 
 def _final_alerts(st: StateTables, group: str) -> DataFrame:
