@@ -71,30 +71,37 @@ def raw_event_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw record's payload decoded tolerantly: readable flag and typed fields."""
     return validation.decode_events(tables.playback_records(spark, folder))
 
 
 def validation_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each validation check evaluated separately on every raw record."""
     return validation.validation_flags(tables.playback_records(spark, folder))
 
 
 def classified_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw record with decoded fields, event time and its first failing reason."""
     return _classified(spark, folder).select(*validation.CLASSIFIED_COLUMNS)
 
 
 def valid_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that pass every check, as typed playback events (repeats kept)."""
     return _valid(spark, folder)
 
 
 def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records with their reason and untouched raw text."""
     return validation.dead_letters(_classified(spark, folder))
 
 
 def rejection_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per reject reason (null = valid) and each reason's share of the input."""
     return validation.rejection_report(_classified(spark, folder))
 
 
 def rejection_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Input records, rejects and reject share per UTC hour of record time."""
     return validation.rejection_rate_by_hour(_classified(spark, folder))
 
 
@@ -108,6 +115,7 @@ def dead_letter_messages(spark: SparkSession, folder: str) -> DataFrame:
 # --- deduplication and views --------------------------------------------------
 
 def unique_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid PLAY events deduplicated by event_id, keeping the first arrival."""
     return _unique(spark, folder)
 
 
@@ -116,26 +124,32 @@ def _classified_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dropped_duplicate_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid PLAY copies that dedup discards, with the kept record and payload equality."""
     return plays.dropped_duplicate_plays(_classified_digests(spark, folder))
 
 
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repeated event_id: copies, arrival spread, identical texts, first type."""
     return events.duplicate_event_report(_classified_digests(spark, folder))
 
 
 def event_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Event ids shared by valid rows that are different events."""
     return events.event_id_conflicts(_valid(spark, folder))
 
 
 def views_by_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Unique plays per content id over the whole history."""
     return plays.views_by_content(_unique(spark, folder))
 
 
 def approx_views_by_content(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of unique plays per content, without the dedup shuffle."""
     return plays.approx_views_by_content(_valid(spark, folder))
 
 
 def views_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """The view counter's update stream: each unique play's new running count."""
     return plays.views_changelog(_unique(spark, folder))
 
 
@@ -154,11 +168,13 @@ def views_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def views_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lookup request answered with the exact content's view count."""
     requests = tables.view_requests(spark, folder)
     return plays.views_lookup(requests, views_by_content(spark, folder))
 
 
 def views_lookup_at_request_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lookup answered with the view count as it stood at request time."""
     requests = tables.view_requests(spark, folder)
     return plays.views_lookup_at_request_time(requests, _unique(spark, folder))
 
@@ -194,25 +210,30 @@ def orphan_content_ids(spark: SparkSession, folder: str) -> DataFrame:
 # --- catalog ------------------------------------------------------------------
 
 def decode_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog changelog record decoded strictly; deletions kept as such."""
     return _decoded_catalog(spark, folder)
 
 
 def catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest live item per content id."""
     return _snapshot(spark, folder)
 
 
 def catalog_snapshot_as_of(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The catalog as it stood at record time ``as_of``."""
     records = tables.catalog_records(spark, folder).where(F.col("record_ts") <= F.lit(_instant(as_of)))
     return catalog.catalog_snapshot(catalog.decode_catalog(records))
 
 
 def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every catalog item with validity intervals and deletions."""
     return catalog.catalog_history(tables.catalog_records(spark, folder))
 
 
 # --- trending -----------------------------------------------------------------
 
 def hopping_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Unique plays per content in 10-minute windows advancing every minute."""
     return trending.hopping_views(_unique(spark, folder))
 
 
@@ -235,20 +256,24 @@ def approx_hopping_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trending_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hopping counts with title and genre from the current catalog (placeholders when missing)."""
     return trending.trending(hopping_views(spark, folder), _snapshot(spark, folder))
 
 
 def trending_as_of_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Hopping counts with the catalog version current when each window's last play arrived."""
     hopping = trending.hopping_views(_unique(spark, folder), with_last_arrival=True)
     return trending.trending_with_catalog_at(hopping, _decoded_catalog(spark, folder))
 
 
 def trending_on_record_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Trending with windows on record (ingestion) time instead of event time."""
     hopping = trending.hopping_views(_unique(spark, folder), time_col="record_ts")
     return trending.trending(hopping, _snapshot(spark, folder))
 
 
 def trending_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Trending rows as JSON messages keyed by content id."""
     return encode_trending(trending_rows(spark, folder))
 
 
@@ -261,18 +286,22 @@ def encode_trending(rows: DataFrame) -> DataFrame:
 
 
 def top_by_genre(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Top ``n`` trending titles per genre and window."""
     return trending.rank_by_genre(trending_rows(spark, folder), n)
 
 
 def current_top_by_genre(spark: SparkSession, folder: str, at=DEFAULT_AT, n: int = 10) -> DataFrame:
+    """Top ``n`` titles per genre in the latest complete window before ``at``."""
     return trending.current_top_by_genre(_unique(spark, folder), _snapshot(spark, folder), _instant(at), n)
 
 
 def trending_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each counted (play, window) with the window's new count, under the 180-minute grace."""
     return stream_time.trending_updates(_unique(spark, folder))
 
 
 def grace_dropped_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Unique plays too late for some of their trending windows."""
     return stream_time.grace_dropped_plays(_unique(spark, folder))
 
 
@@ -285,26 +314,32 @@ def trending_stream_replay(spark: SparkSession, folder: str) -> DataFrame:
 # --- buffering storms ---------------------------------------------------------
 
 def buffering_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid BUFFERING events per content, region and UTC minute of event time."""
     return alerts.buffering_per_minute(_valid(spark, folder))
 
 
 def storm_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Content-and-region minutes with at least 30 BUFFERING events."""
     return alerts.storm_alerts(buffering_per_minute(spark, folder))
 
 
 def storm_alerts_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Storm alerts counting each BUFFERING event id once."""
     return alerts.storm_alerts_dedup(_valid(spark, folder))
 
 
 def storm_alerts_on_record_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Storm alerts with minute windows on record (ingestion) time."""
     return alerts.storm_alerts(alerts.buffering_per_minute(_valid(spark, folder), time_col="record_ts"))
 
 
 def storm_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive alerting minutes of a content and region merged into episodes."""
     return alerts.storm_episodes(storm_alerts(spark, folder))
 
 
 def alert_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Storm alerts as JSON messages keyed ``content_id|region``."""
     return encode_alerts(storm_alerts(spark, folder))
 
 
@@ -318,24 +353,29 @@ def encode_alerts(rows: DataFrame) -> DataFrame:
 
 
 def storm_alert_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each counted BUFFERING event after which its window holds 30 or more."""
     return stream_time.storm_alert_updates(_valid(spark, folder))
 
 
 def grace_dropped_buffering(spark: SparkSession, folder: str) -> DataFrame:
+    """BUFFERING events too late for their window under the 2-minute grace."""
     return stream_time.grace_dropped_buffering(_valid(spark, folder))
 
 
 def final_storm_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per storm window already closed when the input ends."""
     return stream_time.final_storm_alerts(_valid(spark, folder))
 
 
 def storm_alert_stream_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Final alerts of the streaming alert job, computed in one batch."""
     return stream_time.storm_alert_stream(_valid(spark, folder))
 
 
 # --- sessions and lateness ----------------------------------------------------
 
 def viewing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewing sessions per user with a 30-minute inactivity gap."""
     return sessions.sessions(sessions.first_arrivals(_valid(spark, folder)))
 
 
@@ -350,32 +390,39 @@ def viewing_sessions_stream_replay(spark: SparkSession, folder: str) -> DataFram
 
 
 def session_length_profile(spark: SparkSession, folder: str, bucket_minutes: int = 5) -> DataFrame:
+    """Sessions, events and users per duration bucket, to size the inactivity gap."""
     return sessions.session_length_profile(viewing_sessions(spark, folder), bucket_minutes)
 
 
 def buffering_rate_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of BUFFERING among valid events per device and UTC hour."""
     return alerts.buffering_rate_by_device(_valid(spark, folder))
 
 
 def late_events(spark: SparkSession, folder: str, min_lateness_minutes: float = 30) -> DataFrame:
+    """Valid events that reached the topic at least ``min_lateness_minutes`` late."""
     return events.late_events(_valid(spark, folder), min_lateness_minutes)
 
 
 def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid events and plays per whole minute of delay."""
     return events.lateness_profile(_valid(spark, folder))
 
 
 # --- topic dumps ----------------------------------------------------------------
 
 def dump_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of topic-dump files parsed into records tagged by topic."""
     return _scanned_dumps(spark, folder)
 
 
 def dump_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """All dump records in one chronological sequence numbered from 0."""
     return replay.dump_merge(_scanned_dumps(spark, folder))
 
 
 def topic_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump messages per topic plus a total row."""
     return replay.topic_counts(_scanned_dumps(spark, folder))
 
 
