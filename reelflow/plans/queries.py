@@ -24,7 +24,7 @@ from reelflow.sources import tables
 # Instants used when a caller gives no parameter: the middle of the second
 # day of traffic, and an evening hour for the "trending now" list.
 DEFAULT_AS_OF = dt.datetime(2026, 3, 3, 12, 0, 0, tzinfo=dt.timezone.utc)
-DEFAULT_AT = dt.datetime(2026, 3, 3, 21, 0, 0, tzinfo=dt.timezone.utc)
+DEFAULT_AT = dt.datetime(2026, 3, 3, 22, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _instant(value) -> dt.datetime:
