@@ -86,17 +86,18 @@ def _matches(words: DataFrame, items: DataFrame, window: int, gram: int) -> Data
 
     Each document also gives one row without an item, so that none is lost.
     """
-    index = cut_lineage(_seeds(items, gram, window).select("item_id", F.explode("seeds").alias("item"))
-                        .groupBy("item").agg(F.collect_set("item_id").alias("item_ids")))
+    index = cut_lineage(_seeds(items, gram, window).select("item_id", F.explode_outer("seeds").alias("item"))
+                        .where("item is not null").groupBy("item").agg(F.collect_set("item_id").alias("item_ids")))
     size = index.agg(F.sum(F.length(F.to_json("item")) + 8 * F.size("item_ids") + 64)).first()[0] or 0
     if size <= BROADCAST_BYTES:
         index = F.broadcast(index)
     whole = F.struct(F.lit(None).cast("bigint").alias("gram"), F.lit(None).cast("int").alias("position"),
                      F.lit(None).cast("int").alias("before"), F.lit(None).cast("array<string>").alias("context"))
     docs = (_seeds(words, gram, window)
-            # the words must be gone before the explode, which copies all columns that are used after it
+            # The words must be gone before the explode, which copies every column used after it. A plain explode would
+            # also infer a filter on the size of its input and compute that input again, step within step, at the scan.
             .select("doc_id", F.size("words").cast("bigint").alias("n_words"), F.array_append("seeds", whole).alias("seeds"))
-            .select("doc_id", "n_words", F.explode("seeds").alias("seed")))
+            .select("doc_id", "n_words", F.explode_outer("seeds").alias("seed")))
     hits = docs.join(index, F.col("seed.gram") == F.col("item.gram"), "left")
     return (hits.where(F.col("seed.gram").isNull() | F.col("item").isNotNull())
             .select("doc_id", "n_words", "item_ids",
