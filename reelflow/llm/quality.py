@@ -7,11 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm.boosting import Forest, fit_forest
-from reelflow.llm.shared import binary_views, id_and_bytes, in_holdout, labelled_sample, read_documents
+from reelflow.llm.shared import binary_views, in_holdout, labelled_sample, read_documents
 
 #: Labelled documents used for training, at most.
 TRAINING_ROWS = 20_000
@@ -69,24 +69,18 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     return fit_forest(x[order], y[order])
 
 
-def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
-    """(doc_id, score): the probability of good quality of every whole text.
+def quality_score(text: Column, model: Forest) -> Column:
+    """The probability of good quality of a whole text, from nothing but the text. Null counts as empty."""
+    @F.arrow_udf("double")
+    def score(body: pa.Array) -> pa.Array:
+        return pa.array(model.predict(_matrix(body)))
 
-    Only the text is read. Null and empty texts get the score of an empty
-    text; repeated rows get a row each; other columns are ignored.
-    """
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch.column("id"), pa.array(model.predict(_matrix(batch.column("body"))))],
-                                  ["doc_id", "score"])
-
-    return id_and_bytes(docs).mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    return score(F.coalesce(text.cast("binary"), F.lit(b"")))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document and mark those that the training never saw."""
     docs = read_documents(spark, folder)
     model = train_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_quality(docs, model).select(
-        "doc_id", in_holdout().alias("held_out"), "score",
-        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", in_holdout().alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))

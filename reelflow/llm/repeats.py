@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelflow.llm.minimizers import find_cells, prefix_sums, span_hash
 from reelflow.llm.shared import binary_views, cut_lineage, read_documents
@@ -24,10 +25,10 @@ ANCHOR_TEXTS = 10_000
 _CELL = ["anchor", "content", "id", "start", "lead", "count"]
 
 
-def _located(docs: DataFrame) -> DataFrame:
-    """(id, body); rows without an id are told apart by their text."""
+def _located(docs: DataFrame, *more: Column) -> DataFrame:
+    """(id, body, ...); rows without an id are told apart by their text."""
     body = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(body)).alias("id"), body.alias("body"))
+    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(body)).alias("id"), body.alias("body"), *more)
 
 
 def _cells(located: DataFrame, length: int) -> DataFrame:
@@ -131,9 +132,14 @@ def repeated_spans(located: DataFrame, length: int, anchor_texts: int = ANCHOR_T
     return parts.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
-def _merged(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:
+def _merged(spans: list[dict] | None, body: memoryview, whole_characters: bool) -> list[tuple[int, int]]:
+    size = len(body)
     merged: list[tuple[int, int]] = []
     for start, stop in sorted((s["start"], min(s["stop"], size)) for s in spans or ()):
+        while whole_characters and 0 < start < size and body[start] & 0xC0 == 0x80:
+            start -= 1
+        while whole_characters and stop < size and body[stop] & 0xC0 == 0x80:
+            stop += 1
         if merged and start <= merged[-1][1]:
             merged[-1] = merged[-1][0], max(merged[-1][1], stop)
         elif start < stop:
@@ -141,34 +147,39 @@ def _merged(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:
     return merged
 
 
-def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, anchor_texts: int = ANCHOR_TEXTS) -> DataFrame:
-    """(doc_id, n_bytes, removed, kept) of every document, without its repeated strings.
+def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, anchor_texts: int = ANCHOR_TEXTS,
+                   carry: Sequence[str] = (), whole_characters: bool = False) -> DataFrame:
+    """(doc_id, n_bytes, removed, kept, row) of every document, without its repeated strings.
 
     Texts are UTF-8 bytes, null being empty. Each byte that lies in a string
     of ``length`` bytes (a multiple of 8) which also starts anywhere else, in
     the same text or another, is taken out; strings never cross texts and are
     judged on the input. ``removed`` lists the maximal removed byte ranges,
-    ``kept`` is the rest, which may end inside a character. Ids should be
-    distinct: rows that share one lose the ranges found in any of them.
+    ``kept`` is the rest. With ``whole_characters`` a range that ends inside a
+    character takes all of it. ``row`` holds doc_id and the columns named in
+    ``carry``, unchanged. Ids should be distinct: rows that share one lose
+    the ranges found in any of them.
     """
-    located = _located(docs)
+    source = _located(docs, F.struct("doc_id", *carry).alias("row"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
             for body, spans in zip(binary_views(batch.column("body")), batch.column("spans").to_pylist()):
-                ranges = _merged(spans, len(body))
+                ranges = _merged(spans, body, whole_characters)
                 edges = [0, *(x for r in ranges for x in r), len(body)]
                 sizes.append(len(body))
                 removed.append([{"start": a, "stop": b} for a, b in ranges])
                 kept.append(b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, ranges_type),
-                                   pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+            yield pa.record_batch([pa.array(sizes, pa.int64()), pa.array(removed, ranges_type),
+                                   pa.array(kept, pa.binary()), batch.column("row")], ["n_bytes", "removed", "kept", "row"])
 
     ranges_type = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-    spans = cut_lineage(repeated_spans(located, length, anchor_texts))
-    return (located.withColumn("doc_id", F.col("id")).join(spans, "id", "left").select("doc_id", "body", "spans")
-            .mapInArrow(keep, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, stop: bigint>>, kept binary"))
+    result = StructType.fromDDL("n_bytes bigint, removed array<struct<start: bigint, stop: bigint>>, kept binary")
+    result.add(source.schema["row"])
+    spans = cut_lineage(repeated_spans(_located(docs), length, anchor_texts))
+    return (source.join(spans, "id", "left").select("body", "spans", "row").mapInArrow(keep, result)
+            .select("row.doc_id", "n_bytes", "removed", "kept", "row"))
 
 
 def _removed_bytes(removed: Column) -> Column:
