@@ -49,10 +49,6 @@ STORM_THRESHOLD = 30
 SESSION_GAP_MINUTES = 30
 SESSION_LATENESS_MINUTES = 180
 
-# Largest number of catalog rows that is shipped to every task in a join;
-# beyond it the join falls back to a shuffle.
-CATALOG_BROADCAST_MAX_ROWS = 2_000_000
-
 
 def build_session(master: str | None = None, app_name: str = "reelflow",
                   shuffle_partitions: int | None = None) -> SparkSession:

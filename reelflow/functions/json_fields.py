@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_MIN = -2147483648
@@ -41,32 +41,48 @@ _JSON_OPTIONS = {
     "allowNumericLeadingZeros": "false",
     "allowUnquotedControlChars": "false",
 }
-# An object's text ends with its closing brace, then only JSON white space.
-_ENDS_WITH_BRACE = r"\}[ \t\r\n]*\z"
-_INT_TEXT = r"^[+-]?[0-9]{1,11}$"
+_INT_TEXT = r"\A[+-]?[0-9]+\z"
+
+
+def parse_object(text: Column, fields: Sequence[str]) -> Column:
+    """A struct of variant ``fields`` if ``text`` is exactly one JSON object, else null.
+
+    The parser stops after the first value of a text. The text is therefore
+    parsed as the only element of an array inside another object: anything
+    around the object then makes the whole malformed or adds an element.
+    """
+    schema = f"v array<struct<{', '.join(f'`{f}`: variant' for f in fields)}>>, end variant, `{_CORRUPT}` string"
+    whole = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')), schema, _JSON_OPTIONS)
+    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), whole)
+
+
+def single_object(whole: Column) -> Column:
+    """Whether ``parse_object`` found one well-formed object."""
+    return F.coalesce(whole[_CORRUPT].isNull() & whole["end"].isNotNull() & (F.size(whole["v"]) == 1)
+                      & F.get(whole["v"], 0).isNotNull(), F.lit(False))
 
 
 def decode_json(df: DataFrame, value_col: str, string_fields: Sequence[str],
-                int_fields: Sequence[str], readable_col: str = "readable") -> DataFrame:
+                int_fields: Sequence[str], readable_col: str = "readable", strict: bool = False) -> DataFrame:
     """Add ``readable_col`` and one typed column per field to ``df``.
 
-    When the text is not readable every field is null.
+    When the text is not readable every field is null. With ``strict``,
+    booleans in string fields and empty strings in integer fields are type
+    errors too.
     """
     fields = (*string_fields, *int_fields)
-    schema = ", ".join([f"`{f}` variant" for f in fields] + [f"`{_CORRUPT}` string"])
     base = list(df.columns)
 
-    parsed = df.select("*", F.from_json(F.col(value_col), schema, _JSON_OPTIONS).alias("_p"))
+    parsed = df.select("*", parse_object(F.col(value_col), fields).alias("_w"))
 
     # Stage 2: JSON type and raw renderings of every field.
-    stage2 = [F.coalesce(F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull()
-                         & F.col(value_col).rlike(_ENDS_WITH_BRACE), F.lit(False)).alias("_shape")]
+    stage2 = [single_object(F.col("_w")).alias("_shape")]
     for f in fields:
-        v = F.col(f"_p.`{f}`")
+        v = F.get(F.col("_w.v"), 0)[f]
         stage2.append(F.schema_of_variant(v).alias(f"_k_{f}"))
         stage2.append(F.try_variant_get(v, "$", "string").alias(f"_s_{f}"))
     for f in int_fields:
-        v = F.col(f"_p.`{f}`")
+        v = F.get(F.col("_w.v"), 0)[f]
         stage2.append(F.try_variant_get(v, "$", "double").alias(f"_d_{f}"))
         stage2.append(F.try_variant_get(v, "$", "bigint").alias(f"_l_{f}"))
     typed = parsed.select(*base, *stage2)
@@ -75,7 +91,8 @@ def decode_json(df: DataFrame, value_col: str, string_fields: Sequence[str],
     stage3 = []
     for f in string_fields:
         kind = F.col(f"_k_{f}")
-        bad = F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
+        bad = F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (F.lit(strict) & (kind == "BOOLEAN")),
+                         F.lit(False))
         stage3.append(bad.alias(f"_e_{f}"))
         stage3.append(F.when(kind.isNull() | (kind == "VOID") | bad, F.lit(None).cast("string"))
                       .otherwise(F.col(f"_s_{f}")).alias(f"_v_{f}"))
@@ -86,7 +103,7 @@ def decode_json(df: DataFrame, value_col: str, string_fields: Sequence[str],
                   .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"),
                         F.when((dbl > INT_MIN - 1.0) & (dbl < INT_MAX + 1.0), truncated))
                   .when((kind == "STRING") & text.rlike(_INT_TEXT), text.try_cast("bigint")))
-        is_null = kind.isNull() | (kind == "VOID") | ((kind == "STRING") & (text == ""))
+        is_null = kind.isNull() | (kind == "VOID") | ((kind == "STRING") & (text == "") & F.lit(not strict))
         stage3.append(is_null.alias(f"_n_{f}"))
         stage3.append(number.alias(f"_i_{f}"))
     coerced = typed.select(*base, "_shape", *stage3)

@@ -29,7 +29,8 @@ def decode_catalog(records: DataFrame, keep=()) -> DataFrame:
     naming its offset; the check sits in ``is_deletion``, which every
     consumer reads, so column pruning cannot skip it.
     """
-    decoded = decode_json(records, "value", CATALOG_STRING_FIELDS, CATALOG_INT_FIELDS, readable_col="_ok")
+    decoded = decode_json(records, "value", CATALOG_STRING_FIELDS, CATALOG_INT_FIELDS, readable_col="_ok",
+                          strict=True)
     is_deletion = (F.when(F.col("value").isNull(), F.lit(True))
                    .when(~F.col("_ok"), F.raise_error(F.concat(
                        F.lit("malformed catalog value at offset "), F.col("offset").cast("string"))).cast("boolean"))
@@ -136,26 +137,13 @@ def with_catalog_defaults(matched: Column, title: Column, genre: Column) -> tupl
             F.when(matched, genre).otherwise(F.lit(config.UNKNOWN_GENRE)))
 
 
-def join_catalog(left: DataFrame, snapshot: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def join_catalog(left: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Left-join rows on content_id to the snapshot, adding ``_matched``.
 
-    The snapshot has one row per live title. It is broadcast when a count
-    shows at most ``max_broadcast_rows`` rows, so the large side is not
-    shuffled; beyond that the join is a shuffle join (AQE may still convert
-    it at run time).
+    A plain join: Spark broadcasts the snapshot (one row per live title) if
+    its measured size is within the session's limit.
     """
     right = snapshot.select(F.col("content_id").alias("_cid"), F.lit(True).alias("_matched"),
                             *[F.col(c) for c in snapshot.columns if c != "content_id"])
-    right = broadcast_if_small(right, max_broadcast_rows)
     joined = left.join(right, left["content_id"] == right["_cid"], "left").drop("_cid")
     return joined.withColumn("_matched", F.coalesce(F.col("_matched"), F.lit(False)))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The count stops at ``max_rows + 1`` rows, so the check is bounded.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

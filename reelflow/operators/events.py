@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,13 @@ def _lateness_micros():
     return F.unix_micros("record_ts") - F.unix_micros("event_time")
 
 
-def late_events(valid: DataFrame, min_lateness_minutes: float = 30) -> DataFrame:
+def late_events(valid: DataFrame, min_lateness: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Valid events whose record time trails their event time by at least
-    ``min_lateness_minutes`` (repeats included)."""
+    ``min_lateness`` (repeats included)."""
     seconds = _lateness_micros() / F.lit(1_000_000.0)
     return (valid.select("offset", "event_id", "event_type", "user_id", "content_id", "event_time", "record_ts",
                          seconds.alias("lateness_seconds"))
-            .where(F.col("lateness_seconds") >= F.lit(float(min_lateness_minutes) * 60.0)))
+            .where(F.col("lateness_seconds") >= F.lit(min_lateness.total_seconds())))
 
 
 def lateness_profile(valid: DataFrame) -> DataFrame:

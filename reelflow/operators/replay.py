@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.functions.json_fields import parse_object, single_object
 from reelflow.operators.ordering import running_count
 
 DUMP_SUFFIX = ".jsonl"
@@ -22,8 +23,6 @@ DUMP_SUFFIX = ".jsonl"
 # str.strip() knows it (ASCII space and controls, NEL, NBSP, the Unicode
 # spaces and separators).
 _SPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-                 "allowSingleQuotes": "false"}
 SCAN_COLUMNS = ("topic", "file_name", "line_no", "key", "value", "ts_ms")
 MERGE_COLUMNS = ("seq", "topic", "key", "value", "ts_ms", "record_ts")
 
@@ -48,14 +47,13 @@ def dump_scan(lines: DataFrame) -> DataFrame:
     stripped = F.regexp_replace(F.col("line"), f"^{_SPACE}+|{_SPACE}+$", "")
     kept = (dumps.select("file_name", "line_no", stripped.alias("_text"))
             .where(F.col("_text") != ""))
-    parsed = kept.select("*", F.from_json("_text", "key variant, value variant, ts_ms variant, "
-                                          "_corrupt_record string", _JSON_OPTIONS).alias("_p"))
+    whole = kept.select("*", parse_object(F.col("_text"), ("key", "value", "ts_ms")).alias("_w"))
+    parsed = whole.select("file_name", "line_no", F.get("_w.v", F.lit(0)).alias("_p"), single_object(F.col("_w")).alias("_single"))
     typed = parsed.select(
-        "file_name", "line_no", "_text", "_p",
+        "file_name", "line_no", "_single", "_p",
         F.schema_of_variant("_p.key").alias("_kk"), F.schema_of_variant("_p.value").alias("_kv"),
         F.schema_of_variant("_p.ts_ms").alias("_kt"))
-    ok = (F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull()
-          & F.col("_text").startswith("{") & F.col("_text").endswith("}"))
+    ok = F.col("_single")
     failed = F.raise_error(F.concat(F.lit("malformed dump line "), F.col("file_name"), F.lit(":"),
                                     F.col("line_no").cast("string")))
     ts_double = F.try_variant_get("_p.ts_ms", "$", "double")

@@ -58,15 +58,14 @@ def hopping_views(unique: DataFrame, time_col: str = "event_time",
     return counted
 
 
-def trending(hopping: DataFrame, snapshot: DataFrame,
-             max_broadcast_rows: int = config.CATALOG_BROADCAST_MAX_ROWS) -> DataFrame:
+def trending(hopping: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Hopping counts with title and genre from the current catalog snapshot.
 
     A left join that never drops or repeats a row (the snapshot has one row
     per content_id); missing content gets the placeholders, a matched null
     title or genre stays null.
     """
-    joined = join_catalog(hopping, snapshot.select("content_id", "title", "genre"), max_broadcast_rows)
+    joined = join_catalog(hopping, snapshot.select("content_id", "title", "genre"))
     title, genre = with_catalog_defaults(F.col("_matched"), F.col("title"), F.col("genre"))
     return joined.select("content_id", title.alias("title"), genre.alias("genre"),
                          "window_start", "window_end", "count")
@@ -100,8 +99,7 @@ def rank_by_genre(trending_rows: DataFrame, n: int = 10) -> DataFrame:
 
 
 def current_top_by_genre(unique: DataFrame, snapshot: DataFrame, at, n: int = 10,
-                         size_minutes: int = config.TRENDING_SIZE_MINUTES,
-                         max_broadcast_rows: int = config.CATALOG_BROADCAST_MAX_ROWS) -> DataFrame:
+                         size_minutes: int = config.TRENDING_SIZE_MINUTES) -> DataFrame:
     """Top ``n`` per genre in the latest complete window before ``at``.
 
     The window is [e - 10 min, e) with e = ``at`` truncated to the minute.
@@ -115,4 +113,4 @@ def current_top_by_genre(unique: DataFrame, snapshot: DataFrame, at, n: int = 10
     plays = unique.where((F.col("event_time") >= start) & (F.col("event_time") < end))
     counts = (plays.groupBy("content_id").agg(F.count(F.lit(1)).alias("count"))
               .select("content_id", start.alias("window_start"), end.alias("window_end"), "count"))
-    return rank_by_genre(trending(counts, snapshot, max_broadcast_rows), n)
+    return rank_by_genre(trending(counts, snapshot), n)

@@ -186,8 +186,7 @@ def views_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     snapshot, then summed per genre.
     """
     views = plays.views_by_content(_unique(spark, folder))
-    joined = catalog.join_catalog(views, _snapshot(spark, folder).select("content_id", "genre"),
-                                  config.CATALOG_BROADCAST_MAX_ROWS)
+    joined = catalog.join_catalog(views, _snapshot(spark, folder).select("content_id", "genre"))
     genre = F.when(F.col("_matched"), F.col("genre")).otherwise(F.lit(config.UNKNOWN_GENRE))
     return (joined.groupBy(genre.alias("genre"))
             .agg(F.sum("count").alias("plays"), F.count(F.lit(1)).alias("contents")))
@@ -399,9 +398,9 @@ def buffering_rate_by_device(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.buffering_rate_by_device(_valid(spark, folder))
 
 
-def late_events(spark: SparkSession, folder: str, min_lateness_minutes: float = 30) -> DataFrame:
-    """Valid events that reached the topic at least ``min_lateness_minutes`` late."""
-    return events.late_events(_valid(spark, folder), min_lateness_minutes)
+def late_events(spark: SparkSession, folder: str, min_lateness: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Valid events that reached the topic at least ``min_lateness`` late."""
+    return events.late_events(_valid(spark, folder), min_lateness)
 
 
 def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,4 +433,5 @@ def dump_replay(spark: SparkSession, folder: str, out_folder: str | None = None)
     target = out_folder or config.fresh_folder(spark, "dump-replay")
     counts = replay.replay(merged, target)
     counts.write.mode("overwrite").parquet(target.rstrip("/") + "-counts")
-    return spark.read.parquet(target).select(*replay.MERGE_COLUMNS)
+    # a topic named like a number stays a string
+    return spark.read.schema(merged.select(*replay.MERGE_COLUMNS).schema).parquet(target)

@@ -28,7 +28,7 @@ def _int_field(f: str) -> str:
     s = f"json_extract_string(j, '$.{f}')"
     num = (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN try_cast({s} AS HUGEINT)\n"
            f"    WHEN {t} = 'DOUBLE' THEN try_cast(trunc(try_cast({s} AS DOUBLE)) AS HUGEINT)\n"
-           f"    WHEN {t} = 'VARCHAR' AND regexp_full_match(trim({s}), '[+-]?[0-9]{{1,11}}') "
+           f"    WHEN {t} = 'VARCHAR' AND regexp_full_match(trim({s}), '[+-]?[0-9]+') "
            f"THEN try_cast(trim({s}) AS HUGEINT) END")
     is_null = f"({t} IS NULL OR {t} = 'NULL' OR ({t} = 'VARCHAR' AND trim({s}) = ''))"
     in_range = f"coalesce(({num}) BETWEEN -2147483648 AND 2147483647, false)"
