@@ -126,9 +126,15 @@ def grace_dropped_buffering(valid: DataFrame, grace_minutes: int = config.ALERT_
 
 def storm_alert_updates(valid: DataFrame, grace_minutes: int = config.ALERT_GRACE_MINUTES,
                         threshold: int = config.STORM_THRESHOLD) -> DataFrame:
-    """One row per counted event after which its window holds >= threshold."""
+    """One row per counted event after which its window holds >= threshold.
+
+    Few windows ever get there, so windows are counted first and only the
+    events of those that do are put in order.
+    """
+    window = ["content_id", "region", "window_start"]
     counted = timed_buffering(valid).where(_accepted(grace_minutes))
-    ranked = running_count(counted, "buffering_count", ["content_id", "region", "window_start"])
+    storms = counted.groupBy(*window).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= threshold)
+    ranked = running_count(counted.join(storms, window, "left_semi"), "buffering_count", window)
     return ranked.where(F.col("buffering_count") >= threshold).select(
         "offset", "content_id", "region", "window_start", "window_end", "buffering_count")
 

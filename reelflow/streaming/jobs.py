@@ -29,6 +29,7 @@ from reelflow import config
 from reelflow.functions.messages import instant_text, json_object
 from reelflow.operators import catalog, plays, sessions, stream_time, trending, validation
 from reelflow.operators.alerts import ALERT_COLUMNS
+from reelflow.operators.ordering import running_count
 from reelflow.sources import tables
 from reelflow.streaming.runtime import StateTables, record_stream, run_to_completion, scalar, start
 
@@ -116,9 +117,12 @@ def _encode_dead_letters(dead: DataFrame) -> DataFrame:
 
 def _ingest_handler(st: StateTables, group: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if st.is_finished("valid_events", batch_id):
+            return  # repeated after a failure; consumers may be reading its files
         classified = validation.classify(batch).persist()
+        st.publish(f"{group}.{config.OUTPUT_DLQ}", batch_id, _encode_dead_letters(validation.dead_letters(classified)))
         st.write("valid_events", batch_id, validation.valid_events(classified))
-        st.write(f"{group}.{config.OUTPUT_DLQ}", batch_id, _encode_dead_letters(validation.dead_letters(classified)))
+        st.finish("valid_events", batch_id)
         classified.unpersist()
     return handle
 
@@ -165,7 +169,7 @@ def _views_handler(st: StateTables, group: str, on_counts=None, landed: bool = F
         updates = merged.where("_changed").select(
             "content_id", "count", F.col("content_id").alias("message_key"),
             json_object(contentId=F.col("content_id"), count=F.col("count")).alias("value"))
-        st.write(f"{group}.{config.OUTPUT_VIEWS}", batch_id, updates)
+        st.publish(f"{group}.{config.OUTPUT_VIEWS}", batch_id, updates)
         if on_counts is not None:
             on_counts(batch, batch_id, merged.select("content_id", "count"))
         merged.unpersist()
@@ -256,7 +260,7 @@ def _trending_handler(st: StateTables, folder: str, group: str,
         changed = merged.where(F.col("_delta").isNotNull()).select(
             "content_id", "window_start", "window_end", "count", "last_record_ts")
         enriched = trending.trending_with_catalog_at(changed, decoded_catalog)
-        st.write(f"{group}.{config.OUTPUT_TRENDING}", batch_id, _encode_trending(enriched))
+        st.publish(f"{group}.{config.OUTPUT_TRENDING}", batch_id, _encode_trending(enriched))
         still_open = merged.where(F.col("window_end") + _minutes(grace_minutes) > F.lit(after)) \
             if after is not None else merged
         st.write("_state/trending/open_windows", batch_id, still_open.select("content_id", "window_start", "window_end", "count"))
@@ -303,19 +307,26 @@ def _alerts_handler(st: StateTables, group: str, grace_minutes: int = config.ALE
         buffering = valid.where(F.col("event_type") == "BUFFERING")
         before, after = _advance(st, batch_id, buffering, "_state/alerts/progress")
         timed = stream_time.timed_buffering(valid, initial=before, checkpoint=False)
-        accepted = timed.where(F.col("window_end") + _minutes(grace_minutes) > F.col("stream_time"))
+        accepted = timed.where(F.col("window_end") + _minutes(grace_minutes) > F.col("stream_time")).persist()
         delta = accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_delta"))
         prev = st.latest("_state/alerts/open_windows", batch_id, _schema(spark, LIVE_ALERT_WINDOWS))
         merged = (prev.join(delta, keys, "full_outer")
                   .select(*keys, (F.coalesce("buffering_count", F.lit(0)) + F.coalesce("_delta", F.lit(0)))
                           .cast("bigint").alias("buffering_count"), "_delta")
                   .persist())
-        alerts = merged.where(F.col("_delta").isNotNull() & (F.col("buffering_count") >= threshold))
-        st.write(f"{group}.{config.OUTPUT_ALERTS}", batch_id, _encode_alerts(alerts.select(*keys, "buffering_count")))
+        # One message for each event from the threshold on; only events of such windows are put in order.
+        storms = merged.where(F.col("_delta").isNotNull() & (F.col("buffering_count") >= threshold))
+        ordered = running_count(
+            accepted.join(storms.select(*keys, (F.col("buffering_count") - F.col("_delta")).alias("_before")), keys),
+            "_nth", ["content_id", "region", "window_start"])
+        alerts = ordered.select(*keys, (F.col("_before") + F.col("_nth")).alias("buffering_count"))
+        st.publish(f"{group}.{config.OUTPUT_ALERTS}", batch_id,
+                   _encode_alerts(alerts.where(F.col("buffering_count") >= threshold)))
         still_open = merged.where(F.col("window_end") + _minutes(grace_minutes) > F.lit(after)) \
             if after is not None else merged
         st.write("_state/alerts/open_windows", batch_id, still_open.select(*keys, "buffering_count"))
         merged.unpersist()
+        accepted.unpersist()
         valid.unpersist()
     return handle
 
@@ -424,18 +435,43 @@ def current_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 # --- the whole application --------------------------------------------------------------
 
-def landed_event_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the typed valid events that the ingestion query lands under
-    ``root`` (one ``batch_id=N`` folder per ingested micro-batch)."""
-    reader = spark.readStream.schema(_schema(spark, VALID + ", batch_id int"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{root}/valid_events")
+def _consumers(st: StateTables, folder: str, group: str):
+    """(output, handler of landed events) of the outputs that follow the ingestion."""
+    return [(config.OUTPUT_VIEWS, _views_handler(st, group, landed=True)),
+            (config.OUTPUT_TRENDING, _trending_handler(st, folder, group, landed=True)),
+            (config.OUTPUT_ALERTS, _alerts_handler(st, group, landed=True))]
+
+
+def _start_consumers(st: StateTables, folder: str, group: str, max_batches: int | None, **trigger) -> list:
+    schema = _schema(st.spark, VALID)
+    return [start(st.follow("valid_events", max_batches),
+                  st.whole_batches("valid_events", schema, f"_state/{output}/landed", handler),
+                  f"{st.root}/_checkpoints/{group}.{output}", f"app_{output}", **trigger)
+            for output, handler in _consumers(st, folder, group)]
+
+
+def start_application(spark: SparkSession, folder: str, root: str, group: str = config.DEFAULT_GROUP,
+                      records: DataFrame | None = None, sink=None, processing_time: str = "30 seconds",
+                      max_files_per_trigger: int | None = None) -> list:
+    """Start the four outputs of the application together and keep them running; returns the streaming queries.
+
+    ``records`` is the stream of raw events, by default the files of
+    ``playback_records`` as they arrive; ``kafka_record_stream`` gives one
+    from a topic. ``sink(output, messages)`` receives each published batch,
+    for instance to pass it to ``publish_to_kafka``. Started again with the
+    same ``root``, all outputs go on where they stopped.
+    """
+    st = StateTables(spark, root, sink)
+    raw = record_stream(spark, folder, "playback_records", max_files_per_trigger) if records is None else records
+    live = {"available_now": False, "processing_time": processing_time}
+    ingestion = start(raw, _ingest_handler(st, group), f"{st.root}/_checkpoints/{group}.{config.OUTPUT_DLQ}",
+                      f"app_{config.OUTPUT_DLQ}", **live)
+    return [ingestion, *_start_consumers(st, folder, group, 1, **live)]
 
 
 def playback_analytics_app(spark: SparkSession, folder: str, root: str | None = None,
                            group: str = config.DEFAULT_GROUP, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Start the four outputs of the application on one event stream.
+    """Run the four outputs of the application over all events there are.
 
     ``<group>.dlq`` (dead letters), ``<group>.views.by-title`` (view count
     updates), ``<group>.trending`` (trending window updates, enriched from
@@ -443,11 +479,10 @@ def playback_analytics_app(spark: SparkSession, folder: str, root: str | None =
 
     The ingestion query decodes and validates every raw record once: it
     writes the dead letters and lands the typed valid events per batch. The
-    views, trending and alerts queries stream from the landed events, so no
-    payload is parsed twice. Each output is its own query with its own
-    checkpoint and resumes independently. Here the backlog is processed
-    (ingestion first, then the three consumers side by side); a live
-    deployment starts all four with processing-time triggers.
+    views, trending and alerts queries take the landed batches whole and in
+    order, so neither the number of files in a batch nor their times matter.
+    Each output is its own query with its own checkpoint and resumes
+    independently. ``start_application`` runs the same queries continuously.
 
     Returns the final message of every output key: every dead letter, the
     last view count per content, the last trending row per (content,
@@ -456,20 +491,9 @@ def playback_analytics_app(spark: SparkSession, folder: str, root: str | None =
     root = _root(spark, root, "playback-app")
     st = StateTables(spark, root)
     raw = record_stream(spark, folder, "playback_records", max_files_per_trigger)
-    run_to_completion(raw, _ingest_handler(st, group), f"{root}/_checkpoints/{group}.{config.OUTPUT_DLQ}", "app_dlq")
-
-    def landed():
-        return landed_event_stream(spark, root, max_files_per_trigger)
-
-    running = [
-        start(landed(), _views_handler(st, group, landed=True),
-              f"{root}/_checkpoints/{group}.{config.OUTPUT_VIEWS}", "app_views"),
-        start(landed(), _trending_handler(st, folder, group, landed=True),
-              f"{root}/_checkpoints/{group}.{config.OUTPUT_TRENDING}", "app_trending"),
-        start(landed(), _alerts_handler(st, group, landed=True),
-              f"{root}/_checkpoints/{group}.{config.OUTPUT_ALERTS}", "app_alerts"),
-    ]
-    for query in running:
+    run_to_completion(raw, _ingest_handler(st, group), f"{root}/_checkpoints/{group}.{config.OUTPUT_DLQ}",
+                      f"app_{config.OUTPUT_DLQ}")
+    for query in _start_consumers(st, folder, group, max_files_per_trigger and 1):
         query.awaitTermination()
     return app_messages(spark, root, group)
 

@@ -23,10 +23,11 @@ Folders live under the checkpoint root of the session (the shared
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from reelflow.config import ensure_utc
 from reelflow.sources.tables import RECORD_SCHEMA
@@ -84,12 +85,21 @@ def publish_to_kafka(messages: DataFrame, bootstrap: str, topic: str) -> None:
      .write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save())
 
 
+_LAST_SCHEMA = StructType().add("finished", LongType())
+
+
 class StateTables:
-    """Per-batch versions of output and state tables under one root folder."""
+    """Per-batch versions of output and state tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``sink``, if given, also receives the messages of every published batch
+    as ``sink(output name, rows of (message_key, value))``, for instance to
+    write them to a topic. A batch repeated after a failure reaches it again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, sink: Callable[[str, DataFrame], None] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.sink = sink
 
     def _fs_path(self, path: str):
         jvm = self.spark._jvm
@@ -116,6 +126,59 @@ class StateTables:
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder(name)}/batch_id={batch_id}")
 
+    def publish(self, name: str, batch_id: int, messages: DataFrame) -> None:
+        """Write one batch of an output and hand its messages to the sink."""
+        self.write(name, batch_id, messages)
+        if self.sink is not None:
+            written = self.spark.read.parquet(f"{self.folder(name)}/batch_id={batch_id}")
+            self.sink(name, written.select("message_key", "value"))
+
+    def _marker(self, name: str, batch_id: int) -> str:
+        return f"{self.folder(name)}_finished/batch-{batch_id}"
+
+    def is_finished(self, name: str, batch_id: int) -> bool:
+        path, fs = self._fs_path(self._marker(name, batch_id))
+        return fs.exists(path)
+
+    def finish(self, name: str, batch_id: int) -> None:
+        """Tell the readers of ``follow`` that a batch of ``name`` is complete.
+
+        The marker appears under its name with its content in place, and only once.
+        """
+        path, fs = self._fs_path(self._marker(name, batch_id))
+        draft = self.spark._jvm.org.apache.hadoop.fs.Path(path.getParent(), f".draft-{batch_id}")
+        out = fs.create(draft, True)
+        out.write(bytearray(f"{batch_id}\n".encode()))
+        out.close()
+        if not fs.rename(draft, path) and not fs.exists(path):
+            raise OSError(f"cannot write {path}")
+
+    def follow(self, name: str, max_batches: int | None = None) -> DataFrame:
+        """Stream the ids of finished batches of ``name``; use with ``whole_batches``."""
+        path, fs = self._fs_path(f"{self.folder(name)}_finished")
+        fs.mkdirs(path)
+        reader = self.spark.readStream.schema("finished bigint")
+        if max_batches:
+            reader = reader.option("maxFilesPerTrigger", str(max_batches))
+        return reader.csv(f"{self.folder(name)}_finished")
+
+    def whole_batches(self, name: str, schema: StructType, progress: str, handler) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` handler for ``follow`` that gives ``handler`` whole batches of ``name`` in their order.
+
+        Batches are finished in the order of their ids. So when an id shows
+        up, all earlier ones are complete, and those not handled yet are taken
+        with it, whatever order the markers are listed in.
+        """
+        def handle(markers: DataFrame, batch_id: int) -> None:
+            done = scalar(self.latest(progress, batch_id, _LAST_SCHEMA), "finished")
+            first = 0 if done is None else done + 1
+            last = scalar(markers.agg(F.max("finished").alias("finished")), "finished")
+            if last is None or last < first:
+                return
+            handler(self.read_versions(name, list(range(first, last + 1)), schema), batch_id)
+            self.write(progress, batch_id, self.spark.createDataFrame([(last,)], _LAST_SCHEMA))
+        return handle
+
     def read_versions(self, name: str, ids: list[int], schema: StructType) -> DataFrame:
         """The given versions of ``name``, unioned (empty when none)."""
         return self._read(name, ids, schema)

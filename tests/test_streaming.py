@@ -4,6 +4,7 @@ late rows and catalog changes behave like the running application."""
 import datetime as dt
 import json
 import os
+import time
 
 import pytest
 from compare import rows_of_spark
@@ -127,6 +128,73 @@ def test_application_outputs_match_batch_messages(spark, split_folder, tmp_path)
     assert again.count() == messages.count()
 
 
+def _published_alerts(messages):
+    return sorted(json.dumps(json.loads(r["value"]), sort_keys=True)
+                  for r in messages.where("output = 'grp00.alerts.qoe'").collect())
+
+
+def test_every_alert_from_the_threshold_on_is_published(spark, split_folder, tmp_path):
+    root = str(tmp_path / "alerts")
+    jobs.storm_alert_stream(spark, split_folder, root=root, max_files_per_trigger=1)
+    published = spark.read.parquet(os.path.join(root, "grp00.alerts.qoe"))
+    assert sorted(r["buffering_count"] for r in published.collect()) == [30, 31]
+    _same(published.drop("batch_id", "message_key", "value"), q.storm_alert_updates(spark, split_folder).drop("offset"))
+
+
+def test_application_keeps_alerts_when_batches_have_many_files(spark, tmp_path):
+    """Ingested batches of two files each give the alerts and windows of the whole table."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = str(tmp_path / "tables")
+    records = spark.read.parquet(os.path.join(source, "playback_records.parquet")).orderBy("record_ts", "offset")
+    rows = [tuple(r) for r in records.select("offset", "partition", "key", "value", "record_ts").collect()]
+    size = -(-len(rows) // 6)
+    _write_batches(spark, folder, "playback_records", [rows[i:i + size] for i in range(0, len(rows), size)])
+    spark.read.parquet(os.path.join(source, "catalog_records.parquet")).write.parquet(
+        os.path.join(folder, "catalog_records.parquet"))
+    split = jobs.playback_analytics_app(spark, folder, root=str(tmp_path / "split"), max_files_per_trigger=2)
+    expected = sorted((r["content_id"], r["region"], r["buffering_count"])
+                      for r in q.storm_alert_stream_replay(spark, folder).collect())
+    got = [json.loads(v) for v in _published_alerts(split)]
+    assert expected and sorted((a["contentId"], a["region"], a["bufferingCount"]) for a in got) == expected
+    trending = split.where("output = 'grp00.trending'").count()
+    assert trending == q.trending_stream_replay(spark, folder).count()
+
+
+def test_repeated_ingestion_batch_changes_nothing(spark, split_folder, tmp_path):
+    root = str(tmp_path / "app")
+    first = jobs.playback_analytics_app(spark, split_folder, root=root, max_files_per_trigger=1)
+    handler = jobs._ingest_handler(jobs.StateTables(spark, root), "grp00")
+    handler(spark.read.parquet(os.path.join(split_folder, "playback_records.parquet", "part-002.parquet")), 2)
+    again = jobs.playback_analytics_app(spark, split_folder, root=root, max_files_per_trigger=1)
+    _same(again, first)
+
+
+def test_running_application_takes_up_new_events(spark, split_folder, tmp_path):
+    sent = []
+    running = jobs.start_application(spark, split_folder, str(tmp_path / "live"), processing_time="1 second",
+                                     sink=lambda output, rows: sent.extend((output, r["message_key"], r["value"])
+                                                                           for r in rows.collect()))
+
+    def wait_for(count):
+        end = time.monotonic() + 90
+        while time.monotonic() < end and not any(o == "grp00.views.by-title" and json.loads(v)["count"] == count
+                                                 for o, _, v in list(sent)):
+            assert all(query.exception() is None for query in running)
+            time.sleep(0.5)
+        assert time.monotonic() < end
+
+    try:
+        wait_for(6)
+        new = _rows([event(event_id="new", content_id="c-1")], 900, T0 + dt.timedelta(minutes=3))
+        spark.createDataFrame(new, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(
+            os.path.join(split_folder, "playback_records.parquet"))
+        wait_for(7)
+    finally:
+        for query in running:
+            query.stop()
+    assert {output for output, _, _ in sent} >= {"grp00.dlq", "grp00.views.by-title", "grp00.alerts.qoe"}
+
+
 def test_live_endpoint_answers_from_running_state(spark, split_folder, tmp_path):
     # Request 1 falls in the second batch's arrival span, so it is answered
     # from the state that batch commits (which includes its later play).
