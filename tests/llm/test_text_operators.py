@@ -2,8 +2,10 @@
 
 import hashlib
 import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -121,11 +123,21 @@ def test_shared_passages(spark):
     assert sorted((r.doc_id, r.start, r.stop, r.partner) for r in found) == [(1, 100, 160, 2), (2, 40, 100, 1)]
 
 
-def test_language_model_counts_empty_texts(docs):
-    rows = {r.doc_id: r for r in language_model_scores(docs).collect()}
+@pytest.mark.parametrize("chunk_bytes", [1 << 20, 500])
+def test_language_model(docs, no_docs, chunk_bytes):
+    texts = [(t or "").encode().lower().split() for t in TEXTS]
+    words = Counter(w for t in texts for w in [None, *t] if t)
+    pairs = Counter(p for t in texts for p in zip([None, *t], t))
+    found_in = Counter(p for t in texts for p in set(zip([None, *t], t)))
+    corpus = sum(map(len, texts))
+    rows = {r.doc_id: r for r in language_model_scores(docs, chunk_bytes).collect()}
     assert len(rows) == len(TEXTS)
-    assert all((r.score is None) == (r.n_words == 0) and r.n_words == len((TEXTS[i] or "").encode().split())
-               for i, r in rows.items())
+    for i, text in enumerate(texts):
+        steps = list(zip([None, *text], text))
+        logs = [math.log(pairs[p] / words[p[0]] if found_in[p] > 1 else 0.4 * words[p[1]] / corpus) for p in steps]
+        assert (rows[i].n_words, rows[i].n_backed_off) == (len(text), sum(found_in[p] == 1 for p in steps))
+        assert rows[i].score == (pytest.approx(sum(logs) / len(logs)) if logs else None)
+    assert language_model_scores(no_docs).count() == 0
 
 
 def test_packing_keeps_every_document(docs, no_docs):
