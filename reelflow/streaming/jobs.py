@@ -1,10 +1,10 @@
 """Streaming jobs of the playback analytics application.
 
-Every job reads a record table as a stream (one or more micro-batches),
-processes each batch with the batch operators, and keeps what must survive
-between batches in versioned state tables (see ``runtime``):
+Every job reads a record table as a stream (one or more micro-batches) and
+processes each batch with the batch operators. Event ids seen before are kept
+in Spark's state store (``_new_events``), other things that must survive
+between batches in versioned tables (see ``runtime``):
 
-* seen event ids - first-arrival dedup across batches (append-only);
 * the stream time - the largest relevant event time so far;
 * open windows / open sessions - pruned as soon as the grace period (or
   the lateness bound) makes them final, so state stays bounded by the
@@ -27,13 +27,12 @@ from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.functions.messages import instant_text, json_object
-from reelflow.operators import catalog, plays, sessions, stream_time, trending, validation
+from reelflow.operators import catalog, sessions, stream_time, trending, validation
 from reelflow.operators.alerts import ALERT_COLUMNS
-from reelflow.operators.ordering import running_count
+from reelflow.operators.ordering import ARRIVAL, running_count
 from reelflow.sources import tables
 from reelflow.streaming.runtime import StateTables, record_stream, run_to_completion, scalar, start
 
-SEEN = "event_id string"
 PROGRESS = "stream_time timestamp"
 VIEW_COUNTS = "content_id string, count bigint"
 VIEW_UPDATES = "content_id string, count bigint, message_key string, value string"
@@ -48,6 +47,7 @@ SESSIONS = ("user_id string, session_start timestamp, session_end timestamp, dur
             "event_count bigint, last_content_id string")
 CATALOG_STATE = ("content_id string, record_ts timestamp, offset bigint, is_deletion boolean, title string, "
                  "type string, genre string, duration_seconds int, released_year int")
+NEW_PLAYS = "event_id string, record_ts timestamp, offset bigint, content_id string, event_time timestamp"
 VALID = ("offset bigint, key string, event_id string, event_type string, user_id string, content_id string, "
          "device string, region string, position_seconds int, bitrate_kbps int, event_time timestamp, "
          "record_ts timestamp")
@@ -67,36 +67,32 @@ def _root(spark: SparkSession, root: str | None, name: str) -> str:
     return root.rstrip("/") if root else config.fresh_folder(spark, name)
 
 
-# Every this many batches the seen-id folders are compacted into one version.
-SEEN_COMPACTION_INTERVAL = 50
+def _new_events(events: DataFrame) -> DataFrame:
+    """The events of a stream whose id no earlier micro-batch brought, one per id: its first arrival.
 
+    Run the result in update mode. Spark's state store holds the ids, so a
+    batch costs what its own events cost, however long the history. With each
+    id it keeps the times of the first and the last batch that brought it;
+    they are equal in the batch in which the id is new.
+    """
+    rest = [c for c in events.columns if c not in ("event_id", *ARRIVAL)]
+    ids = (events.withColumn("_batch", F.current_timestamp()).groupBy("event_id")
+           .agg(F.min(F.struct(*ARRIVAL, *rest)).alias("_first"), F.min("_batch").alias("_since"),
+                F.max("_batch").alias("_last")))
+    return ids.where(F.col("_since") == F.col("_last")).select("event_id", "_first.*")
 
-def _seen_ids(st: StateTables, batch_id: int, state: str) -> DataFrame:
-    """Event ids recorded by batches before ``batch_id``.
 
-    Reads the latest compacted version (all ids of the batches before it)
-    plus the per-batch folders written since, so a long-running stream does
-    not list and read one small folder per past batch.
-    """
-    schema = _schema(st.spark, SEEN)
-    compacted = [c for c in st.versions(f"{state}_compacted") if c < batch_id]
-    base_id = compacted[-1] if compacted else 0
-    base = st.latest(f"{state}_compacted", batch_id, schema)
-    newer = [i for i in st.versions(state) if base_id <= i < batch_id]
-    recent = st.read_versions(state, newer, schema)
-    seen = base.unionByName(recent)
-    if batch_id > 0 and batch_id % SEEN_COMPACTION_INTERVAL == 0 and batch_id not in compacted:
-        # Written from batches before this one only, so a re-run writes the same ids.
-        st.write(f"{state}_compacted", batch_id, seen)
-    return seen
-
-
-def _new_first_arrivals(st: StateTables, batch_id: int, firsts: DataFrame, state: str) -> DataFrame:
-    """Rows of ``firsts`` whose event_id no earlier batch has seen; records them."""
-    seen = _seen_ids(st, batch_id, state)
-    new = firsts.join(seen, "event_id", "left_anti").persist()
-    st.write(state, batch_id, new.select("event_id"))
-    return new
+def _valid_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    return _valid(record_stream(spark, folder, "playback_records", max_files_per_trigger))
+
+
+def _valid(records: DataFrame) -> DataFrame:
+    return validation.valid_events(validation.classify(records, keep_raw=False))
+
+
+def _new_plays(valid: DataFrame) -> DataFrame:
+    plays = valid.where(F.col("event_type") == "PLAY")
+    return _new_events(plays.select("event_id", "record_ts", "offset", "content_id", "event_time"))
 
 
 def _advance(st: StateTables, batch_id: int, events: DataFrame, state: str):
@@ -104,7 +100,7 @@ def _advance(st: StateTables, batch_id: int, events: DataFrame, state: str):
     before = scalar(st.latest(state, batch_id, _schema(st.spark, PROGRESS)), "stream_time")
     batch_max = scalar(events.agg(F.max("event_time").alias("m")), "m")
     after = max([t for t in (before, batch_max) if t is not None], default=None)
-    st.write(state, batch_id, st.spark.createDataFrame([(after,)], PROGRESS))
+    st.replace(state, batch_id, st.spark.createDataFrame([(after,)], PROGRESS))
     return before, after
 
 
@@ -149,29 +145,28 @@ def _typed(batch: DataFrame, landed: bool) -> DataFrame:
     read as they were landed by the ingestion query."""
     if landed:
         return batch.select(*validation.VALID_EVENT_COLUMNS)
-    return validation.valid_events(validation.classify(batch, keep_raw=False))
+    return _valid(batch)
 
 
-def _views_handler(st: StateTables, group: str, on_counts=None, landed: bool = False):
+def _views_handler(st: StateTables, group: str, on_counts=None):
+    """Handler of batches of new plays."""
     spark = st.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = _typed(batch, landed)
-        firsts = plays.unique_plays(valid).select("event_id", "content_id")
-        new = _new_first_arrivals(st, batch_id, firsts, "_state/views/seen_plays")
+        new = batch.persist()
         delta = new.groupBy("content_id").agg(F.count(F.lit(1)).alias("_delta"))
         prev = st.latest("_state/views/counts", batch_id, _schema(spark, VIEW_COUNTS))
         merged = (prev.join(delta, "content_id", "full_outer")
                   .select("content_id", (F.coalesce("count", F.lit(0)) + F.coalesce("_delta", F.lit(0)))
                           .cast("bigint").alias("count"), F.col("_delta").isNotNull().alias("_changed"))
                   .persist())
-        st.write("_state/views/counts", batch_id, merged.select("content_id", "count"))
+        st.replace("_state/views/counts", batch_id, merged.select("content_id", "count"))
         updates = merged.where("_changed").select(
             "content_id", "count", F.col("content_id").alias("message_key"),
             json_object(contentId=F.col("content_id"), count=F.col("count")).alias("value"))
         st.publish(f"{group}.{config.OUTPUT_VIEWS}", batch_id, updates)
         if on_counts is not None:
-            on_counts(batch, batch_id, merged.select("content_id", "count"))
+            on_counts(new, batch_id, merged.select("content_id", "count"))
         merged.unpersist()
         new.unpersist()
     return handle
@@ -183,8 +178,8 @@ def views_counter_stream(spark: SparkSession, folder: str, root: str | None = No
     ``<group>.views.by-title``. Returns the final count per content."""
     root = _root(spark, root, "views-counter")
     st = StateTables(spark, root)
-    stream = record_stream(spark, folder, "playback_records", max_files_per_trigger)
-    run_to_completion(stream, _views_handler(st, group), f"{root}/_checkpoints/views", "views_counter_stream")
+    stream = _new_plays(_valid_stream(spark, folder, max_files_per_trigger))
+    run_to_completion(stream, _views_handler(st, group), f"{root}/_checkpoints/views", "views_counter_stream", "update")
     return st.latest_per_key(f"{group}.{config.OUTPUT_VIEWS}", ["content_id"],
                              _schema(spark, VIEW_UPDATES)).select("content_id", "count")
 
@@ -193,8 +188,8 @@ def live_views_endpoint(spark: SparkSession, folder: str, root: str | None = Non
                         group: str = config.DEFAULT_GROUP, max_files_per_trigger: int | None = None) -> DataFrame:
     """Answer view-count lookups from the running counter's state.
 
-    A request asked while a micro-batch's records were arriving (after the
-    previous batch's latest record time, up to this batch's) is answered as
+    A request asked while a micro-batch's new plays were arriving (after the
+    previous batch's latest one, up to this batch's) is answered as
     soon as that batch commits, from the counter state it committed - an
     endpoint reading the running job's latest committed state. Requests
     after the end of the stream get the final counts. Content ids are
@@ -208,14 +203,15 @@ def live_views_endpoint(spark: SparkSession, folder: str, root: str | None = Non
         asked_before = scalar(st.latest("_state/endpoint/answered_until", batch_id, _schema(spark, PROGRESS)), "stream_time")
         until = scalar(batch.agg(F.max("record_ts").alias("m")), "m")
         until = max([t for t in (asked_before, until) if t is not None], default=None)
-        st.write("_state/endpoint/answered_until", batch_id, spark.createDataFrame([(until,)], PROGRESS))
+        st.replace("_state/endpoint/answered_until", batch_id, spark.createDataFrame([(until,)], PROGRESS))
         due = requests.where(F.col("requested_at") <= F.lit(until)) if until is not None else requests.limit(0)
         if asked_before is not None:
             due = due.where(F.col("requested_at") > F.lit(asked_before))
         st.write("answers", batch_id, _answer(due, counts))
 
-    stream = record_stream(spark, folder, "playback_records", max_files_per_trigger)
-    run_to_completion(stream, _views_handler(st, group, answer), f"{root}/_checkpoints/views", "live_views_endpoint")
+    stream = _new_plays(_valid_stream(spark, folder, max_files_per_trigger))
+    run_to_completion(stream, _views_handler(st, group, answer), f"{root}/_checkpoints/views", "live_views_endpoint",
+                      "update")
     answered = st.all("answers", _schema(spark, ANSWERS))
     final = st.latest("_state/views/counts", 1 << 62, _schema(spark, VIEW_COUNTS))
     rest = requests.join(answered.select("request_id"), "request_id", "left_anti")
@@ -239,12 +235,12 @@ def _encode_trending(rows: DataFrame) -> DataFrame:
 
 
 def _trending_handler(st: StateTables, folder: str, group: str,
-                      grace_minutes: int = config.TRENDING_GRACE_MINUTES, landed: bool = False):
+                      grace_minutes: int = config.TRENDING_GRACE_MINUTES):
+    """Handler of batches of new plays."""
     spark = st.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = _typed(batch, landed)
-        new = _new_first_arrivals(st, batch_id, plays.unique_plays(valid), "_state/trending/seen_plays")
+        new = batch.persist()
         before, after = _advance(st, batch_id, new, "_state/trending/progress")
         counted = stream_time.counted_play_windows(new, grace_minutes, initial=before, checkpoint=False)
         delta = (counted.groupBy("content_id", "window_start", "window_end")
@@ -263,7 +259,7 @@ def _trending_handler(st: StateTables, folder: str, group: str,
         st.publish(f"{group}.{config.OUTPUT_TRENDING}", batch_id, _encode_trending(enriched))
         still_open = merged.where(F.col("window_end") + _minutes(grace_minutes) > F.lit(after)) \
             if after is not None else merged
-        st.write("_state/trending/open_windows", batch_id, still_open.select("content_id", "window_start", "window_end", "count"))
+        st.replace("_state/trending/open_windows", batch_id, still_open.select("content_id", "window_start", "window_end", "count"))
         merged.unpersist()
         new.unpersist()
     return handle
@@ -276,9 +272,9 @@ def trending_stream(spark: SparkSession, folder: str, root: str | None = None, g
     final row per (content, window)."""
     root = _root(spark, root, "trending")
     st = StateTables(spark, root)
-    stream = record_stream(spark, folder, "playback_records", max_files_per_trigger)
+    stream = _new_plays(_valid_stream(spark, folder, max_files_per_trigger))
     run_to_completion(stream, _trending_handler(st, folder, group), f"{root}/_checkpoints/trending",
-                      "trending_stream")
+                      "trending_stream", "update")
     return _final_trending(st, group).select(*trending.TRENDING_COLUMNS)
 
 
@@ -324,7 +320,7 @@ def _alerts_handler(st: StateTables, group: str, grace_minutes: int = config.ALE
                    _encode_alerts(alerts.where(F.col("buffering_count") >= threshold)))
         still_open = merged.where(F.col("window_end") + _minutes(grace_minutes) > F.lit(after)) \
             if after is not None else merged
-        st.write("_state/alerts/open_windows", batch_id, still_open.select(*keys, "buffering_count"))
+        st.replace("_state/alerts/open_windows", batch_id, still_open.select(*keys, "buffering_count"))
         merged.unpersist()
         accepted.unpersist()
         valid.unpersist()
@@ -355,8 +351,7 @@ def _sessions_handler(st: StateTables, gap_minutes: int = config.SESSION_GAP_MIN
     spark = st.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = validation.valid_events(validation.classify(batch, keep_raw=False))
-        new = _new_first_arrivals(st, batch_id, sessions.first_arrivals(valid), "_state/sessions/seen_events")
+        new = batch.persist()
         before, after = _advance(st, batch_id, new, "_state/sessions/progress")
         timed = stream_time.with_stream_time(new, initial=before)
         kept = timed.where(F.col("event_time") >= F.col("stream_time") - _minutes(lateness_minutes))
@@ -373,7 +368,7 @@ def _sessions_handler(st: StateTables, gap_minutes: int = config.SESSION_GAP_MIN
         complete = assigned.join(final, ["user_id", "session_start"], "left_semi")
         st.write("sessions", batch_id, sessions.summarize_sessions(complete))
         still_open = assigned.join(final, ["user_id", "session_start"], "left_anti")
-        st.write("_state/sessions/open_events", batch_id,
+        st.replace("_state/sessions/open_events", batch_id,
                  still_open.select("user_id", "event_id", "content_id", "event_time"))
         final.unpersist()
         assigned.unpersist()
@@ -389,8 +384,9 @@ def viewing_sessions_stream(spark: SparkSession, folder: str, root: str | None =
     input are returned as they stand."""
     root = _root(spark, root, "sessions")
     st = StateTables(spark, root)
-    stream = record_stream(spark, folder, "playback_records", max_files_per_trigger)
-    run_to_completion(stream, _sessions_handler(st), f"{root}/_checkpoints/sessions", "viewing_sessions_stream")
+    events = _valid_stream(spark, folder, max_files_per_trigger)
+    stream = _new_events(events.select("event_id", "record_ts", "offset", "user_id", "content_id", "event_time"))
+    run_to_completion(stream, _sessions_handler(st), f"{root}/_checkpoints/sessions", "viewing_sessions_stream", "update")
     written = st.all("sessions", _schema(spark, SESSIONS))
     live = st.latest("_state/sessions/open_events", 1 << 62, _schema(spark, LIVE_EVENTS))
     return written.unionByName(sessions.sessions(live))
@@ -412,7 +408,7 @@ def _catalog_handler(st: StateTables):
         merged = (both.groupBy("content_id")
                   .agg(F.max(F.struct(*state_cols[1:])).alias("_l"))
                   .select("content_id", *[F.col(f"_l.{c}") for c in state_cols[1:]]))
-        st.write("catalog", batch_id, merged)
+        st.replace("catalog", batch_id, merged)
     return handle
 
 
@@ -435,19 +431,33 @@ def current_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 # --- the whole application --------------------------------------------------------------
 
-def _consumers(st: StateTables, folder: str, group: str):
-    """(output, handler of landed events) of the outputs that follow the ingestion."""
-    return [(config.OUTPUT_VIEWS, _views_handler(st, group, landed=True)),
-            (config.OUTPUT_TRENDING, _trending_handler(st, folder, group, landed=True)),
-            (config.OUTPUT_ALERTS, _alerts_handler(st, group, landed=True))]
+def _plays_handler(st: StateTables):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if st.is_finished("new_plays", batch_id):  # repeated after a failure; consumers may be reading its files
+            batch.write.format("noop").mode("overwrite").save()  # the state store still needs this batch
+            return
+        st.write("new_plays", batch_id, batch)
+        st.finish("new_plays", batch_id)
+    return handle
+
+
+def _start_producers(st: StateTables, records: DataFrame, group: str, **trigger) -> list:
+    """Land the valid events with their dead letters, and the plays without repeats."""
+    checkpoints = f"{st.root}/_checkpoints/{group}"
+    return [start(records, _ingest_handler(st, group), f"{checkpoints}.{config.OUTPUT_DLQ}",
+                  f"app_{config.OUTPUT_DLQ}", **trigger),
+            start(_new_plays(_valid(records)), _plays_handler(st), f"{checkpoints}.new_plays", "app_new_plays",
+                  output_mode="update", **trigger)]
 
 
 def _start_consumers(st: StateTables, folder: str, group: str, max_batches: int | None, **trigger) -> list:
-    schema = _schema(st.spark, VALID)
-    return [start(st.follow("valid_events", max_batches),
-                  st.whole_batches("valid_events", schema, f"_state/{output}/landed", handler),
+    consumers = [(config.OUTPUT_VIEWS, "new_plays", NEW_PLAYS, _views_handler(st, group)),
+                 (config.OUTPUT_TRENDING, "new_plays", NEW_PLAYS, _trending_handler(st, folder, group)),
+                 (config.OUTPUT_ALERTS, "valid_events", VALID, _alerts_handler(st, group, landed=True))]
+    return [start(st.follow(landed, max_batches),
+                  st.whole_batches(landed, _schema(st.spark, schema), f"_state/{output}/landed", handler),
                   f"{st.root}/_checkpoints/{group}.{output}", f"app_{output}", **trigger)
-            for output, handler in _consumers(st, folder, group)]
+            for output, landed, schema, handler in consumers]
 
 
 def start_application(spark: SparkSession, folder: str, root: str, group: str = config.DEFAULT_GROUP,
@@ -464,9 +474,7 @@ def start_application(spark: SparkSession, folder: str, root: str, group: str =
     st = StateTables(spark, root, sink)
     raw = record_stream(spark, folder, "playback_records", max_files_per_trigger) if records is None else records
     live = {"available_now": False, "processing_time": processing_time}
-    ingestion = start(raw, _ingest_handler(st, group), f"{st.root}/_checkpoints/{group}.{config.OUTPUT_DLQ}",
-                      f"app_{config.OUTPUT_DLQ}", **live)
-    return [ingestion, *_start_consumers(st, folder, group, 1, **live)]
+    return [*_start_producers(st, raw, group, **live), *_start_consumers(st, folder, group, 1, **live)]
 
 
 def playback_analytics_app(spark: SparkSession, folder: str, root: str | None = None,
@@ -477,10 +485,11 @@ def playback_analytics_app(spark: SparkSession, folder: str, root: str | None =
     updates), ``<group>.trending`` (trending window updates, enriched from
     the catalog as it changes) and ``<group>.alerts.qoe`` (storm alerts).
 
-    The ingestion query decodes and validates every raw record once: it
-    writes the dead letters and lands the typed valid events per batch. The
-    views, trending and alerts queries take the landed batches whole and in
-    order, so neither the number of files in a batch nor their times matter.
+    One query validates the raw records, writes the dead letters and lands
+    the valid events per batch; another lands the plays without repeats, for
+    views and trending alike. The views, trending and alerts queries take
+    landed batches whole and in order, so neither the number of files in a
+    batch nor their times matter.
     Each output is its own query with its own checkpoint and resumes
     independently. ``start_application`` runs the same queries continuously.
 
@@ -491,8 +500,8 @@ def playback_analytics_app(spark: SparkSession, folder: str, root: str | None =
     root = _root(spark, root, "playback-app")
     st = StateTables(spark, root)
     raw = record_stream(spark, folder, "playback_records", max_files_per_trigger)
-    run_to_completion(raw, _ingest_handler(st, group), f"{root}/_checkpoints/{group}.{config.OUTPUT_DLQ}",
-                      f"app_{config.OUTPUT_DLQ}")
+    for query in _start_producers(st, raw, group):
+        query.awaitTermination()
     for query in _start_consumers(st, folder, group, max_files_per_trigger and 1):
         query.awaitTermination()
     return app_messages(spark, root, group)

@@ -85,6 +85,8 @@ def publish_to_kafka(messages: DataFrame, bootstrap: str, topic: str) -> None:
      .write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save())
 
 
+#: Versions of a state table that a run keeps of those it wrote: a repeated batch needs the one before, readers may lag.
+KEPT_VERSIONS = 3
 _LAST_SCHEMA = StructType().add("finished", LongType())
 
 
@@ -100,6 +102,7 @@ class StateTables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.sink = sink
+        self._replaceable: dict[str, list[int]] = {}
 
     def _fs_path(self, path: str):
         jvm = self.spark._jvm
@@ -126,6 +129,18 @@ class StateTables:
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder(name)}/batch_id={batch_id}")
 
+    def replace(self, name: str, batch_id: int, df: DataFrame) -> None:
+        """Write a state table's next version; of the versions this object made, only the last few stay."""
+        path, fs = self._fs_path(f"{self.folder(name)}/batch_id={batch_id}")
+        is_new = not fs.exists(path)
+        self.write(name, batch_id, df)
+        if is_new:
+            made = self._replaceable.setdefault(name, [])
+            made.append(batch_id)
+            while len(made) > KEPT_VERSIONS:
+                path, fs = self._fs_path(f"{self.folder(name)}/batch_id={made.pop(0)}")
+                fs.delete(path, True)
+
     def publish(self, name: str, batch_id: int, messages: DataFrame) -> None:
         """Write one batch of an output and hand its messages to the sink."""
         self.write(name, batch_id, messages)
@@ -176,7 +191,7 @@ class StateTables:
             if last is None or last < first:
                 return
             handler(self.read_versions(name, list(range(first, last + 1)), schema), batch_id)
-            self.write(progress, batch_id, self.spark.createDataFrame([(last,)], _LAST_SCHEMA))
+            self.replace(progress, batch_id, self.spark.createDataFrame([(last,)], _LAST_SCHEMA))
         return handle
 
     def read_versions(self, name: str, ids: list[int], schema: StructType) -> DataFrame:
@@ -194,10 +209,6 @@ class StateTables:
         ids = [i for i in self.versions(name) if i < before]
         return self._read(name, ids[-1:], schema)
 
-    def history(self, name: str, before: int, schema: StructType) -> DataFrame:
-        """All versions written by batches before ``before``, unioned."""
-        return self._read(name, [i for i in self.versions(name) if i < before], schema)
-
     def all(self, name: str, schema: StructType, with_batch_id: bool = False) -> DataFrame:
         ids = self.versions(name)
         if not ids:
@@ -217,7 +228,7 @@ class StateTables:
         return updates.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.`{c}`").alias(c) for c in rest])
 
 
-def run_to_completion(stream: DataFrame, handler, checkpoint: str, name: str):
+def run_to_completion(stream: DataFrame, handler, checkpoint: str, name: str, output_mode: str = "append"):
     """Run a ``foreachBatch`` query over everything available, then stop.
 
     ``availableNow`` processes the backlog in one or more micro-batches
@@ -225,16 +236,15 @@ def run_to_completion(stream: DataFrame, handler, checkpoint: str, name: str):
     processing-time trigger instead. Restarting with the same checkpoint
     resumes after the last committed batch.
     """
-    query = (stream.writeStream.queryName(name).foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = start(stream, handler, checkpoint, name, output_mode=output_mode)
     query.awaitTermination()
     return query
 
 
 def start(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True,
-          processing_time: str | None = None):
+          processing_time: str | None = None, output_mode: str = "append"):
     """Start a ``foreachBatch`` query and return it without waiting."""
-    writer = (stream.writeStream.queryName(name).foreachBatch(handler)
+    writer = (stream.writeStream.queryName(name).outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "30 seconds")

@@ -209,9 +209,27 @@ def test_live_endpoint_answers_from_running_state(spark, split_folder, tmp_path)
     assert answers == {1: (True, 6), 2: (True, 6), 3: (False, None), 4: (False, None), 5: (False, None)}
 
 
-def test_seen_ids_compaction_keeps_counts_exact(spark, split_folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(jobs, "SEEN_COMPACTION_INTERVAL", 2)
-    root = str(tmp_path / "compacted")
-    counts = jobs.views_counter_stream(spark, split_folder, root=root, max_files_per_trigger=1)
-    assert {r["content_id"]: r["count"] for r in counts.collect()} == {"c-1": 6, "c-2": 1}
-    assert os.path.isdir(os.path.join(root, "_state", "views", "seen_plays_compacted", "batch_id=2"))
+def test_repeated_ids_are_dropped_across_batches_and_restarts(spark, tmp_path):
+    """Ids are new once, also if an older record comes in a later batch or after a restart."""
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "views")
+
+    def batch(ids, content, offset):
+        return _rows([event(event_id=i, content_id=content) for i in ids], offset, T0 + dt.timedelta(seconds=offset))
+
+    _write_batches(spark, folder, "playback_records", [batch("aabc", "c-1", 100), batch("abd", "c-2", 10)])
+    jobs.views_counter_stream(spark, folder, root=root, max_files_per_trigger=1)
+    late = spark.createDataFrame(batch("ade", "c-3", 300), RECORD_SCHEMA).coalesce(1)
+    late.write.mode("append").parquet(os.path.join(folder, "playback_records.parquet"))
+    counts = jobs.views_counter_stream(spark, folder, root=root, max_files_per_trigger=1)
+    assert {r["content_id"]: r["count"] for r in counts.collect()} == {"c-1": 3, "c-2": 1, "c-3": 1}
+
+
+def test_superseded_state_versions_are_removed(spark, tmp_path):
+    table = jobs.StateTables(spark, str(tmp_path))
+    for i in range(5):
+        table.replace("counts", i, spark.range(i))
+    assert table.versions("counts") == [2, 3, 4]
+    again = jobs.StateTables(spark, str(tmp_path))  # a later run leaves alone what it did not make
+    for i in range(4, 9):
+        again.replace("counts", i, spark.range(i))
+    assert again.versions("counts") == [2, 3, 4, 6, 7, 8]
