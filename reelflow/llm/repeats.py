@@ -114,7 +114,8 @@ def _counted_repeats(snippets: DataFrame, length: int) -> DataFrame:
 def repeated_spans(located: DataFrame, length: int, anchor_texts: int = ANCHOR_TEXTS) -> DataFrame:
     """(id, spans): the byte ranges covered by repeated strings of each text in ``located`` (id, body)."""
     cells = _cells(located, length)
-    shared = cells.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # as a table of its own, so that the join can split the cells of a very frequent anchor
+    shared = cut_lineage(cells.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     met = cut_lineage(cells.join(shared, "anchor"))
     contents = met.groupBy("anchor", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "start", "lead", "count")).alias("at"))
