@@ -123,6 +123,21 @@ def test_shared_passages(spark):
     assert sorted((r.doc_id, r.start, r.stop, r.partner) for r in found) == [(1, 100, 160, 2), (2, 40, 100, 1)]
 
 
+def made_up_words(rng, count):
+    return [f"w{rng.randrange(20_000)}" for _ in range(count)]
+
+
+def test_shared_passages_behind_fragments(spark):
+    rng = random.Random(3)
+    passage, twice = made_up_words(rng, 60), made_up_words(rng, 60)
+    parts = [passage[:40], passage[20:], passage[10:50], passage, passage]  # no fragment is long enough itself
+    rows = [(i, " ".join(made_up_words(rng, 60) + part + made_up_words(rng, 60))) for i, part in enumerate(parts)]
+    rows += [(5, " ".join(twice + made_up_words(rng, 90) + twice)), (6, " ".join(twice))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.stop, r.partner) for r in found} == {
+        (3, 60, 120, 4), (4, 60, 120, 3), (5, 0, 60, 6), (5, 150, 210, 6), (6, 0, 60, 5)}
+
+
 @pytest.mark.parametrize("chunk_bytes", [1 << 20, 500])
 def test_language_model(docs, no_docs, chunk_bytes):
     texts = [(t or "").encode().lower().split() for t in TEXTS]
