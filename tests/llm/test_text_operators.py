@@ -138,6 +138,24 @@ def test_shared_passages_behind_fragments(spark):
         (3, 60, 120, 4), (4, 60, 120, 3), (5, 0, 60, 6), (5, 150, 210, 6), (6, 0, 60, 5)}
 
 
+def test_shared_passages_with_many_changes(spark):
+    rng, rows, pairs = random.Random(4), [], set()
+    for changes in [0, 3, 6, 9, 12] * 8:
+        passage = made_up_words(rng, 70)
+        other = [*passage]
+        for i in rng.sample(range(70), changes):
+            other[i] = "changed"
+        at = len(rows)
+        pairs |= {(at, at + 1), (at + 1, at)}
+        rows += [(at + i, " ".join(made_up_words(rng, 60) + part + made_up_words(rng, 60)))
+                 for i, part in enumerate((passage, other))]
+    apart = [made_up_words(rng, 55) for _ in range(2)]  # two passages with other words between them
+    rows += [(i, " ".join(apart[0] + made_up_words(rng, 31) + apart[1])) for i in (1000, 1001)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(pairs - {(r.doc_id, r.partner) for r in found}) <= 2
+    assert sorted((r.start, r.stop) for r in found if r.doc_id == 1000) == [(0, 55), (86, 141)]
+
+
 @pytest.mark.parametrize("chunk_bytes", [1 << 20, 500])
 def test_language_model(docs, no_docs, chunk_bytes):
     texts = [(t or "").encode().lower().split() for t in TEXTS]
