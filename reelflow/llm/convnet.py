@@ -148,11 +148,13 @@ def fit_convnet(texts: list[np.ndarray], labels: np.ndarray, share: float, epoch
     return net
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The score from which calling a text positive gives the best F1, midway to the next lower score."""
-    order = np.argsort(-scores, kind="stable")
-    hits = labels[order].cumsum()
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
+def best_threshold(scores: np.ndarray, positive: np.ndarray, count: np.ndarray) -> float:
+    """The score from which calling a text positive gives the best F1, midway to the next lower score.
+
+    The scores differ; each stands for ``count`` texts, of which ``positive`` have label 1.
+    """
+    order = np.argsort(-scores)
+    f1 = 2 * positive[order].cumsum() / (count[order].cumsum() + positive.sum())
     at = int(f1.argmax())
     lower = scores[order[at + 1]] if at + 1 < len(order) else 0.0
     return float((scores[order[at]] + lower) / 2)

@@ -5,13 +5,14 @@ import itertools
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from reelflow.llm import boosting, convnet, golay, licenses, packing, passages, winnowing
+from reelflow.llm import boosting, convnet, golay, licenses, packing, passages, toxicity, winnowing
 from reelflow.llm.backoff import language_model_scores
 from reelflow.llm.decontaminate import contamination
 from reelflow.llm.repeats import remove_repeats
@@ -204,3 +205,22 @@ def test_classifiers_learn_held_out_rows():
     net = convnet.fit_convnet(texts[:200], y[:200], 1 / 3)
     assert ((net.score(texts[200:]) > 0.5) == y[200:]).mean() > 0.9
     assert len(net.score([np.zeros(0, np.int64)])) == 1
+
+
+def test_toxicity_thresholds_keep_the_share_of_each_label(spark):
+    ids = [i for i in range(30_000) if zlib.crc32(str(i).encode()) % 3 != 1]
+    toxic = {i for i in ids if i % 20 == 0}
+    rng = np.random.default_rng(2)
+    score = {i: float(np.clip(rng.normal(0.65 if i in toxic else 0.35, 0.12), 0, 1)) for i in ids}
+    fitted = [i for i in sorted(toxic) if i % 100] + [i for i in ids if i not in toxic][:800]  # most of the toxic ones
+    found = toxicity.language_thresholds(
+        spark.createDataFrame([(i, "en", score[i]) for i in ids], "doc_id long, lang string, score double"),
+        spark.createDataFrame([(i, int(i in toxic)) for i in ids], "doc_id long, toxic int"),
+        spark.createDataFrame([(i,) for i in fitted], "doc_id long"))
+
+    def f1(threshold):
+        flagged = {i for i in ids if score[i] >= threshold}
+        return 2 * len(flagged & toxic) / (len(flagged) + len(toxic))
+
+    assert f1(found["en"]) > max(f1(t / 100) for t in range(100)) - 0.02
+    assert found["en"] == found[None]
