@@ -195,6 +195,18 @@ def test_license_notices(spark):
     assert [(r.license, r.line, r.licenses) for r in rows] == [("MIT", 1, ["MIT"]), (None, None, [])]
 
 
+def test_license_texts_and_notices_across_lines(spark):
+    texts = [text for _, text in licenses.known_templates()]
+    rows = [(i, f"Some words\nbefore it. {text} Some words after it.") for i, text in enumerate(texts)]
+    rows += [(100, "As a note, this is released under\nthe MIT License. Released under the MIT License. More of it."),
+             (101, "We released under the old license of Monday.")]
+    found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, (name, _) in enumerate(licenses.known_templates()):
+        assert found[i].license == name
+    assert (found[100].license, found[100].line, found[100].n_notices) == ("MIT", 0, 2)
+    assert found[101].license is None
+
+
 def test_classifiers_learn_held_out_rows():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(600, 5))
