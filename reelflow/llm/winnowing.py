@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.llm.minimizers import BLOCK, mix, prefix_sums, sliding_least, span_hash
-from reelflow.llm.shared import read_documents
+from reelflow.llm.shared import binary_views, id_and_bytes, read_documents
 
 #: Bytes per gram and grams per window: texts that share ``GRAM + WINDOW - 1`` bytes share a fingerprint entry.
 GRAM, WINDOW = 12, 16
@@ -58,6 +58,22 @@ def digest(hashes: np.ndarray) -> str:
     return hashlib.sha256(hashes.astype("<u8").tobytes()).hexdigest()[:32]
 
 
+def selected_grams(docs: DataFrame) -> DataFrame:
+    """(doc_id, position, hash) of every selected gram, to find and join the places where texts are equal.
+
+    Positions count UTF-8 bytes. ``digest`` of a text's hashes in their order is its fingerprint.
+    """
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, body in enumerate(binary_views(batch.column("body"))):
+                positions, hashes = winnow(bytes(body))
+                yield pa.record_batch([batch.column("id").take(pa.array(np.full(len(positions), row))), pa.array(positions),
+                                       pa.array(hashes.view(np.int64))], ["doc_id", "position", "hash"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return id_and_bytes(docs).mapInArrow(select, f"doc_id {kind}, position bigint, hash bigint")
+
+
 def _neighbourhoods(docs: DataFrame) -> DataFrame:
     """(part, tail, doc_id, text): documents in parts of consecutive ids, each followed by a copy of the next document.
 

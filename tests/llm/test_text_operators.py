@@ -124,6 +124,20 @@ def test_shared_passages(spark):
     assert sorted((r.doc_id, r.start, r.stop, r.partner) for r in found) == [(1, 100, 160, 2), (2, 40, 100, 1)]
 
 
+def test_selected_grams_locate_shared_text_and_give_the_fingerprint(docs):
+    grams = {}
+    for row in winnowing.selected_grams(docs).orderBy("doc_id", "position").collect():
+        grams.setdefault(row.doc_id, []).append((row.position, row.hash))
+    for row in winnowing.fingerprint_changes(docs).collect():
+        hashes = np.array([h for _, h in grams.get(row.doc_id, [])], np.int64)
+        assert winnowing.digest(hashes.view(np.uint64)) == row.fingerprint
+    places = {}
+    for i, found in grams.items():
+        for at, value in found:
+            body = (TEXTS[i] or "").encode()
+            assert places.setdefault(value, body[at:at + winnowing.GRAM]) == body[at:at + winnowing.GRAM]
+
+
 def made_up_words(rng, count):
     return [f"w{rng.randrange(20_000)}" for _ in range(count)]
 
