@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -171,6 +172,44 @@ def test_shared_passages_with_many_changes(spark):
     assert sorted((r.start, r.stop) for r in found if r.doc_id == 1000) == [(0, 55), (86, 141)]
 
 
+def common_words(a, b):
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b):
+            before, row[j + 1] = row[j + 1], before + 1 if x == y else max(row[j + 1], row[j])
+    return row[-1]
+
+
+def test_recall_of_passages_in_many_changed_copies(spark):
+    rng, rows, groups = random.Random(6), [], []
+    for copies in (2, 5, 30):
+        passage, parts = made_up_words(rng, 64), []
+        for _ in range(copies):
+            part = [*passage]
+            for i in rng.sample(range(2, 62), 6):
+                part[i] = f"other{rng.randrange(10 ** 9)}"
+            parts.append(part)
+        groups.append((range(len(rows), len(rows) + copies), parts))
+        rows += [(len(rows) + i, " ".join(made_up_words(rng, 40) + part + made_up_words(rng, 40))) for i, part in enumerate(parts)]
+    found = {r.doc_id for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    expected = {i for ids, parts in groups for i, part in zip(ids, parts)
+                if any(part is not other and common_words(part, other) >= 0.8 * 64 for other in parts)}
+    assert len(expected) > 30 and len(found & expected) >= 0.9 * len(expected)
+
+
+def test_frequent_seeds_are_matched_in_bounded_groups():
+    rng = np.random.default_rng(2)
+    rows = np.stack([np.repeat([3, 8], [20, 400]), np.sort(rng.integers(0, 9, 420)) << 48, rng.integers(0, 90, 420),
+                     np.arange(420)])
+    rows = rows[:, np.lexsort(rows[::-1])]
+    batches = [pa.record_batch([pa.array(c) for c in rows[:, at:at + 30]], ["seed", "context", "id", "x"]) for at in range(0, 420, 30)]
+    for at_once in (64, 10_000):
+        matches = [m for b in passages.match_seeds(iter(batches), at_once) for m in b.to_pylist()]
+        assert {m["x"] for m in matches} | {m["y"] for m in matches} == set(range(420))
+        assert all(m["id"] != m["partner"] for m in matches)
+
+
 @pytest.mark.parametrize("chunk_bytes", [1 << 20, 500])
 def test_language_model(docs, no_docs, chunk_bytes):
     texts = [(t or "").encode().lower().split() for t in TEXTS]
