@@ -200,7 +200,7 @@ def test_recall_of_passages_in_many_changed_copies(spark):
 
 def test_frequent_seeds_are_matched_in_bounded_groups():
     rng = np.random.default_rng(2)
-    rows = np.stack([np.repeat([3, 8], [20, 400]), np.sort(rng.integers(0, 9, 420)) << 48, rng.integers(0, 90, 420),
+    rows = np.stack([np.repeat([3, 8], [20, 400]), np.sort(rng.integers(0, 9, 420)) << 24, rng.integers(0, 90, 420),
                      np.arange(420)])
     rows = rows[:, np.lexsort(rows[::-1])]
     batches = [pa.record_batch([pa.array(c) for c in rows[:, at:at + 30]], ["seed", "context", "id", "x"]) for at in range(0, 420, 30)]
