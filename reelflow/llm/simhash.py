@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -123,6 +123,29 @@ def simhash_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     return prints.join(named, "fingerprint", "left").select(F.col("id").alias("doc_id"), "fingerprint", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` with exactly one row of each near-duplicate group, its columns unchanged.
+
+    The row with the least doc_id stays. Rows without an id take part like all
+    others and stay where no row of their group has one. Of rows that share
+    id and text one stays; rows that share an id only are judged by their
+    texts. Texts are read as in ``simhash_groups``.
+    """
+    digest = F.xxhash64("text")
+    prints = cut_lineage(fingerprints(docs.select(F.struct("doc_id", digest.alias("digest")).alias("doc_id"), "text"), shingle))
+    nodes = cut_lineage(prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct())
+    found = connected_components(fingerprint_links(nodes))
+    first = F.min(F.struct(F.col("id.doc_id").isNull().alias("no_id"), "id.doc_id", "id.digest"))
+    kept = (prints.join(found, F.col("fingerprint") == F.col("node"), "left")
+            .groupBy(F.coalesce("component", "fingerprint")).agg(first.alias("first"))
+            .select(F.xxhash64("first.doc_id", "first.digest").alias("_key"), F.col("first.doc_id").alias("_id"),
+                    F.col("first.digest").alias("_digest")))
+    rows = docs.withColumn("_key", F.xxhash64("doc_id", digest))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_digest"))
+    repeat = F.row_number().over(Window.partitionBy("_key", "_id", "_digest").orderBy(F.xxhash64(*docs.columns)))
+    return (rows.join(kept, "_key").where(same).withColumn("_repeat", repeat).where("_repeat = 1").select(docs.columns))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents by SimHash; fingerprints as 16 hexadecimal digits."""
     return simhash_groups(read_documents(spark, folder)).select(
