@@ -49,11 +49,18 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
 
     The parser stops after the first value of a text. The text is therefore
     parsed as the only element of an array inside another object: anything
-    around the object then makes the whole malformed or adds an element.
+    around the object then makes the whole malformed or adds an element. A
+    text that closes that array itself must also parse as the field of an
+    object, which no such text does; objects before a bracket are the only
+    ones that are parsed twice.
     """
     schema = f"v array<struct<{', '.join(f'`{f}`: variant' for f in fields)}>>, end variant, `{_CORRUPT}` string"
     whole = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')), schema, _JSON_OPTIONS)
-    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), whole)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')),
+                        f"v struct<`{fields[0]}`: variant>, end variant, `{_CORRUPT}` string", _JSON_OPTIONS)
+    closes = text.rlike(r"\}[ \t\r\n]*\]")
+    return F.when(text.rlike(r"\A[ \t\r\n]*\{")
+                  & (~closes | (field[_CORRUPT].isNull() & field["end"].isNotNull() & field["v"].isNotNull())), whole)
 
 
 def single_object(whole: Column) -> Column:
@@ -62,6 +69,19 @@ def single_object(whole: Column) -> Column:
                       & F.get(whole["v"], 0).isNotNull(), F.lit(False))
 
 
+def json_text(text: Column, field: str, kind: Column, value: Column) -> Column:
+    """The string ``value`` of a variant field; a number as it is written in ``text``.
+
+    A variant keeps the value of a number but not its digits: ``1.50`` would
+    become ``1.5`` and a long id would be rounded. The digits are looked up
+    where a number of that value follows the name of the field.
+    """
+    written = F.regexp_extract_all(text, F.lit(f'"{field}"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
+    inexact = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    return F.when(inexact, F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
+
+
 def decode_json(df: DataFrame, value_col: str, string_fields: Sequence[str],
                 int_fields: Sequence[str], readable_col: str = "readable", strict: bool = False) -> DataFrame:
     """Add ``readable_col`` and one typed column per field to ``df``.
@@ -95,7 +115,7 @@ def decode_json(df: DataFrame, value_col: str, string_fields: Sequence[str],
                          F.lit(False))
         stage3.append(bad.alias(f"_e_{f}"))
         stage3.append(F.when(kind.isNull() | (kind == "VOID") | bad, F.lit(None).cast("string"))
-                      .otherwise(F.col(f"_s_{f}")).alias(f"_v_{f}"))
+                      .otherwise(json_text(F.col(value_col), f, kind, F.col(f"_s_{f}"))).alias(f"_v_{f}"))
     for f in int_fields:
         kind, text, dbl, lng = F.col(f"_k_{f}"), F.trim(F.col(f"_s_{f}")), F.col(f"_d_{f}"), F.col(f"_l_{f}")
         truncated = F.when(dbl >= 0, F.floor(dbl)).otherwise(F.ceil(dbl))

@@ -10,13 +10,11 @@ null (a catalog deletion) and an absent or null ``ts_ms`` is 0.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelflow.functions.json_fields import parse_object, single_object
-from reelflow.operators.ordering import running_count
+from reelflow.functions.json_fields import json_text, parse_object, single_object
+from reelflow.operators.ordering import materialize
 
 DUMP_SUFFIX = ".jsonl"
 # White space removed around a dump line: Unicode white space as Python's
@@ -25,20 +23,26 @@ DUMP_SUFFIX = ".jsonl"
 _SPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 SCAN_COLUMNS = ("topic", "file_name", "line_no", "key", "value", "ts_ms")
 MERGE_COLUMNS = ("seq", "topic", "key", "value", "ts_ms", "record_ts")
+_MERGED = "seq bigint, topic string, key string, value string, ts_ms bigint, record_ts timestamp"
 
 
 def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the ``*.jsonl`` files of a folder as (file_name, line_no, line).
 
-    ``line_no`` is the line's position in its file: text files are read
-    whole-file per task (``wholetext``) and split, so numbering needs no
-    global ordering.
+    Large files are read in several splits. A line's number is its place
+    within its split plus the lines of all splits of the file before it, which
+    come from one count per split.
     """
-    files = (spark.read.option("pathGlobFilter", f"*{DUMP_SUFFIX}")
-             .text(folder, wholetext=True).select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                                  F.col("value").alias("_text")))
-    lines = files.select("file_name", F.posexplode(F.split("_text", "\n")).alias("_pos", "line"))
-    return lines.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = (spark.read.option("pathGlobFilter", f"*{DUMP_SUFFIX}").option("lineSep", "\n").text(folder)
+             .select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("_split"),
+                     F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line")))
+    lines = materialize(lines)  # the splits of a second scan could differ
+    splits = lines.groupBy("file_name", "_split").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "_split",
+                            (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return (lines.join(offsets, ["file_name", "_split"])
+            .select("file_name", (F.col("_at") + F.col("_offset")).alias("line_no"), "line"))
 
 
 def dump_scan(lines: DataFrame) -> DataFrame:
@@ -48,9 +52,9 @@ def dump_scan(lines: DataFrame) -> DataFrame:
     kept = (dumps.select("file_name", "line_no", stripped.alias("_text"))
             .where(F.col("_text") != ""))
     whole = kept.select("*", parse_object(F.col("_text"), ("key", "value", "ts_ms")).alias("_w"))
-    parsed = whole.select("file_name", "line_no", F.get("_w.v", F.lit(0)).alias("_p"), single_object(F.col("_w")).alias("_single"))
+    parsed = whole.select("file_name", "line_no", "_text", F.get("_w.v", F.lit(0)).alias("_p"), single_object(F.col("_w")).alias("_single"))
     typed = parsed.select(
-        "file_name", "line_no", "_single", "_p",
+        "file_name", "line_no", "_text", "_single", "_p",
         F.schema_of_variant("_p.key").alias("_kk"), F.schema_of_variant("_p.value").alias("_kv"),
         F.schema_of_variant("_p.ts_ms").alias("_kt"))
     ok = F.col("_single")
@@ -65,10 +69,10 @@ def dump_scan(lines: DataFrame) -> DataFrame:
                    F.try_variant_get("_p.ts_ms", "$", "bigint"))
              .otherwise(F.when(ts_double >= 0, F.floor(ts_double)).otherwise(F.ceil(ts_double)).cast("bigint")))
     key = (F.when(F.col("_kk").isNull() | (F.col("_kk") == "VOID"), F.lit(""))
-           .otherwise(F.try_variant_get("_p.key", "$", "string")))
+           .otherwise(json_text(F.col("_text"), "key", F.col("_kk"), F.try_variant_get("_p.key", "$", "string"))))
     value = (F.when(F.col("_kv").isNull(), F.lit(""))
              .when(F.col("_kv") == "VOID", F.lit(None).cast("string"))
-             .otherwise(F.try_variant_get("_p.value", "$", "string")))
+             .otherwise(json_text(F.col("_text"), "value", F.col("_kv"), F.try_variant_get("_p.value", "$", "string"))))
     checked = typed.select(
         "file_name", "line_no", F.when(ok & ts_ms.isNotNull(), F.lit(True)).otherwise(failed.cast("boolean"))
         .alias("_ok"), key.alias("key"), value.alias("value"), ts_ms.alias("ts_ms"))
@@ -79,14 +83,22 @@ def dump_scan(lines: DataFrame) -> DataFrame:
 def dump_merge(scanned: DataFrame) -> DataFrame:
     """All dump records in one chronological sequence numbered from 0.
 
-    Order is (ts_ms, topic, line_no). ``seq`` is the number of records
-    before a row, computed with bucketed running counts (per-minute counts,
-    prefixed, then ranked within the minute), so the numbering is spread
-    over tasks instead of one global sort in a single partition.
+    Order is (ts_ms, topic, line_no). The records are sorted in ranges of
+    that order, whose bounds Spark samples, so that any number of records of
+    one time spread over tasks. ``seq`` is the place within the range plus the
+    records of all ranges before it.
     """
-    timed = scanned.withColumn("record_ts", F.timestamp_millis(F.col("ts_ms")))
-    numbered = running_count(timed, "_n", [], order=("record_ts", "topic", "line_no"))
-    return numbered.select((F.col("_n") - 1).alias("seq"), "topic", "key", "value", "ts_ms", "record_ts")
+    order = ("ts_ms", "topic", "line_no")
+    # The id holds the number of the range in its upper and the place in its lower 33 bits.
+    placed = materialize(scanned.select("topic", "line_no", "key", "value", "ts_ms").repartitionByRange(*order)
+                         .sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+                         .select(F.shiftright("_id", 33).alias("_range"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_at"),
+                                 "topic", "key", "value", "ts_ms"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_records"))
+              .select("_range", F.coalesce(F.sum("_records").over(earlier), F.lit(0)).alias("_offset")))
+    return placed.join(ranges, "_range").select((F.col("_offset") + F.col("_at")).alias("seq"), "topic", "key", "value",
+                                                "ts_ms", F.timestamp_millis("ts_ms").alias("record_ts"))
 
 
 def topic_counts(scanned: DataFrame) -> DataFrame:
@@ -97,16 +109,23 @@ def topic_counts(scanned: DataFrame) -> DataFrame:
 def replay(merged: DataFrame, out_folder: str) -> DataFrame:
     """Deliver merged records to per-topic outputs and report counts.
 
-    Writes ``topic=<name>/`` Parquet folders of (seq, key, value, ts_ms,
-    record_ts) under ``out_folder`` - one output per topic, every record
-    stamped with its original record time - and returns the per-topic and
-    total message counts of what was written.
+    Writes ``output=<topic>/`` Parquet folders of the merged columns under
+    ``out_folder`` - one output per topic, every record stamped with its
+    original record time - and returns the per-topic and total message counts
+    of what was written.
     """
-    (merged.sortWithinPartitions("topic", "seq")
-     .write.mode("overwrite").partitionBy("topic").parquet(out_folder))
-    written = merged.sparkSession.read.parquet(out_folder)
-    return topic_counts(written)
+    (merged.withColumn("output", F.col("topic")).sortWithinPartitions("output", "seq")
+     .write.mode("overwrite").partitionBy("output").parquet(out_folder))
+    return topic_counts(replayed(merged.sparkSession, out_folder))
+
+
+def replayed(spark: SparkSession, out_folder: str) -> DataFrame:
+    """The records that ``replay`` delivered to all topics; a topic named like a number stays a string."""
+    return spark.read.schema(f"{_MERGED}, output string").parquet(out_folder).select(*MERGE_COLUMNS)
 
 
 def replay_output(spark: SparkSession, out_folder: str, topic: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_folder, f"topic={topic}"))
+    """The records delivered to one topic; only its folder is read."""
+    delivered = spark.read.schema(f"{_MERGED}, output string").parquet(out_folder)
+    mine = F.col("output") == topic if topic else F.col("output").isNull()
+    return delivered.where(mine).select(*MERGE_COLUMNS)

@@ -97,12 +97,13 @@ def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejection_report(spark: SparkSession, folder: str) -> DataFrame:
     """Records per reject reason (null = valid) and each reason's share of the input."""
-    return validation.rejection_report(_classified(spark, folder))
+    return validation.rejection_report(validation.classify(tables.playback_records(spark, folder), keep_raw=False))
 
 
 def rejection_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Input records, rejects and reject share per UTC hour of record time."""
-    return validation.rejection_rate_by_hour(_classified(spark, folder))
+    return validation.rejection_rate_by_hour(
+        validation.classify(tables.playback_records(spark, folder), keep_raw=False))
 
 
 def dead_letter_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,5 +434,4 @@ def dump_replay(spark: SparkSession, folder: str, out_folder: str | None = None)
     target = out_folder or config.fresh_folder(spark, "dump-replay")
     counts = replay.replay(merged, target)
     counts.write.mode("overwrite").parquet(target.rstrip("/") + "-counts")
-    # a topic named like a number stays a string
-    return spark.read.schema(merged.select(*replay.MERGE_COLUMNS).schema).parquet(target)
+    return replay.replayed(spark, target)

@@ -61,3 +61,35 @@ def test_read_dump_folder_round_trip(spark, tmp_path):
     counts = {r["topic"]: r["messages"] for r in replay.replay(replay.dump_merge(
         replay.dump_scan(replay.read_dump_folder(spark, str(folder)))), out).collect()}
     assert counts == {"playback.events": 2, None: 2}
+
+
+def test_line_numbers_go_on_across_the_splits_of_a_file(spark, tmp_path):
+    for name, lines in (("a", 500), ("b", 30)):
+        (tmp_path / f"{name}.jsonl").write_text("".join(f"{name} line {i + 1}\r\n" if i % 7 else "\n" for i in range(lines)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = replay.read_dump_folder(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    expected = {(f"{name}.jsonl", i + 1, f"{name} line {i + 1}\r" if i % 7 else "")
+                for name, lines in (("a", 500), ("b", 30)) for i in range(lines)}
+    assert {tuple(r) for r in rows} == expected and len(rows) == 530
+
+
+def test_records_without_a_time_are_numbered_in_several_ranges(spark):
+    rows = [(f"{topic}.jsonl", i, json.dumps({"value": f"{topic}{i}"})) for topic in ("b", "", "7") for i in range(200)]
+    merged = replay.dump_merge(replay.dump_scan(_lines(spark, rows))).orderBy("seq").collect()
+    assert [(r.seq, r.value) for r in merged] == [
+        (n, f"{topic}{i}") for n, (topic, i) in enumerate((t, i) for t in ("", "7", "b") for i in range(200))]
+
+
+def test_every_topic_name_is_delivered_as_it_is(spark, tmp_path):
+    rows = [(f"{topic}.jsonl", 1, json.dumps({"value": topic})) for topic in ("7", "", "a b")]
+    merged = replay.dump_merge(replay.dump_scan(_lines(spark, rows)))
+    counts = replay.replay(merged, str(tmp_path / "out")).collect()
+    assert sorted(map(tuple, counts), key=str) == sorted([("7", 1), ("", 1), ("a b", 1), (None, 3)], key=str)
+    written = replay.replayed(spark, str(tmp_path / "out"))
+    assert written.columns == list(replay.MERGE_COLUMNS) and {(r.topic, r.value) for r in written.collect()} == {
+        ("7", "7"), ("", ""), ("a b", "a b")}
+    assert [r.value for t in ("7", "") for r in replay.replay_output(spark, str(tmp_path / "out"), t).collect()] == ["7", ""]

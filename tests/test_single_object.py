@@ -18,6 +18,8 @@ from reelflow.operators.replay import dump_scan
     ('{"id": "a"} junk }', False),
     ('{"id": "a"', False),
     ("{'id': 'a'}", False),
+    ('{"id": "a"}],"x":[{}', False), ('{"id": "a"} ] , "x" : [ {}', False), ('{"id": "a"}],"end":1,"v":[{"id": "b"}', False),
+    ('{"id": "a"}],"end":1}', False), ('{"id": "a", "more": [{"n": 1}]}', True), ('{"more": [{}, {} ]}', True),
     ("[1]", False), ("5", False), ("null", False), ("", False), ("  ", False), (None, False),
     ('{"n": "000000000000000000000000012"}', True),
     ('{"n": "12\\n"}', False),
@@ -43,3 +45,16 @@ def test_two_objects_on_a_dump_line_fail(spark):
                                   "file_name string, line_no bigint, line string")
     with pytest.raises(PySparkException):
         dump_scan(lines).collect()
+
+
+NUMBERS = ["1.50", "1e3", "-0.0", "10", "123456789012345678901234567890123456789012345", "0.10"]
+
+
+@pytest.mark.parametrize("number", NUMBERS)
+def test_numbers_in_text_fields_keep_their_digits(spark, number):
+    text = f'{{"other": {{"id": 77.0}}, "id" : {number}, "n": 1}}'
+    row = decode_json(spark.createDataFrame([(text,)], "value string"), "value", ["id"], ["n"]).first()
+    assert (row.readable, row.id, row.n) == (True, number, 1)
+    lines = spark.createDataFrame([("a.jsonl", 1, f'{{"key": {number}, "value": {number}, "ts_ms": 5}}')],
+                                  "file_name string, line_no bigint, line string")
+    assert dump_scan(lines).select("key", "value", "ts_ms").first() == (number, number, 5)
