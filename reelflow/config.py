@@ -30,7 +30,7 @@ REASONS = (REASON_UNREADABLE, REASON_MISSING_FIELD, REASON_BAD_VALUE, REASON_UNK
 UNKNOWN_TITLE = "titre inconnu"
 UNKNOWN_GENRE = "genre inconnu"
 
-# Topic names of the raw feeds and the suffixes of the four outputs.
+# Topic names of the raw feeds and the suffixes of the outputs.
 EVENTS_TOPIC = "playback.events"
 CATALOG_TOPIC = "content.catalog"
 DEFAULT_GROUP = "grp00"
@@ -38,6 +38,7 @@ OUTPUT_DLQ = "dlq"
 OUTPUT_VIEWS = "views.by-title"
 OUTPUT_TRENDING = "trending"
 OUTPUT_ALERTS = "alerts.qoe"
+OUTPUT_SESSIONS = "sessions"
 
 # Analytics parameters of the application.
 TRENDING_SIZE_MINUTES = 10

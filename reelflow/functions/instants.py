@@ -37,6 +37,6 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(INSTANT_SHAPE), parsed)
 
 
-def format_instant(ts: Column) -> Column:
-    """Format a timestamp as a UTC instant with no fraction (session zone UTC)."""
-    return F.date_format(ts, INSTANT_FORMAT)
+def format_instant(ts: Column, fraction: str = "") -> Column:
+    """Format a timestamp as a UTC instant (session zone UTC), with no fraction unless its pattern is given."""
+    return F.date_format(ts, INSTANT_FORMAT.replace("ss", f"ss.{fraction}") if fraction else INSTANT_FORMAT)

@@ -20,5 +20,6 @@ def json_object(**fields: Column) -> Column:
     return F.to_json(F.struct(*[col.alias(name) for name, col in fields.items()]), _KEEP_NULLS)
 
 
-def instant_text(ts: Column) -> Column:
-    return format_instant(ts)
+def instant_text(ts: Column, fraction: str = "") -> Column:
+    """A UTC instant; ``fraction`` is the pattern of its decimals, ``SSS`` for milliseconds."""
+    return format_instant(ts, fraction)

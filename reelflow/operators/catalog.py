@@ -98,6 +98,32 @@ def catalog_history(records: DataFrame, bucket_unit: str = "day") -> DataFrame:
                     F.col("is_deletion").alias("is_deleted"), *ITEM_FIELDS))
 
 
+def catalog_churn(decoded: DataFrame, bucket_unit: str = "day") -> DataFrame:
+    """Per UTC day, how many titles were added, deleted, added again and renamed.
+
+    Each record is compared with the one before it of its key. That one lies in
+    the same day, or is the last of the key's previous day with records, so no
+    sort holds more than a key's day.
+    """
+    order = ("record_ts", "offset")
+    state = F.struct(*order, "is_deletion", "title")
+    rows = materialize(decoded.select("key", F.date_trunc(bucket_unit, "record_ts").alias("_b"), state.alias("_now")))
+    buckets = Window.partitionBy("key").orderBy("_b")
+    days = rows.groupBy("key", "_b").agg(F.max("_now").alias("_last")).select(
+        "key", "_b", F.lag("_last").over(buckets).alias("_earlier"))
+    listed = rows.where("not _now.is_deletion").groupBy("key").agg(F.min("_now").alias("_first"))
+    before = F.lag("_now").over(Window.partitionBy("key", "_b").orderBy("_now.record_ts", "_now.offset"))
+    compared = (rows.withColumn("_before", before).join(days, ["key", "_b"]).join(listed, "key", "left")
+                .withColumn("_before", F.coalesce("_before", "_earlier")))
+    is_first = F.coalesce((F.col("_now.record_ts") == F.col("_first.record_ts")) & (F.col("_now.offset") == F.col("_first.offset")),
+                          F.lit(False))
+    gone, was_gone = F.col("_now.is_deletion"), F.col("_before.is_deletion")
+    return (compared.groupBy(F.to_date("_now.record_ts").alias("day"))
+            .agg(F.count_if(is_first).alias("added"), F.count_if(gone & ~was_gone).alias("deleted"),
+                 F.count_if(~gone & was_gone & ~is_first).alias("readded"),
+                 F.count_if(~gone & ~was_gone & ~F.col("_now.title").eqNullSafe(F.col("_before.title"))).alias("retitled")))
+
+
 def catalog_state_at(decoded: DataFrame, probes: DataFrame, key_col: str, time_col: str,
                      fields=("title", "genre")) -> DataFrame:
     """Attach to every probe the catalog state of its key at its instant.

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.functions.messages import instant_text, json_object
-from reelflow.operators import alerts, catalog, events, plays, replay, sessions, stream_time, trending, validation
+from reelflow.operators import (alerts, audience, catalog, events, plays, recovery, replay, sessions, stream_time, trending,
+                                validation)
 from reelflow.sources import tables
 
 # Instants used when a caller gives no parameter: the middle of the second
@@ -230,6 +231,11 @@ def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.catalog_history(tables.catalog_records(spark, folder))
 
 
+def catalog_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles added, deleted, added again and renamed per day."""
+    return catalog.catalog_churn(_decoded_catalog(spark, folder))
+
+
 # --- trending -----------------------------------------------------------------
 
 def hopping_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,6 +415,41 @@ def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     return events.lateness_profile(_valid(spark, folder))
 
 
+# --- audience -------------------------------------------------------------------
+
+def co_watched_titles(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """For each title the ``n`` others that most of its viewers also played."""
+    return audience.co_watched_titles(_unique(spark, folder), n)
+
+
+def concurrent_viewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Users watching per minute, by region and in total."""
+    return audience.concurrent_viewers(_valid(spark, folder))
+
+
+def audience_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each title's viewers that reach each tenth of its length."""
+    return audience.audience_retention(_valid(spark, folder), _snapshot(spark, folder))
+
+
+def storm_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewers that each buffering storm reached, affected and drove away."""
+    return audience.storm_impact(_valid(spark, folder), lambda valid: alerts.storm_episodes(
+        alerts.storm_alerts(alerts.buffering_per_minute(valid))))
+
+
+def daily_title_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays, viewers, time watched and buffering per day and title."""
+    return audience.daily_title_report(_valid(spark, folder), _snapshot(spark, folder))
+
+
+def dead_letter_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Events rejected only for how an enum value is written, corrected, and whether they add a view."""
+    classified = validation.classify(tables.playback_records(spark, folder), keep_raw=False)
+    recovered, _ = recovery.split_dead_letters(classified)
+    return recovery.with_new_views(recovered, validation.valid_events(classified))
+
+
 # --- topic dumps ----------------------------------------------------------------
 
 def dump_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -380,3 +380,76 @@ ORACLES["views_counter_stream"] = ORACLES["views_by_content"]
 ORACLES["event_ingest_dlq"] = ORACLES["valid_events"]
 ORACLES["catalog_upsert"] = ORACLES["catalog_snapshot"]
 ORACLES["dump_replay"] = ORACLES["dump_merge"]
+ORACLES["catalog_churn"] = "WITH " + _CATALOG + """,
+compared AS (
+  SELECT CAST(record_ts AS DATE) AS day, is_deletion, title,
+    lag(is_deletion) OVER w AS was_deletion, lag(title) OVER w AS old_title,
+    coalesce(count(*) FILTER (WHERE NOT is_deletion) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS listed
+  FROM catalog WINDOW w AS (PARTITION BY key ORDER BY record_ts, "offset"))
+SELECT day, count(*) FILTER (WHERE NOT is_deletion AND listed = 0) AS added,
+  count(*) FILTER (WHERE is_deletion AND NOT was_deletion) AS deleted,
+  count(*) FILTER (WHERE NOT is_deletion AND was_deletion AND listed > 0) AS readded,
+  count(*) FILTER (WHERE NOT is_deletion AND NOT was_deletion AND title IS DISTINCT FROM old_title) AS retitled
+FROM compared GROUP BY day"""
+ORACLES["co_watched_titles"] = _WITH + """,
+played AS (SELECT DISTINCT user_id, content_id FROM unique_plays),
+pairs AS (
+  SELECT a.content_id, b.content_id AS other_content_id, count(*) AS shared_viewers
+  FROM played a JOIN played b ON a.user_id = b.user_id AND a.content_id <> b.content_id GROUP BY ALL)
+SELECT content_id, row_number() OVER (PARTITION BY content_id ORDER BY shared_viewers DESC, other_content_id) AS rank,
+  other_content_id, shared_viewers FROM pairs QUALIFY rank <= 10"""
+ORACLES["concurrent_viewers"] = _WITH + """
+SELECT date_trunc('minute', event_time) AS minute, region, count(DISTINCT user_id) AS viewers FROM valid GROUP BY 1, 2
+UNION ALL
+SELECT date_trunc('minute', event_time), NULL, count(DISTINCT user_id) FROM valid GROUP BY 1"""
+ORACLES["audience_retention"] = _WITH + ",\n" + _CATALOG + """,
+furthest AS (SELECT content_id, user_id, max(position_seconds) AS point FROM valid GROUP BY ALL),
+steps AS (
+  SELECT f.content_id, CAST(p * 10 AS INTEGER) AS percent,
+    count(*) FILTER (WHERE CAST(point AS BIGINT) * 100 >= p * 10 * CAST(duration_seconds AS BIGINT)) AS viewers, count(*) AS everyone
+  FROM furthest f JOIN snapshot s ON f.content_id = s.content_id AND duration_seconds > 0, range(11) r(p) GROUP BY 1, 2)
+SELECT content_id, percent, viewers, viewers / everyone AS share FROM steps"""
+ORACLES["storm_impact"] = _WITH + ",\n" + _BUFFERING + """,
+storms AS (
+  SELECT *, window_start - to_minutes(row_number() OVER (PARTITION BY content_id, region ORDER BY window_start)) AS island
+  FROM buffering WHERE buffering_count >= 30),
+episodes AS (
+  SELECT content_id, region, min(window_start) AS episode_start, max(window_end) AS episode_end
+  FROM storms GROUP BY content_id, region, island),
+seen AS (
+  SELECT e.*, v.user_id, bool_or(v.event_type = 'BUFFERING') AS affected
+  FROM episodes e JOIN valid v ON v.content_id = e.content_id AND v.region = e.region
+    AND v.event_time >= episode_start AND v.event_time < episode_end GROUP BY ALL),
+stayed AS (
+  SELECT DISTINCT s.content_id, s.region, s.episode_start, s.user_id
+  FROM seen s JOIN valid v ON v.content_id = s.content_id AND v.user_id = s.user_id
+    AND v.event_time >= episode_end AND v.event_time <= episode_end + INTERVAL 30 MINUTE)
+SELECT s.content_id, s.region, s.episode_start, s.episode_end, count(*) AS viewers,
+  count(*) FILTER (WHERE affected) AS affected_viewers,
+  count(*) FILTER (WHERE affected AND t.user_id IS NULL) AS left_viewers
+FROM seen s LEFT JOIN stayed t ON t.content_id = s.content_id AND t.region = s.region
+  AND t.episode_start = s.episode_start AND t.user_id = s.user_id
+GROUP BY 1, 2, 3, 4"""
+ORACLES["daily_title_report"] = _WITH + ",\n" + _CATALOG + """,
+counted AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY event_type, event_id ORDER BY record_ts, "offset") = 1),
+days AS (
+  SELECT CAST(event_time AS DATE) AS day, content_id, count(*) FILTER (WHERE event_type = 'PLAY') AS plays,
+    count(DISTINCT user_id) AS viewers, 30 * count(*) FILTER (WHERE event_type = 'HEARTBEAT') AS watch_seconds,
+    count(*) FILTER (WHERE event_type = 'BUFFERING') AS buffering
+  FROM counted GROUP BY 1, 2)
+SELECT day, d.content_id, CASE WHEN s.content_id IS NULL THEN 'titre inconnu' ELSE s.title END AS title,
+  CASE WHEN s.content_id IS NULL THEN 'genre inconnu' ELSE s.genre END AS genre, plays, viewers, watch_seconds, buffering
+FROM days d LEFT JOIN snapshot s ON d.content_id = s.content_id"""
+_KNOWN_AGAIN = r"translate(regexp_replace({0}, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+ORACLES["dead_letter_recovery"] = _WITH + f""",
+corrected AS (
+  SELECT * REPLACE ({", ".join(f"{_KNOWN_AGAIN.format(c)} AS {c}" for c in ("event_type", "device", "region"))})
+  FROM classified WHERE reason = 'valeur enum inconnue (event_type/device/region)'),
+recovered AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id, event_type ORDER BY record_ts, "offset") AS copy FROM corrected
+  WHERE event_type IN ('PLAY', 'PAUSE', 'HEARTBEAT', 'BUFFERING', 'STOP') AND device IN ('TV', 'MOBILE', 'WEB', 'CONSOLE')
+    AND region IN ('EU-FR', 'EU-DE', 'EU-ES', 'US-EAST', 'US-WEST', 'APAC'))
+SELECT {VALID_COLUMNS}, event_type = 'PLAY' AND copy = 1 AND event_id NOT IN (SELECT event_id FROM unique_plays) AS new_view
+FROM recovered"""

@@ -52,6 +52,7 @@ VALID = ("offset bigint, key string, event_id string, event_type string, user_id
          "device string, region string, position_seconds int, bitrate_kbps int, event_time timestamp, "
          "record_ts timestamp")
 DLQ = "offset bigint, key string, reason string, raw string, message_key string, value string"
+SESSION_MESSAGES = SESSIONS + ", message_key string, value string"
 ANSWERS = "request_id bigint, content_id string, requested_at timestamp, found boolean, count bigint"
 
 
@@ -86,8 +87,13 @@ def _valid_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return _valid(record_stream(spark, folder, "playback_records", max_files_per_trigger))
 
 
-def _valid(records: DataFrame) -> DataFrame:
-    return validation.valid_events(validation.classify(records, keep_raw=False))
+def _valid(records: DataFrame, clock: str = "event_time") -> DataFrame:
+    return _on_clock(validation.valid_events(validation.classify(records, keep_raw=False)), clock)
+
+
+def _on_clock(valid: DataFrame, clock: str) -> DataFrame:
+    """Valid events whose ``event_time``, which all windows and sessions go by, is the column ``clock``."""
+    return valid.withColumn("event_time", F.col(clock))
 
 
 def _new_plays(valid: DataFrame) -> DataFrame:
@@ -111,13 +117,13 @@ def _encode_dead_letters(dead: DataFrame) -> DataFrame:
                        json_object(reason=F.col("reason"), raw=F.col("raw")).alias("value"))
 
 
-def _ingest_handler(st: StateTables, group: str):
+def _ingest_handler(st: StateTables, group: str, clock: str = "event_time"):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if st.is_finished("valid_events", batch_id):
             return  # repeated after a failure; consumers may be reading its files
         classified = validation.classify(batch).persist()
         st.publish(f"{group}.{config.OUTPUT_DLQ}", batch_id, _encode_dead_letters(validation.dead_letters(classified)))
-        st.write("valid_events", batch_id, validation.valid_events(classified))
+        st.write("valid_events", batch_id, _on_clock(validation.valid_events(classified), clock))
         st.finish("valid_events", batch_id)
         classified.unpersist()
     return handle
@@ -346,7 +352,14 @@ def _final_alerts(st: StateTables, group: str) -> DataFrame:
 
 # --- viewing sessions ------------------------------------------------------------
 
-def _sessions_handler(st: StateTables, gap_minutes: int = config.SESSION_GAP_MINUTES,
+def _encode_sessions(rows: DataFrame) -> DataFrame:
+    value = json_object(userId=F.col("user_id"), sessionStart=instant_text(F.col("session_start"), "SSS"),
+                        sessionEnd=instant_text(F.col("session_end"), "SSS"), durationSeconds=F.col("duration_seconds"),
+                        eventCount=F.col("event_count"), lastContentId=F.col("last_content_id"))
+    return rows.select("*", F.col("user_id").alias("message_key"), value.alias("value"))
+
+
+def _sessions_handler(st: StateTables, output: str = "sessions", gap_minutes: int = config.SESSION_GAP_MINUTES,
                       lateness_minutes: int = config.SESSION_LATENESS_MINUTES):
     spark = st.spark
 
@@ -366,7 +379,7 @@ def _sessions_handler(st: StateTables, gap_minutes: int = config.SESSION_GAP_MIN
             final = ends.limit(0).select("user_id", "session_start")
         final = final.persist()
         complete = assigned.join(final, ["user_id", "session_start"], "left_semi")
-        st.write("sessions", batch_id, sessions.summarize_sessions(complete))
+        st.publish(output, batch_id, _encode_sessions(sessions.summarize_sessions(complete)))
         still_open = assigned.join(final, ["user_id", "session_start"], "left_anti")
         st.replace("_state/sessions/open_events", batch_id,
                  still_open.select("user_id", "event_id", "content_id", "event_time"))
@@ -384,12 +397,19 @@ def viewing_sessions_stream(spark: SparkSession, folder: str, root: str | None =
     input are returned as they stand."""
     root = _root(spark, root, "sessions")
     st = StateTables(spark, root)
-    events = _valid_stream(spark, folder, max_files_per_trigger)
-    stream = _new_events(events.select("event_id", "record_ts", "offset", "user_id", "content_id", "event_time"))
+    stream = _new_session_events(_valid_stream(spark, folder, max_files_per_trigger))
     run_to_completion(stream, _sessions_handler(st), f"{root}/_checkpoints/sessions", "viewing_sessions_stream", "update")
-    written = st.all("sessions", _schema(spark, SESSIONS))
-    live = st.latest("_state/sessions/open_events", 1 << 62, _schema(spark, LIVE_EVENTS))
-    return written.unionByName(sessions.sessions(live))
+    return _all_sessions(st, "sessions").select(*sessions.SESSION_COLUMNS)
+
+
+def _new_session_events(valid: DataFrame) -> DataFrame:
+    return _new_events(valid.select("event_id", "record_ts", "offset", "user_id", "content_id", "event_time"))
+
+
+def _all_sessions(st: StateTables, output: str) -> DataFrame:
+    """The sessions published so far and, as they stand, those still open."""
+    live = st.latest("_state/sessions/open_events", 1 << 62, _schema(st.spark, LIVE_EVENTS))
+    return st.all(output, _schema(st.spark, SESSION_MESSAGES)).unionByName(_encode_sessions(sessions.sessions(live)))
 
 
 # --- catalog table -------------------------------------------------------------------
@@ -441,12 +461,12 @@ def _plays_handler(st: StateTables):
     return handle
 
 
-def _start_producers(st: StateTables, records: DataFrame, group: str, **trigger) -> list:
+def _start_producers(st: StateTables, records: DataFrame, group: str, clock: str = "event_time", **trigger) -> list:
     """Land the valid events with their dead letters, and the plays without repeats."""
     checkpoints = f"{st.root}/_checkpoints/{group}"
-    return [start(records, _ingest_handler(st, group), f"{checkpoints}.{config.OUTPUT_DLQ}",
+    return [start(records, _ingest_handler(st, group, clock), f"{checkpoints}.{config.OUTPUT_DLQ}",
                   f"app_{config.OUTPUT_DLQ}", **trigger),
-            start(_new_plays(_valid(records)), _plays_handler(st), f"{checkpoints}.new_plays", "app_new_plays",
+            start(_new_plays(_valid(records, clock)), _plays_handler(st), f"{checkpoints}.new_plays", "app_new_plays",
                   output_mode="update", **trigger)]
 
 
@@ -462,19 +482,29 @@ def _start_consumers(st: StateTables, folder: str, group: str, max_batches: int
 
 def start_application(spark: SparkSession, folder: str, root: str, group: str = config.DEFAULT_GROUP,
                       records: DataFrame | None = None, sink=None, processing_time: str = "30 seconds",
-                      max_files_per_trigger: int | None = None) -> list:
-    """Start the four outputs of the application together and keep them running; returns the streaming queries.
+                      max_files_per_trigger: int | None = None, clock: str = "event_time",
+                      with_sessions: bool = False) -> list:
+    """Start the outputs of the application together and keep them running; returns the streaming queries.
 
     ``records`` is the stream of raw events, by default the files of
     ``playback_records`` as they arrive; ``kafka_record_stream`` gives one
     from a topic. ``sink(output, messages)`` receives each published batch,
     for instance to pass it to ``publish_to_kafka``. Started again with the
-    same ``root``, all outputs go on where they stopped.
+    same ``root``, all outputs go on where they stopped. ``clock`` is the
+    column that windows, sessions and grace periods go by: the time of the
+    event, or ``record_ts``. ``with_sessions`` adds viewing sessions as a fifth
+    output, ``<group>.sessions``. The queries come in an order in which each
+    one reads what those before it write.
     """
     st = StateTables(spark, root, sink)
     raw = record_stream(spark, folder, "playback_records", max_files_per_trigger) if records is None else records
     live = {"available_now": False, "processing_time": processing_time}
-    return [*_start_producers(st, raw, group, **live), *_start_consumers(st, folder, group, 1, **live)]
+    started = _start_producers(st, raw, group, clock, **live)
+    if with_sessions:
+        output = f"{group}.{config.OUTPUT_SESSIONS}"
+        started.append(start(_new_session_events(_valid(raw, clock)), _sessions_handler(st, output),
+                             f"{st.root}/_checkpoints/{output}", f"app_{config.OUTPUT_SESSIONS}", output_mode="update", **live))
+    return [*started, *_start_consumers(st, folder, group, 1, **live)]
 
 
 def playback_analytics_app(spark: SparkSession, folder: str, root: str | None = None,
@@ -507,8 +537,8 @@ def playback_analytics_app(spark: SparkSession, folder: str, root: str | None =
     return app_messages(spark, root, group)
 
 
-def app_messages(spark: SparkSession, root: str, group: str = config.DEFAULT_GROUP) -> DataFrame:
-    """The final messages of the four outputs as (output, message_key, value)."""
+def app_messages(spark: SparkSession, root: str, group: str = config.DEFAULT_GROUP, with_sessions: bool = False) -> DataFrame:
+    """The final messages of the outputs as (output, message_key, value)."""
     st = StateTables(spark, root)
     dlq = dead_letter_output(spark, root, group)
     views = st.latest_per_key(f"{group}.{config.OUTPUT_VIEWS}", ["content_id"], _schema(spark, VIEW_UPDATES))
@@ -520,6 +550,9 @@ def app_messages(spark: SparkSession, root: str, group: str = config.DEFAULT_GRO
         _final_alerts(st, group).select(F.lit(f"{group}.{config.OUTPUT_ALERTS}").alias("output"),
                                         "message_key", "value"),
     ]
+    if with_sessions:
+        output = f"{group}.{config.OUTPUT_SESSIONS}"
+        parts.append(_all_sessions(st, output).select(F.lit(output).alias("output"), "message_key", "value"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
