@@ -42,7 +42,6 @@ TRENDING_UPDATES = ("content_id string, title string, genre string, window_start
 LIVE_ALERT_WINDOWS = ("content_id string, region string, window_start timestamp, window_end timestamp, "
                       "buffering_count bigint")
 ALERT_UPDATES = LIVE_ALERT_WINDOWS + ", message_key string, value string"
-LIVE_EVENTS = "user_id string, event_id string, content_id string, event_time timestamp"
 SESSIONS = ("user_id string, session_start timestamp, session_end timestamp, duration_seconds double, "
             "event_count bigint, last_content_id string")
 CATALOG_STATE = ("content_id string, record_ts timestamp, offset bigint, is_deletion boolean, title string, "
@@ -368,23 +367,14 @@ def _sessions_handler(st: StateTables, output: str = "sessions", gap_minutes: in
         before, after = _advance(st, batch_id, new, "_state/sessions/progress")
         timed = stream_time.with_stream_time(new, initial=before)
         kept = timed.where(F.col("event_time") >= F.col("stream_time") - _minutes(lateness_minutes))
-        live = st.latest("_state/sessions/open_events", batch_id, _schema(spark, LIVE_EVENTS))
-        events = live.unionByName(kept.select("user_id", "event_id", "content_id", "event_time"))
-        assigned = sessions.assign_sessions(events, gap_minutes).persist()
-        ends = assigned.groupBy("user_id", "session_start").agg(F.max("event_time").alias("_end"))
-        if after is not None:
-            horizon = F.lit(after) - _minutes(lateness_minutes) - _minutes(gap_minutes)
-            final = ends.where(F.col("_end") < horizon).select("user_id", "session_start")
-        else:
-            final = ends.limit(0).select("user_id", "session_start")
-        final = final.persist()
-        complete = assigned.join(final, ["user_id", "session_start"], "left_semi")
-        st.publish(output, batch_id, _encode_sessions(sessions.summarize_sessions(complete)))
-        still_open = assigned.join(final, ["user_id", "session_start"], "left_anti")
-        st.replace("_state/sessions/open_events", batch_id,
-                 still_open.select("user_id", "event_id", "content_id", "event_time"))
-        final.unpersist()
-        assigned.unpersist()
+        live = st.latest("_state/sessions/open", batch_id, _schema(spark, sessions.INTERVAL))
+        merged = sessions.merge_intervals(live.unionByName(sessions.minute_intervals(kept)), gap_minutes).persist()
+        # no event that is still accepted can reach a session that ended before the horizon
+        horizon = F.lit(after).cast("timestamp") - _minutes(lateness_minutes) - _minutes(gap_minutes)
+        is_final = F.coalesce(F.col("session_end") < horizon, F.lit(False))
+        st.publish(output, batch_id, _encode_sessions(sessions.with_duration(merged.where(is_final))))
+        st.replace("_state/sessions/open", batch_id, merged.where(~is_final))
+        merged.unpersist()
         new.unpersist()
     return handle
 
@@ -408,8 +398,8 @@ def _new_session_events(valid: DataFrame) -> DataFrame:
 
 def _all_sessions(st: StateTables, output: str) -> DataFrame:
     """The sessions published so far and, as they stand, those still open."""
-    live = st.latest("_state/sessions/open_events", 1 << 62, _schema(st.spark, LIVE_EVENTS))
-    return st.all(output, _schema(st.spark, SESSION_MESSAGES)).unionByName(_encode_sessions(sessions.sessions(live)))
+    live = st.latest("_state/sessions/open", 1 << 62, _schema(st.spark, sessions.INTERVAL))
+    return st.all(output, _schema(st.spark, SESSION_MESSAGES)).unionByName(_encode_sessions(sessions.with_duration(live)))
 
 
 # --- catalog table -------------------------------------------------------------------
