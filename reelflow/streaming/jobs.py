@@ -34,7 +34,6 @@ from reelflow.sources import tables
 from reelflow.streaming.runtime import StateTables, record_stream, run_to_completion, scalar, start
 
 PROGRESS = "stream_time timestamp"
-VIEW_COUNTS = "content_id string, count bigint"
 VIEW_UPDATES = "content_id string, count bigint, message_key string, value string"
 LIVE_WINDOWS = "content_id string, window_start timestamp, window_end timestamp, count bigint"
 TRENDING_UPDATES = ("content_id string, title string, genre string, window_start timestamp, "
@@ -153,38 +152,56 @@ def _typed(batch: DataFrame, landed: bool) -> DataFrame:
     return _valid(batch)
 
 
-def _views_handler(st: StateTables, group: str, on_counts=None):
-    """Handler of batches of new plays."""
-    spark = st.spark
+def _running_counts(st: StateTables) -> DataFrame:
+    """Plays per content of all landed plays, as a stream; Spark's state store holds the counts."""
+    return (st.landed("new_plays", _schema(st.spark, NEW_PLAYS)).groupBy("content_id")
+            .agg(F.count(F.lit(1)).alias("count"), F.max("record_ts").alias("last_record_ts")))
 
+
+def _views_handler(st: StateTables, group: str, on_counts=None):
+    """Handler of batches of changed counts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.persist()
-        delta = new.groupBy("content_id").agg(F.count(F.lit(1)).alias("_delta"))
-        prev = st.latest("_state/views/counts", batch_id, _schema(spark, VIEW_COUNTS))
-        merged = (prev.join(delta, "content_id", "full_outer")
-                  .select("content_id", (F.coalesce("count", F.lit(0)) + F.coalesce("_delta", F.lit(0)))
-                          .cast("bigint").alias("count"), F.col("_delta").isNotNull().alias("_changed"))
-                  .persist())
-        st.replace("_state/views/counts", batch_id, merged.select("content_id", "count"))
-        updates = merged.where("_changed").select(
+        changed = batch.persist()
+        st.publish(f"{group}.{config.OUTPUT_VIEWS}", batch_id, changed.select(
             "content_id", "count", F.col("content_id").alias("message_key"),
-            json_object(contentId=F.col("content_id"), count=F.col("count")).alias("value"))
-        st.publish(f"{group}.{config.OUTPUT_VIEWS}", batch_id, updates)
+            json_object(contentId=F.col("content_id"), count=F.col("count")).alias("value")))
         if on_counts is not None:
-            on_counts(new, batch_id, merged.select("content_id", "count"))
-        merged.unpersist()
-        new.unpersist()
+            on_counts(changed, batch_id)
+        changed.unpersist()
     return handle
 
 
+def _count_views(spark: SparkSession, folder: str, st: StateTables, group: str, max_files_per_trigger: int | None,
+                 on_counts=None) -> None:
+    """Land the new plays of all input, then count what was landed."""
+    run_to_completion(_new_plays(_valid_stream(spark, folder, max_files_per_trigger)), _plays_handler(st),
+                      f"{st.root}/_checkpoints/new_plays", "land_new_plays", "update")
+    run_to_completion(_running_counts(st), _views_handler(st, group, on_counts), _counter(st.root), "count_views", "update")
+
+
+def _counter(root: str) -> str:
+    return f"{root}/_checkpoints/views"
+
+
+def current_views(spark: SparkSession, counter: str, batch_id: int | None = None) -> DataFrame:
+    """The counts (content_id, count) that the running counter with the checkpoint ``counter`` holds in Spark's state store.
+
+    They are those of the last finished batch, or of the one given. Reading
+    does not disturb the counter.
+    """
+    reader = spark.read.format("statestore")
+    if batch_id is not None:
+        reader = reader.option("batchId", str(batch_id))
+    return reader.load(counter).select("key.content_id", "value.count")
+
+
 def views_counter_stream(spark: SparkSession, folder: str, root: str | None = None,
                          group: str = config.DEFAULT_GROUP, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running unique-play counts per content; every change is published to
     ``<group>.views.by-title``. Returns the final count per content."""
     root = _root(spark, root, "views-counter")
     st = StateTables(spark, root)
-    stream = _new_plays(_valid_stream(spark, folder, max_files_per_trigger))
-    run_to_completion(stream, _views_handler(st, group), f"{root}/_checkpoints/views", "views_counter_stream", "update")
+    _count_views(spark, folder, st, group, max_files_per_trigger)
     return st.latest_per_key(f"{group}.{config.OUTPUT_VIEWS}", ["content_id"],
                              _schema(spark, VIEW_UPDATES)).select("content_id", "count")
 
@@ -193,34 +210,34 @@ def live_views_endpoint(spark: SparkSession, folder: str, root: str | None = Non
                         group: str = config.DEFAULT_GROUP, max_files_per_trigger: int | None = None) -> DataFrame:
     """Answer view-count lookups from the running counter's state.
 
-    A request asked while a micro-batch's new plays were arriving (after the
-    previous batch's latest one, up to this batch's) is answered as
-    soon as that batch commits, from the counter state it committed - an
-    endpoint reading the running job's latest committed state. Requests
-    after the end of the stream get the final counts. Content ids are
-    matched exactly; null or empty ids are not found.
+    A request asked while the plays of a batch were arriving (after the
+    previous batch's latest one, up to this batch's) is answered with that
+    batch: from the counts it changed, and for other titles from the state
+    store. Requests after the end of the stream get the final counts. Content
+    ids are matched exactly; null or empty ids are not found.
     """
     root = _root(spark, root, "views-endpoint")
     st = StateTables(spark, root)
     requests = tables.view_requests(spark, folder)
 
-    def answer(batch: DataFrame, batch_id: int, counts: DataFrame) -> None:
+    def answer(changed: DataFrame, batch_id: int) -> None:
         asked_before = scalar(st.latest("_state/endpoint/answered_until", batch_id, _schema(spark, PROGRESS)), "stream_time")
-        until = scalar(batch.agg(F.max("record_ts").alias("m")), "m")
+        until = scalar(changed.agg(F.max("last_record_ts").alias("m")), "m")
         until = max([t for t in (asked_before, until) if t is not None], default=None)
         st.replace("_state/endpoint/answered_until", batch_id, spark.createDataFrame([(until,)], PROGRESS))
         due = requests.where(F.col("requested_at") <= F.lit(until)) if until is not None else requests.limit(0)
         if asked_before is not None:
             due = due.where(F.col("requested_at") > F.lit(asked_before))
+        counts = changed.select("content_id", "count")
+        if batch_id:
+            earlier = current_views(spark, _counter(root), batch_id - 1)
+            counts = counts.union(earlier.join(changed, "content_id", "left_anti"))
         st.write("answers", batch_id, _answer(due, counts))
 
-    stream = _new_plays(_valid_stream(spark, folder, max_files_per_trigger))
-    run_to_completion(stream, _views_handler(st, group, answer), f"{root}/_checkpoints/views", "live_views_endpoint",
-                      "update")
+    _count_views(spark, folder, st, group, max_files_per_trigger, answer)
     answered = st.all("answers", _schema(spark, ANSWERS))
-    final = st.latest("_state/views/counts", 1 << 62, _schema(spark, VIEW_COUNTS))
     rest = requests.join(answered.select("request_id"), "request_id", "left_anti")
-    return answered.unionByName(_answer(rest, final))
+    return answered.unionByName(_answer(rest, current_views(spark, _counter(root))))
 
 
 def _answer(requests: DataFrame, counts: DataFrame) -> DataFrame:
@@ -443,11 +460,9 @@ def current_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def _plays_handler(st: StateTables):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if st.is_finished("new_plays", batch_id):  # repeated after a failure; consumers may be reading its files
-            batch.write.format("noop").mode("overwrite").save()  # the state store still needs this batch
-            return
-        st.write("new_plays", batch_id, batch)
-        st.finish("new_plays", batch_id)
+        st.land("new_plays", batch_id, batch)
+        if not st.is_finished("new_plays", batch_id):
+            st.finish("new_plays", batch_id)
     return handle
 
 
@@ -461,10 +476,12 @@ def _start_producers(st: StateTables, records: DataFrame, group: str, clock: str
 
 
 def _start_consumers(st: StateTables, folder: str, group: str, max_batches: int | None, **trigger) -> list:
-    consumers = [(config.OUTPUT_VIEWS, "new_plays", NEW_PLAYS, _views_handler(st, group)),
-                 (config.OUTPUT_TRENDING, "new_plays", NEW_PLAYS, _trending_handler(st, folder, group)),
+    views = start(_running_counts(st), _views_handler(st, group), f"{st.root}/_checkpoints/{group}.{config.OUTPUT_VIEWS}",
+                  f"app_{config.OUTPUT_VIEWS}", output_mode="update", **trigger)
+    consumers = [(config.OUTPUT_TRENDING, "new_plays", NEW_PLAYS, _trending_handler(st, folder, group)),
                  (config.OUTPUT_ALERTS, "valid_events", VALID, _alerts_handler(st, group, landed=True))]
-    return [start(st.follow(landed, max_batches),
+    return [views] + [
+            start(st.follow(landed, max_batches),
                   st.whole_batches(landed, _schema(st.spark, schema), f"_state/{output}/landed", handler),
                   f"{st.root}/_checkpoints/{group}.{output}", f"app_{output}", **trigger)
             for output, landed, schema, handler in consumers]

@@ -129,6 +129,24 @@ class StateTables:
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder(name)}/batch_id={batch_id}")
 
+    def land(self, name: str, batch_id: int, df: DataFrame) -> None:
+        """Add a batch to a table that others read with ``landed``; its files appear together, and only once."""
+        path, fs = self._fs_path(f"{self.folder(name)}/batch_id={batch_id}")
+        if fs.exists(path):  # repeated after a failure, when others may have read it
+            df.write.format("noop").mode("overwrite").save()  # the state store still needs this batch
+            return
+        self.write(f"_drafts/{name}", batch_id, df)
+        fs.mkdirs(path.getParent())
+        if not fs.rename(self._fs_path(f"{self.folder('_drafts/' + name)}/batch_id={batch_id}")[0], path):
+            raise OSError(f"cannot write {path}")
+
+    def landed(self, name: str, schema: StructType) -> DataFrame:
+        """Stream the rows of a table filled by ``land``."""
+        path, fs = self._fs_path(self.folder(name))
+        fs.mkdirs(path)
+        # without recursive lookup Spark would add the number of the batch as a column
+        return self.spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(self.folder(name))
+
     def replace(self, name: str, batch_id: int, df: DataFrame) -> None:
         """Write a state table's next version; of the versions this object made, only the last few stay."""
         path, fs = self._fs_path(f"{self.folder(name)}/batch_id={batch_id}")

@@ -176,9 +176,11 @@ def test_running_application_takes_up_new_events(spark, split_folder, tmp_path):
                                                                            for r in rows.collect()))
 
     def wait_for(count):
+        wait_until(lambda: any(o == "grp00.views.by-title" and json.loads(v)["count"] == count for o, _, v in list(sent)))
+
+    def wait_until(arrived):
         end = time.monotonic() + 90
-        while time.monotonic() < end and not any(o == "grp00.views.by-title" and json.loads(v)["count"] == count
-                                                 for o, _, v in list(sent)):
+        while time.monotonic() < end and not arrived():
             assert all(query.exception() is None for query in running)
             time.sleep(0.5)
         assert time.monotonic() < end
@@ -189,6 +191,7 @@ def test_running_application_takes_up_new_events(spark, split_folder, tmp_path):
         spark.createDataFrame(new, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(
             os.path.join(split_folder, "playback_records.parquet"))
         wait_for(7)
+        wait_until(lambda: any(o == "grp00.alerts.qoe" for o, _, _ in list(sent)))
     finally:
         for query in running:
             query.stop()
