@@ -47,22 +47,29 @@ class ConvNet:
         return [sum(x[j:j + size] @ f[j] for j in range(len(f))) for f in self.filters], ids, begin
 
     def pooled(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Largest responses at the words of each text; those in the gap behind it would reach into the next text."""
         outputs, _, begin = self.responses(texts)
-        return np.maximum(np.concatenate([np.maximum.reduceat(o, begin) for o in outputs], axis=1), 0)
-
-    def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Probability of label 1 for each text."""
+        edges = np.stack([begin, begin + [max(len(t), 1) for t in texts]], axis=1).ravel()
+        edges = edges[edges < len(outputs[0])]
+        return np.maximum(np.concatenate([np.maximum.reduceat(o, edges)[::2] for o in outputs], axis=1), 0)
+
+    def _pooled_long(self, text: np.ndarray, chunk: int) -> np.ndarray:
+        """The same for one long text, from pieces that overlap; only the last one has responses at the text's end."""
+        step = chunk - max(WIDTHS) + 1
+        top = [np.concatenate([o[:min(step, len(text) - at)].max(0) for o in self.responses([text[at:at + chunk]])[0]])
+               for at in range(0, len(text), step)]
+        return np.maximum(np.max(top, axis=0), 0)
+
+    def score(self, texts: list[np.ndarray], chunk: int = CHUNK_WORDS) -> np.ndarray:
+        """Probability of label 1 for each text, whatever the ``chunk`` of words handled at once."""
         result, held, size = [], [], 0
         for i, text in enumerate(texts):
-            # a longer text is scored in overlapping pieces, whose largest responses are those of the whole
-            step = CHUNK_WORDS - max(WIDTHS) + 1
-            pieces = [text[a:a + CHUNK_WORDS] for a in range(0, max(len(text), 1), step)]
-            if len(pieces) > 1:
-                result.append((i, np.max([self.pooled([p]) for p in pieces], axis=0)))
+            if len(text) > chunk:
+                result.append((i, self._pooled_long(text, chunk)))
                 continue
             held.append((i, text))
             size += len(text) + max(WIDTHS)
-            if size >= CHUNK_WORDS:
+            if size >= chunk:
                 result.append(([i for i, _ in held], self.pooled([t for _, t in held])))
                 held, size = [], 0
         if held:

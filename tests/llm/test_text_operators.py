@@ -227,6 +227,24 @@ def test_language_model(docs, no_docs, chunk_bytes):
     assert language_model_scores(no_docs).count() == 0
 
 
+def test_scores_depend_on_the_text_only():
+    rng = np.random.default_rng(8)
+    net = convnet.ConvNet(np.arange(40), rng.normal(size=(41, convnet.FILTERS)),
+                          [rng.normal(size=(w, convnet.FILTERS, convnet.FILTERS)) for w in convnet.WIDTHS],
+                          rng.normal(size=len(convnet.WIDTHS) * convnet.FILTERS) / 20, 0.1, {})
+    texts = [rng.integers(0, 50, n) for n in [0, 1, 2, 5, 19, 20, 21, 60, 0, 77, 200, 0]]
+
+    def plain(text):
+        x = net.embedding[[w if w < 40 else 40 for w in text] + [40] * max(convnet.WIDTHS)]
+        top = [max(sum(x[at + j] @ f[j] for j in range(len(f)))[k] for at in range(max(len(text), 1)))
+               for f in net.filters for k in range(convnet.FILTERS)]
+        return 1 / (1 + math.exp(-(np.maximum(top, 0) @ net.weights + net.bias)))
+
+    expected = [plain(t.tolist()) for t in texts]
+    for chunk in (20, 64, 10_000):
+        assert np.allclose(net.score(texts, chunk), expected)
+
+
 def test_packing_keeps_every_document(docs, no_docs):
     rows = packing.pack(docs, buckets=3, batch_tokens=100).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
