@@ -1,9 +1,9 @@
 """Trending: deduplicated plays in 10-minute windows advancing every minute.
 
 A play at time t belongs to the ten windows [start, start + 10 min) with a
-whole-minute start and start <= t < start + 10 min. Counts per (content,
-window) are a partial + final hash aggregate over ``window()``; a hot title
-is combined on every task before the shuffle. Rows are enriched with the
+whole-minute start and start <= t < start + 10 min. Plays are counted per
+content and minute first, a hot title on every task before the shuffle, and
+only those counts are spread over the windows. Rows are enriched with the
 catalog - the current snapshot, or the version current when the window's
 last play arrived - and ranked per genre for the trending-by-genre list.
 """
@@ -45,12 +45,13 @@ def hopping_views(unique: DataFrame, time_col: str = "event_time",
     With ``with_last_arrival`` the row also carries ``last_record_ts`` and
     ``last_offset`` of its latest-arriving play.
     """
-    windows = hopping_windows(unique.select("content_id", time_col, "record_ts", "offset"), time_col,
-                              size_minutes, advance_minutes)
-    aggs = [F.count(F.lit(1)).alias("count")]
-    if with_last_arrival:
-        aggs.append(F.max(F.struct("record_ts", "offset")).alias("_last"))
-    counted = windows.groupBy("content_id", "window_start", "window_end").agg(*aggs)
+    last = F.max(F.struct("record_ts", "offset")).alias("_last")
+    # Windows begin and end on whole minutes, so the plays of a minute share all their windows.
+    minutes = (unique.groupBy("content_id", F.date_trunc("minute", time_col).alias("_minute"))
+               .agg(F.count(F.lit(1)).alias("_plays"), *([last] if with_last_arrival else [])))
+    aggs = [F.sum("_plays").alias("count")] + ([F.max("_last").alias("_last")] if with_last_arrival else [])
+    counted = (hopping_windows(minutes, "_minute", size_minutes, advance_minutes)
+               .groupBy("content_id", "window_start", "window_end").agg(*aggs))
     if with_last_arrival:
         counted = counted.select("content_id", "window_start", "window_end", "count",
                                  F.col("_last.record_ts").alias("last_record_ts"),
