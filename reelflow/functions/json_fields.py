@@ -54,17 +54,26 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
     object, which no such text does; objects before a bracket are the only
     ones that are parsed twice.
     """
-    schema = f"v array<struct<{', '.join(f'`{f}`: variant' for f in fields)}>>, end variant, `{_CORRUPT}` string"
-    whole = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')), schema, _JSON_OPTIONS)
+    return _parse_single(text, f"struct<{', '.join(f'`{f}`: variant' for f in fields)}>")
+
+
+def parse_all_fields(text: Column) -> Column:
+    """Like ``parse_object``, with a map of all fields at the top level, in which a repeated name stays repeated."""
+    return _parse_single(text, "map<string, variant>")
+
+
+def _parse_single(text: Column, item: str) -> Column:
+    whole = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')),
+                        f"v array<{item}>, end variant, `{_CORRUPT}` string", _JSON_OPTIONS)
     field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')),
-                        f"v struct<`{fields[0]}`: variant>, end variant, `{_CORRUPT}` string", _JSON_OPTIONS)
+                        f"v {item}, end variant, `{_CORRUPT}` string", _JSON_OPTIONS)
     closes = text.rlike(r"\}[ \t\r\n]*\]")
     return F.when(text.rlike(r"\A[ \t\r\n]*\{")
                   & (~closes | (field[_CORRUPT].isNull() & field["end"].isNotNull() & field["v"].isNotNull())), whole)
 
 
 def single_object(whole: Column) -> Column:
-    """Whether ``parse_object`` found one well-formed object."""
+    """Whether ``parse_object`` or ``parse_all_fields`` found one well-formed object."""
     return F.coalesce(whole[_CORRUPT].isNull() & whole["end"].isNotNull() & (F.size(whole["v"]) == 1)
                       & F.get(whole["v"], 0).isNotNull(), F.lit(False))
 

@@ -6,17 +6,21 @@ A user id is compared as it stands; the empty id is a user.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.operators.catalog import join_catalog, with_catalog_defaults
-from reelflow.operators.ordering import first_by_arrival, materialize
+from reelflow.operators.ordering import first_by_arrival, materialize, running_count
 
 #: Titles of one user that are paired in one piece of work.
 TITLES_PER_PIECE = 256
 #: Seconds between two HEARTBEAT events of a player.
 HEARTBEAT_SECONDS = 30
+#: Silence after which a screen counts as switched off: players report every half minute.
+SCREEN_GAP = dt.timedelta(seconds=90)
 DAILY_COLUMNS = ("day", "content_id", "title", "genre", "plays", "viewers", "watch_seconds", "buffering")
 
 
@@ -150,3 +154,47 @@ def refresh_daily_titles(valid: DataFrame, snapshot: DataFrame, arrived: DataFra
     days = arrived.select(F.to_date("event_time").alias("day")).distinct()
     (daily_title_report(valid, snapshot, days).repartition("day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+
+
+def viewings(valid: DataFrame, max_gap: dt.timedelta = SCREEN_GAP) -> DataFrame:
+    """Spans (user_id, device, region, content_id, start_us, end_us) in which one screen showed one title.
+
+    Events further apart than ``max_gap`` belong to different viewings. They
+    are first reduced to one span per ``max_gap`` of time, within which nothing
+    can be too far apart, so only those spans are put in order.
+    """
+    screen = ["user_id", "device", "region", "content_id"]
+    gap = max_gap // dt.timedelta(microseconds=1)
+    if gap < 1:
+        raise ValueError("max_gap must be positive")
+    at = F.unix_micros("event_time")
+    spans = valid.groupBy(*screen, F.floor(at / gap).alias("_slot")).agg(F.min(at).alias("_from"), F.max(at).alias("_to"))
+    in_order = Window.partitionBy(*screen).orderBy("_from")
+    before = F.lag("_to").over(in_order)
+    starts = F.when(before.isNull() | (F.col("_from") - before > gap), F.col("_from"))
+    return (spans.withColumn("_starts", starts)
+            .withColumn("start_us", F.max("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*screen, "start_us").agg(F.max("_to").alias("end_us")))
+
+
+def shared_accounts(valid: DataFrame, max_gap: dt.timedelta = SCREEN_GAP) -> DataFrame:
+    """Accounts with several viewings at once: the most at one instant, when first, and for how long two or more ran.
+
+    The starts and ends of a user's viewings are counted in order of time, in
+    hourly pieces, so an account that many share is no single task. Both ends
+    belong to a viewing. The time shared is the sum of the instants at which
+    the second viewing stops less the sum of those at which it begins.
+    """
+    edge = F.explode(F.array(F.struct(F.col("start_us").alias("us"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+                             F.struct(F.col("end_us").alias("us"), F.lit(0).alias("starts"), F.lit(1).alias("ends"))))
+    edges = (viewings(valid, max_gap).select("user_id", edge.alias("_edge"))
+             .groupBy("user_id", F.timestamp_micros("_edge.us").alias("at"))
+             .agg(F.sum("_edge.starts").alias("_starts"), F.sum("_edge.ends").alias("_ends"))
+             .withColumn("_change", F.col("_starts") - F.col("_ends")))
+    running = running_count(edges, "_after", ["user_id"], order=("at",), bucket_unit="hour", weight="_change")
+    at, after, earlier = F.unix_micros("at").cast("decimal(20,0)"), F.col("_after"), F.col("_after") - F.col("_change")
+    shared = F.when((earlier < 2) & (after >= 2), -at).when((earlier >= 2) & (after < 2), at).otherwise(F.lit(0))
+    most = F.max(F.struct((after + F.col("_ends")).alias("streams"), (-F.unix_micros("at")).alias("first"))).alias("_most")
+    return (running.groupBy("user_id").agg(most, F.sum(shared).alias("_shared")).where("_most.streams > 1")
+            .select("user_id", F.col("_most.streams").alias("peak_streams"), F.timestamp_micros(-F.col("_most.first")).alias("peak_at"),
+                    (F.col("_shared").cast("bigint") / F.lit(1_000_000.0)).alias("shared_seconds")))

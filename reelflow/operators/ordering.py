@@ -120,3 +120,21 @@ def first_by_arrival(df: DataFrame, keys: Sequence[str], order: Sequence[str] =
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
     first = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
     return first.select(*keys, *[F.col(f"_first.`{c}`").alias(c) for c in (*order, *rest)]).select(*df.columns)
+
+
+def number_rows(df: DataFrame, out_col: str, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``out_col``: 1, 2, 3 and so on in the order of ``order``, counted anew for each value of ``keys``.
+
+    The rows are sorted in ranges of (keys, order), whose bounds Spark
+    samples, so that any number of rows with one key or time spread over
+    tasks. A row's number is its place among the rows of its key in its range
+    plus those of the key in all ranges before.
+    """
+    keys, by = list(keys), [*keys, *order]
+    # The id holds the number of the range in its upper and the place in its lower 33 bits.
+    placed = materialize(df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_id", F.monotonically_increasing_id())
+                         .select(*df.columns, F.shiftright("_id", 33).alias("_range"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_at")))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (placed.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_first"))
+              .select(*keys, "_range", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset")))
+    return placed.join(ranges, [*keys, "_range"]).select(*df.columns, (F.col("_offset") + F.col("_at")).alias(out_col))

@@ -10,11 +10,15 @@ null (a catalog deletion) and an absent or null ``ts_ms`` is 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelflow.config import fresh_folder
 from reelflow.functions.json_fields import json_text, parse_object, single_object
-from reelflow.operators.ordering import materialize
+from reelflow.functions.messages import json_object
+from reelflow.operators.ordering import materialize, number_rows
 
 DUMP_SUFFIX = ".jsonl"
 # White space removed around a dump line: Unicode white space as Python's
@@ -83,22 +87,12 @@ def dump_scan(lines: DataFrame) -> DataFrame:
 def dump_merge(scanned: DataFrame) -> DataFrame:
     """All dump records in one chronological sequence numbered from 0.
 
-    Order is (ts_ms, topic, line_no). The records are sorted in ranges of
-    that order, whose bounds Spark samples, so that any number of records of
-    one time spread over tasks. ``seq`` is the place within the range plus the
-    records of all ranges before it.
+    Order is (ts_ms, topic, line_no); any number of records of one time spread
+    over tasks.
     """
-    order = ("ts_ms", "topic", "line_no")
-    # The id holds the number of the range in its upper and the place in its lower 33 bits.
-    placed = materialize(scanned.select("topic", "line_no", "key", "value", "ts_ms").repartitionByRange(*order)
-                         .sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
-                         .select(F.shiftright("_id", 33).alias("_range"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_at"),
-                                 "topic", "key", "value", "ts_ms"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_records"))
-              .select("_range", F.coalesce(F.sum("_records").over(earlier), F.lit(0)).alias("_offset")))
-    return placed.join(ranges, "_range").select((F.col("_offset") + F.col("_at")).alias("seq"), "topic", "key", "value",
-                                                "ts_ms", F.timestamp_millis("ts_ms").alias("record_ts"))
+    numbered = number_rows(scanned.select("topic", "line_no", "key", "value", "ts_ms"), "_number", ("ts_ms", "topic", "line_no"))
+    return numbered.select((F.col("_number") - 1).alias("seq"), "topic", "key", "value", "ts_ms",
+                           F.timestamp_millis("ts_ms").alias("record_ts"))
 
 
 def topic_counts(scanned: DataFrame) -> DataFrame:
@@ -129,3 +123,45 @@ def replay_output(spark: SparkSession, out_folder: str, topic: str) -> DataFrame
     delivered = spark.read.schema(f"{_MERGED}, output string").parquet(out_folder)
     mine = F.col("output") == topic if topic else F.col("output").isNull()
     return delivered.where(mine).select(*MERGE_COLUMNS)
+
+
+def dump_lines_of(topics: dict[str, DataFrame]) -> DataFrame:
+    """The records of each topic as the lines of a dump file (file_name, line_no, line), in order of arrival.
+
+    ``dump_scan`` gives every record back with its value and time in
+    milliseconds; a null key becomes the empty one.
+    """
+    files = None
+    for topic, records in topics.items():
+        line = json_object(key=F.col("key"), value=F.col("value"), ts_ms=F.unix_millis("record_ts"))
+        one = records.select(F.lit(f"{topic}{DUMP_SUFFIX}").alias("file_name"), "record_ts", "offset", line.alias("line"))
+        files = one if files is None else files.unionByName(one)
+    return number_rows(files, "line_no", ("record_ts", "offset"), ("file_name",)).select("file_name", "line_no", "line")
+
+
+def write_dump_folder(lines: DataFrame, folder: str, file_names: Sequence[str]) -> None:
+    """Write dump lines as one text file each in ``folder``, in order of their numbers; an existing file is an error.
+
+    The tasks sort and write the parts of a file side by side. The parts are
+    then appended to each other in their order, a piece at a time, as a single
+    file needs on stores that can't join files.
+    """
+    spark = lines.sparkSession
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    for name in file_names:
+        parts = fresh_folder(spark, "dump-parts")
+        (lines.where(F.col("file_name") == name).repartitionByRange("line_no").sortWithinPartitions("line_no")
+         .select("line").write.option("lineSep", "\n").text(parts))
+        source, target = hadoop.fs.Path(parts), hadoop.fs.Path(folder, name)
+        fs = source.getFileSystem(conf)
+        paths = {status.getPath().getName(): status.getPath() for status in fs.listStatus(source)}
+        out = target.getFileSystem(conf).create(target, False)
+        try:
+            for part in sorted(part for part in paths if part.startswith("part-")):
+                written = fs.open(paths[part])
+                try:
+                    hadoop.io.IOUtils.copyBytes(written, out, 1 << 20, False)
+                finally:
+                    written.close()
+        finally:
+            out.close()

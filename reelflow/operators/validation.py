@@ -17,12 +17,12 @@ reason is valid. Everything is one projection over the scan: no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.functions.instants import parse_instant
-from reelflow.functions.json_fields import decode_json
+from reelflow.functions.json_fields import decode_json, parse_all_fields, single_object
 
 EVENT_STRING_FIELDS = ("event_id", "event_type", "user_id", "content_id", "device", "region", "timestamp")
 EVENT_INT_FIELDS = ("position_seconds", "bitrate_kbps")
@@ -147,3 +147,25 @@ def rejection_rate_by_hour(classified: DataFrame) -> DataFrame:
 def _whole():
     from pyspark.sql import Window
     return Window.partitionBy(F.lit(0))
+
+
+def payload_field_profile(records: DataFrame) -> DataFrame:
+    """Which fields the payloads carry at their top level, in which JSON types, how often and since when.
+
+    Covers every payload that is one JSON object, valid or not. Fields are
+    reduced to their names and types within the tasks, so neither long values
+    nor a field that all players send cost more than a count.
+    """
+    # An object inside a payload may repeat a name, which by default fails the parse.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = records.select("record_ts", parse_all_fields(F.col("value")).alias("_w"))
+
+    def named(entry: Column) -> Column:
+        kind = F.schema_of_variant(entry["value"])
+        name = (F.when(kind == "VOID", "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+                .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+        return F.struct(entry["key"].alias("field"), name.alias("type"))
+
+    fields = F.array_distinct(F.transform(F.map_entries(F.get("_w.v", F.lit(0))), named))
+    return (parsed.select("record_ts", F.inline(F.when(single_object(F.col("_w")), fields))).groupBy("field", "type")
+            .agg(F.count(F.lit(1)).alias("records"), F.min("record_ts").alias("first_seen"), F.max("record_ts").alias("last_seen")))

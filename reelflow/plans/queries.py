@@ -107,6 +107,11 @@ def rejection_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
         validation.classify(tables.playback_records(spark, folder), keep_raw=False))
 
 
+def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and JSON types that players really send, and since when."""
+    return validation.payload_field_profile(tables.playback_records(spark, folder))
+
+
 def dead_letter_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters as keyed JSON messages {reason, raw}, nulls written."""
     dead = dead_letters(spark, folder)
@@ -450,6 +455,11 @@ def dead_letter_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.with_new_views(recovered, validation.valid_events(classified))
 
 
+def shared_accounts(spark: SparkSession, folder: str, max_gap: dt.timedelta = audience.SCREEN_GAP) -> DataFrame:
+    """Accounts that watch on several screens at once."""
+    return audience.shared_accounts(_valid(spark, folder), max_gap)
+
+
 # --- topic dumps ----------------------------------------------------------------
 
 def dump_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,3 +486,12 @@ def dump_replay(spark: SparkSession, folder: str, out_folder: str | None = None)
     counts = replay.replay(merged, target)
     counts.write.mode("overwrite").parquet(target.rstrip("/") + "-counts")
     return replay.replayed(spark, target)
+
+
+def topic_dump_export(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Save the event and catalog topics as dump files, one per topic, and return their lines."""
+    topics = {config.EVENTS_TOPIC: tables.playback_records(spark, folder), config.CATALOG_TOPIC: tables.catalog_records(spark, folder)}
+    lines = replay.dump_lines_of(topics)
+    replay.write_dump_folder(lines, out_folder or config.fresh_folder(spark, "topic-dumps"),
+                             [f"{topic}{replay.DUMP_SUFFIX}" for topic in topics])
+    return lines

@@ -453,3 +453,33 @@ recovered AS (
     AND region IN ('EU-FR', 'EU-DE', 'EU-ES', 'US-EAST', 'US-WEST', 'APAC'))
 SELECT {VALID_COLUMNS}, event_type = 'PLAY' AND copy = 1 AND event_id NOT IN (SELECT event_id FROM unique_plays) AS new_view
 FROM recovered"""
+ORACLES["shared_accounts"] = _WITH + """,
+gaps AS (
+  SELECT user_id, device, region, content_id, event_time,
+    coalesce(event_time - lag(event_time) OVER w > INTERVAL 90 SECOND, true) AS starts
+  FROM valid WINDOW w AS (PARTITION BY user_id, device, region, content_id ORDER BY event_time)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (
+    PARTITION BY user_id, device, region, content_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS viewing FROM gaps),
+viewings AS (
+  SELECT user_id, min(event_time) AS t0, max(event_time) AS t1 FROM numbered GROUP BY user_id, device, region, content_id, viewing),
+changes AS (
+  SELECT user_id, t, sum(starts) AS starts, sum(ends) AS ends
+  FROM (SELECT user_id, t0 AS t, 1 AS starts, 0 AS ends FROM viewings UNION ALL SELECT user_id, t1, 0, 1 FROM viewings)
+  GROUP BY user_id, t),
+running AS (
+  SELECT user_id, t, sum(starts - ends) OVER w AS after, sum(starts - ends) OVER w + ends AS during, lead(t) OVER w AS next
+  FROM changes WINDOW w AS (PARTITION BY user_id ORDER BY t))
+SELECT user_id, CAST(max(during) AS BIGINT) AS peak_streams, arg_max(t, (during, -epoch_us(t))) AS peak_at,
+  coalesce(sum(epoch_us(next) - epoch_us(t)) FILTER (WHERE after >= 2), 0) / 1e6 AS shared_seconds
+FROM running GROUP BY user_id HAVING max(during) >= 2"""
+ORACLES["payload_field_profile"] = """
+WITH objects AS (
+  SELECT "offset", record_ts, CAST(value AS JSON) AS j FROM playback_records
+  WHERE CASE WHEN coalesce(json_valid(value), false) THEN json_type(value) = 'OBJECT' ELSE false END),
+fields AS (
+  SELECT DISTINCT "offset", record_ts, e.key AS field,
+    CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object'
+      WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type
+  FROM objects, json_each(j) e)
+SELECT field, type, count(*) AS records, min(record_ts) AS first_seen, max(record_ts) AS last_seen FROM fields GROUP BY field, type"""

@@ -1,10 +1,12 @@
 """Audience reports, recovered dead letters and catalog churn on made-up events."""
 
 import datetime as dt
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
-from conftest import T0, event, timed_records
+from conftest import T0, event, records, timed_records
+from pyspark.sql import functions as F
 
 from reelflow.operators import alerts, audience, recovery, validation
 
@@ -84,3 +86,41 @@ def test_dead_letters_won_back_and_kept(spark):
     assert {(r.offset, r.event_type, r.device, r.region, r.new_view) for r in found.collect()} == {
         (1, "PLAY", "WEB", "APAC", True), (2, "PLAY", "WEB", "APAC", False), (4, "PLAY", "WEB", "APAC", False)}
     assert {(r.offset, r.raw) for r in rest.collect()} == {(r.offset, r.value) for r in records.collect() if r.offset in (5, 6, 7, 8)}
+
+
+def test_screens_at_once_by_brute_force(spark):
+    """Made-up events of few users, with gaps at the limit, single events and screens that take over from each other."""
+    rng = random.Random(5)
+    rows = [("HEARTBEAT", user, rng.choice("ab"), rng.choice(["APAC", "EU-FR"]), rng.randrange(0, 9000, 30))
+            for user, n in (("busy", 400), ("", 60), ("calm", 5)) for _ in range(n)]
+    rows += [("PLAY", "relay", "a", "APAC", t) for t in (0, 90, 181)] + [("PLAY", "relay", "b", "APAC", t) for t in (90, 91)]
+    times = defaultdict(set)
+    for _, user, content, region, at in rows:
+        times[user, region, content].add(at)
+    viewings = defaultdict(list)
+    for (user, *_), seen in times.items():
+        for at in sorted(seen):
+            if viewings[user] and viewings[user][-1][2] is seen and at - viewings[user][-1][1] <= 90:
+                viewings[user][-1][1] = at
+            else:
+                viewings[user].append([at, at, seen])
+    expected = {}
+    for user, spans in viewings.items():
+        streams = {at: sum(a <= at <= b for a, b, _ in spans) for at in range(9001)}
+        peak = max(streams.values())
+        if peak > 1:
+            shared = sum(sum(a <= at and at + 1 <= b for a, b, _ in spans) > 1 for at in range(9000))
+            expected[user] = peak, T0 + dt.timedelta(seconds=min(at for at in streams if streams[at] == peak)), shared
+    valid = valid_events(spark, rows).withColumn("device", F.lit("TV"))
+    found = {r.user_id: (r.peak_streams, r.peak_at, r.shared_seconds) for r in audience.shared_accounts(valid).collect()}
+    assert found == expected and found["relay"] == (2, T0 + dt.timedelta(seconds=90), 0)
+
+
+def test_fields_that_players_send(spark):
+    """Made-up payloads with repeated, escaped and unknown names, and values that are no single object."""
+    values = ['{"a": 1, "a": "1", "a": 2, "": null}', '{"\\u0061": 1.5e3, "A ": {"a": 1, "a": 2}, "l": [], "t": true}', "{}", "[1]", None, "",
+              '{"a": 1} {"a": 1}', '{"a": 1', '{"a": "' + "x" * 100_000 + '"}']
+    found = {(r.field, r.type): (r.records, (r.first_seen - T0).seconds, (r.last_seen - T0).seconds)
+             for r in validation.payload_field_profile(records(spark, values)).collect()}
+    assert found == {("a", "number"): (2, 0, 1), ("a", "string"): (2, 0, 8), ("", "null"): (1, 0, 0), ("A ", "object"): (1, 1, 1),
+                     ("l", "array"): (1, 1, 1), ("t", "boolean"): (1, 1, 1)}

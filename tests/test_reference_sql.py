@@ -67,6 +67,8 @@ QUERIES = {
     "trending_messages": q.trending_messages,
     "alert_messages": q.alert_messages,
     "catalog_churn": q.catalog_churn,
+    "shared_accounts": q.shared_accounts,
+    "payload_field_profile": q.payload_field_profile,
     "co_watched_titles": q.co_watched_titles,
     "concurrent_viewers": q.concurrent_viewers,
     "audience_retention": q.audience_retention,
@@ -74,7 +76,7 @@ QUERIES = {
     "daily_title_report": q.daily_title_report,
     "dead_letter_recovery": q.dead_letter_recovery,
 }
-ODD_SUBSET = ("trending_messages", "dead_letter_messages", "classified_events", "unique_plays", "views_by_content", "trending", "catalog_snapshot",
+ODD_SUBSET = ("shared_accounts", "payload_field_profile", "hopping_views", "trending_messages", "dead_letter_messages", "classified_events", "unique_plays", "views_by_content", "trending", "catalog_snapshot",
               "catalog_history", "storm_alerts", "sessions", "trending_stream", "storm_alert_updates", "dump_scan")
 
 

@@ -1,10 +1,12 @@
 """Topic dumps: line parsing, defaults, failures, merge order and counts."""
 
+import datetime as dt
 import json
 
 import pytest
+from conftest import RECORD_SCHEMA, T0
 
-from reelflow.operators import replay
+from reelflow.operators import ordering, replay
 
 LINES = "file_name string, line_no bigint, line string"
 
@@ -93,3 +95,35 @@ def test_every_topic_name_is_delivered_as_it_is(spark, tmp_path):
     assert written.columns == list(replay.MERGE_COLUMNS) and {(r.topic, r.value) for r in written.collect()} == {
         ("7", "7"), ("", ""), ("a b", "a b")}
     assert [r.value for t in ("7", "") for r in replay.replay_output(spark, str(tmp_path / "out"), t).collect()] == ["7", ""]
+
+
+def test_exported_topics_are_read_back(spark, tmp_path):
+    """Made-up records with line breaks, quotes, nulls, equal times and times before 1970 survive the way through a dump file."""
+    values = ['{"a": "x\\ny"}', "two\nlines\r", "", None, " pad\t", "caf\u00e9 \u2028 \U0001f600 \\ \"q\"", "\x00\x1f", "[1.50]"]
+    times = [T0 + dt.timedelta(microseconds=1999)] * 5 + [dt.datetime(1969, 12, 31, 23, 59, 59, 999999), T0, T0]
+    rows = [(i, 0, None if i == 3 else f"k{i}", value, at) for i, (value, at) in enumerate(zip(values, times))]
+    events = spark.createDataFrame(rows, RECORD_SCHEMA).repartition(3)
+    catalog = spark.createDataFrame([(9, 0, "c", None, T0)], RECORD_SCHEMA)
+    lines = replay.dump_lines_of({"events": events, "catalog": catalog})
+    folder = str(tmp_path / "dumps")
+    replay.write_dump_folder(lines, folder, ["events.jsonl", "catalog.jsonl", "none.jsonl"])
+    assert sorted(p.name for p in (tmp_path / "dumps").glob("[!.]*")) == ["catalog.jsonl", "events.jsonl", "none.jsonl"]
+    written = replay.read_dump_folder(spark, folder)
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, lines.collect()))
+    found = [(r.topic, r.line_no, r.key, r.value, r.ts_ms) for r in replay.dump_scan(written).orderBy("topic", "line_no").collect()]
+    start = int((T0 - dt.datetime(1970, 1, 1)).total_seconds()) * 1000
+    order = [5, 6, 7, 0, 1, 2, 3, 4]
+    ms = {5: -1, 6: start, 7: start}
+    assert found == [("catalog", 1, "c", None, start)] + [
+        ("events", place, "" if i == 3 else f"k{i}", values[i], ms.get(i, start + 1)) for place, i in enumerate(order, 1)]
+
+
+def test_numbers_within_keys_when_one_key_has_most_rows(spark):
+    rows = [("big" if i % 10 else f"k{i % 3}", 0, i) for i in range(5000)]
+    numbered = ordering.number_rows(spark.createDataFrame(rows, "k string, t long, i long").repartition(7), "n", ("t", "i"), ("k",))
+    places = {}
+    expected = set()
+    for k, _, i in rows:
+        places[k] = places.get(k, 0) + 1
+        expected.add((k, i, places[k]))
+    assert {(r.k, r.i, r.n) for r in numbered.collect()} == expected
