@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.functions.messages import instant_text, json_object
-from reelflow.operators import (alerts, audience, catalog, events, plays, recovery, replay, sessions, stream_time, trending,
-                                validation)
+from reelflow.operators import (alerts, audience, catalog, events, plays, recovery, replay, sessions, stream_time,
+                                suggestions, trending, validation)
 from reelflow.sources import tables
 
 # Instants used when a caller gives no parameter: the middle of the second
@@ -460,6 +460,14 @@ def shared_accounts(spark: SparkSession, folder: str, max_gap: dt.timedelta = au
     return audience.shared_accounts(_valid(spark, folder), max_gap)
 
 
+def title_recommendations(spark: SparkSession, folder: str, n: int = 10, until=None) -> DataFrame:
+    """The ``n`` titles to suggest to each user next, learned from all plays, or from those before ``until``."""
+    unique = _unique(spark, folder)
+    if until is not None:
+        unique = unique.where(F.col("event_time") < F.lit(_instant(until)))
+    return suggestions.title_recommendations(unique, _snapshot(spark, folder), n)
+
+
 # --- topic dumps ----------------------------------------------------------------
 
 def dump_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -483,3 +483,23 @@ fields AS (
       WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type
   FROM objects, json_each(j) e)
 SELECT field, type, count(*) AS records, min(record_ts) AS first_seen, max(record_ts) AS last_seen FROM fields GROUP BY field, type"""
+ORACLES["continue_watching"] = _WITH + ",\n" + _CATALOG + """,
+latest AS (
+  SELECT user_id, content_id, position_seconds, event_time FROM valid
+  QUALIFY row_number() OVER (PARTITION BY user_id, content_id ORDER BY event_time DESC, position_seconds DESC) = 1)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, l.content_id) AS rank, l.content_id, title,
+  position_seconds, duration_seconds, event_time AS last_watched
+FROM latest l JOIN snapshot s ON l.content_id = s.content_id
+WHERE duration_seconds IS NULL OR position_seconds < duration_seconds"""
+ORACLES["live_output_corrections"] = f"""
+SELECT 'trending' AS output, message_key, c.window_start, p.count AS published_count, c.count AS correct_count, value
+FROM ({ORACLES["trending"]}) c JOIN ({ORACLES["trending_messages"]}) m ON message_key = c.content_id AND m.window_start = c.window_start
+LEFT JOIN ({ORACLES["trending_stream"]}) p ON p.content_id = c.content_id AND p.window_start = c.window_start
+WHERE p.count IS DISTINCT FROM c.count
+UNION ALL
+SELECT 'alerts.qoe', message_key, c.window_start, p.buffering_count, c.buffering_count, value
+FROM ({ORACLES["storm_alerts"]}) c
+JOIN ({ORACLES["alert_messages"]}) m ON message_key = c.content_id || '|' || c.region AND m.window_start = c.window_start
+LEFT JOIN ({ORACLES["storm_alert_stream"]}) p
+  ON p.content_id = c.content_id AND p.region = c.region AND p.window_start = c.window_start
+WHERE p.buffering_count IS DISTINCT FROM c.buffering_count"""

@@ -81,7 +81,7 @@ def _new_events(events: DataFrame) -> DataFrame:
     return ids.where(F.col("_since") == F.col("_last")).select("event_id", "_first.*")
 
 
-def _valid_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+def valid_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
     return _valid(record_stream(spark, folder, "playback_records", max_files_per_trigger))
 
 
@@ -174,7 +174,7 @@ def _views_handler(st: StateTables, group: str, on_counts=None):
 def _count_views(spark: SparkSession, folder: str, st: StateTables, group: str, max_files_per_trigger: int | None,
                  on_counts=None) -> None:
     """Land the new plays of all input, then count what was landed."""
-    run_to_completion(_new_plays(_valid_stream(spark, folder, max_files_per_trigger)), _plays_handler(st),
+    run_to_completion(_new_plays(valid_stream(spark, folder, max_files_per_trigger)), _plays_handler(st),
                       f"{st.root}/_checkpoints/new_plays", "land_new_plays", "update")
     run_to_completion(_running_counts(st), _views_handler(st, group, on_counts), _counter(st.root), "count_views", "update")
 
@@ -249,7 +249,7 @@ def _answer(requests: DataFrame, counts: DataFrame) -> DataFrame:
 
 # --- trending --------------------------------------------------------------------
 
-def _encode_trending(rows: DataFrame) -> DataFrame:
+def encode_trending(rows: DataFrame) -> DataFrame:
     value = json_object(contentId=F.col("content_id"), title=F.col("title"), genre=F.col("genre"),
                         windowStart=instant_text(F.col("window_start")),
                         windowEnd=instant_text(F.col("window_end")), count=F.col("count"))
@@ -278,7 +278,7 @@ def _trending_handler(st: StateTables, folder: str, group: str,
         changed = merged.where(F.col("_delta").isNotNull()).select(
             "content_id", "window_start", "window_end", "count", "last_record_ts")
         enriched = trending.trending_with_catalog_at(changed, decoded_catalog)
-        st.publish(f"{group}.{config.OUTPUT_TRENDING}", batch_id, _encode_trending(enriched))
+        st.publish(f"{group}.{config.OUTPUT_TRENDING}", batch_id, encode_trending(enriched))
         still_open = merged.where(F.col("window_end") + _minutes(grace_minutes) > F.lit(after)) \
             if after is not None else merged
         st.replace("_state/trending/open_windows", batch_id, still_open.select("content_id", "window_start", "window_end", "count"))
@@ -294,20 +294,20 @@ def trending_stream(spark: SparkSession, folder: str, root: str | None = None, g
     final row per (content, window)."""
     root = _root(spark, root, "trending")
     st = StateTables(spark, root)
-    stream = _new_plays(_valid_stream(spark, folder, max_files_per_trigger))
+    stream = _new_plays(valid_stream(spark, folder, max_files_per_trigger))
     run_to_completion(stream, _trending_handler(st, folder, group), f"{root}/_checkpoints/trending",
                       "trending_stream", "update")
-    return _final_trending(st, group).select(*trending.TRENDING_COLUMNS)
+    return final_trending(st, group).select(*trending.TRENDING_COLUMNS)
 
 
-def _final_trending(st: StateTables, group: str) -> DataFrame:
+def final_trending(st: StateTables, group: str) -> DataFrame:
     return st.latest_per_key(f"{group}.{config.OUTPUT_TRENDING}", ["content_id", "window_start"],
                              _schema(st.spark, TRENDING_UPDATES))
 
 
 # --- buffering storms --------------------------------------------------------------
 
-def _encode_alerts(rows: DataFrame) -> DataFrame:
+def encode_alerts(rows: DataFrame) -> DataFrame:
     value = json_object(contentId=F.col("content_id"), region=F.col("region"),
                         windowStart=instant_text(F.col("window_start")),
                         windowEnd=instant_text(F.col("window_end")), bufferingCount=F.col("buffering_count"))
@@ -339,7 +339,7 @@ def _alerts_handler(st: StateTables, group: str, grace_minutes: int = config.ALE
             "_nth", ["content_id", "region", "window_start"])
         alerts = ordered.select(*keys, (F.col("_before") + F.col("_nth")).alias("buffering_count"))
         st.publish(f"{group}.{config.OUTPUT_ALERTS}", batch_id,
-                   _encode_alerts(alerts.where(F.col("buffering_count") >= threshold)))
+                   encode_alerts(alerts.where(F.col("buffering_count") >= threshold)))
         still_open = merged.where(F.col("window_end") + _minutes(grace_minutes) > F.lit(after)) \
             if after is not None else merged
         st.replace("_state/alerts/open_windows", batch_id, still_open.select(*keys, "buffering_count"))
@@ -358,10 +358,10 @@ def storm_alert_stream(spark: SparkSession, folder: str, root: str | None = None
     st = StateTables(spark, root)
     stream = record_stream(spark, folder, "playback_records", max_files_per_trigger)
     run_to_completion(stream, _alerts_handler(st, group), f"{root}/_checkpoints/alerts", "storm_alert_stream")
-    return _final_alerts(st, group).select(*ALERT_COLUMNS)
+    return final_alerts(st, group).select(*ALERT_COLUMNS)
 
 
-def _final_alerts(st: StateTables, group: str) -> DataFrame:
+def final_alerts(st: StateTables, group: str) -> DataFrame:
     return st.latest_per_key(f"{group}.{config.OUTPUT_ALERTS}", ["content_id", "region", "window_start"],
                              _schema(st.spark, ALERT_UPDATES))
 
@@ -404,7 +404,7 @@ def viewing_sessions_stream(spark: SparkSession, folder: str, root: str | None =
     input are returned as they stand."""
     root = _root(spark, root, "sessions")
     st = StateTables(spark, root)
-    stream = _new_session_events(_valid_stream(spark, folder, max_files_per_trigger))
+    stream = _new_session_events(valid_stream(spark, folder, max_files_per_trigger))
     run_to_completion(stream, _sessions_handler(st), f"{root}/_checkpoints/sessions", "viewing_sessions_stream", "update")
     return _all_sessions(st, "sessions").select(*sessions.SESSION_COLUMNS)
 
@@ -552,9 +552,9 @@ def app_messages(spark: SparkSession, root: str, group: str = config.DEFAULT_GRO
     parts = [
         dlq.select(F.lit(f"{group}.{config.OUTPUT_DLQ}").alias("output"), "message_key", "value"),
         views.select(F.lit(f"{group}.{config.OUTPUT_VIEWS}").alias("output"), "message_key", "value"),
-        _final_trending(st, group).select(F.lit(f"{group}.{config.OUTPUT_TRENDING}").alias("output"),
+        final_trending(st, group).select(F.lit(f"{group}.{config.OUTPUT_TRENDING}").alias("output"),
                                           "message_key", "value"),
-        _final_alerts(st, group).select(F.lit(f"{group}.{config.OUTPUT_ALERTS}").alias("output"),
+        final_alerts(st, group).select(F.lit(f"{group}.{config.OUTPUT_ALERTS}").alias("output"),
                                         "message_key", "value"),
     ]
     if with_sessions:

@@ -8,7 +8,7 @@ from itertools import combinations
 from conftest import T0, event, records, timed_records
 from pyspark.sql import functions as F
 
-from reelflow.operators import alerts, audience, recovery, validation
+from reelflow.operators import alerts, audience, recovery, suggestions, validation
 
 VALID = ("event_id string, event_type string, user_id string, content_id string, region string, position_seconds int, "
          "event_time timestamp, record_ts timestamp, offset long")
@@ -124,3 +124,25 @@ def test_fields_that_players_send(spark):
              for r in validation.payload_field_profile(records(spark, values)).collect()}
     assert found == {("a", "number"): (2, 0, 1), ("a", "string"): (2, 0, 8), ("", "null"): (1, 0, 0), ("A ", "object"): (1, 1, 1),
                      ("l", "array"): (1, 1, 1), ("t", "boolean"): (1, 1, 1)}
+
+
+def test_suggestions_follow_taste_and_leave_out_what_was_played(spark):
+    """Made-up viewers of two kinds, one who played nearly everything and one who played only titles that are gone."""
+    played = {f"{kind}{i}": {f"{kind}-{(i + k) % 6}" for k in range(4)} for kind in ("crime", "music") for i in range(40)}
+    played |= {"all": {f"{kind}-{i}" for kind in ("crime", "music") for i in range(6)}, "": {"crime-0"}, "old": {"gone-1", "gone-2"}}
+    titles = {f"{kind}-{i}" for kind in ("crime", "music") for i in range(6)} | {"new-1", "new-2", "new-3"}
+    plays = spark.createDataFrame([(u, c) for u, cs in played.items() for c in cs for _ in range(2)], "user_id string, content_id string")
+    snapshot = spark.createDataFrame([(c,) for c in titles], "content_id string")
+    lists = {}
+    for r in suggestions.title_recommendations(plays, snapshot, n=4).orderBy("user_id", "rank").collect():
+        lists.setdefault(r.user_id, []).append((r["rank"], r.content_id, r.score))
+    assert set(lists) == set(played)
+    for user, rows in lists.items():
+        found = [c for _, c, _ in rows]
+        assert [rank for rank, _, _ in rows] == list(range(1, min(4, len(titles - played[user])) + 1))
+        assert len(set(found)) == len(found) and set(found) <= titles - played[user]
+        assert [score for *_, score in rows] == sorted((score for *_, score in rows), reverse=True)
+    assert all({c for _, c, _ in lists[f"{kind}{i}"][:2]} == {f"{kind}-{k}" for k in range(6)} - played[f"{kind}{i}"]
+               for kind in ("crime", "music") for i in range(40))
+    assert [c for _, c, _ in lists["all"]] == ["new-1", "new-2", "new-3"]
+    assert all(c.startswith("crime") for _, c, _ in lists[""])

@@ -11,6 +11,8 @@ from compare import diff, duck, rows_of_duck, rows_of_spark
 
 from reelflow.plans import queries as q
 from reelflow.plans.reference_sql import ORACLES
+from reelflow.streaming.corrections import live_output_corrections
+from reelflow.streaming.watching import continue_watching
 
 QUERIES = {
     "decode_events": q.decode_events,
@@ -67,6 +69,8 @@ QUERIES = {
     "trending_messages": q.trending_messages,
     "alert_messages": q.alert_messages,
     "catalog_churn": q.catalog_churn,
+    "continue_watching": continue_watching,
+    "live_output_corrections": live_output_corrections,
     "shared_accounts": q.shared_accounts,
     "payload_field_profile": q.payload_field_profile,
     "co_watched_titles": q.co_watched_titles,
@@ -76,13 +80,13 @@ QUERIES = {
     "daily_title_report": q.daily_title_report,
     "dead_letter_recovery": q.dead_letter_recovery,
 }
-ODD_SUBSET = ("shared_accounts", "payload_field_profile", "hopping_views", "trending_messages", "dead_letter_messages", "classified_events", "unique_plays", "views_by_content", "trending", "catalog_snapshot",
+ODD_SUBSET = ("continue_watching", "live_output_corrections", "shared_accounts", "payload_field_profile", "hopping_views", "trending_messages", "dead_letter_messages", "classified_events", "unique_plays", "views_by_content", "trending", "catalog_snapshot",
               "catalog_history", "storm_alerts", "sessions", "trending_stream", "storm_alert_updates", "dump_scan")
 
 
 def _check(spark, folder, name):
     con = duck(folder)
-    json_cols = ("value",) if name.endswith("_messages") else ()
+    json_cols = ("value",) if name.endswith(("_messages", "_corrections")) else ()
     cols, got = rows_of_spark(QUERIES[name](spark, folder), json_cols)
     expected = rows_of_duck(con, ORACLES[name], cols, json_cols)
     extra, missing, n_extra, n_missing = diff(got, expected)

@@ -11,7 +11,7 @@ from compare import rows_of_spark
 from conftest import RECORD_SCHEMA, T0, event, iso
 
 from reelflow.plans import queries as q
-from reelflow.streaming import jobs
+from reelflow.streaming import corrections, jobs, watching
 
 
 def _write_batches(spark, folder, name, batches):
@@ -236,3 +236,51 @@ def test_superseded_state_versions_are_removed(spark, tmp_path):
     for i in range(4, 9):
         again.replace("counts", i, spark.range(i))
     assert again.versions("counts") == [2, 3, 4, 6, 7, 8]
+
+
+def test_watch_lists_follow_events_and_catalog(spark, tmp_path):
+    """Made-up events: late and repeated ones move nothing back, and a restart takes up new events and titles."""
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "watching")
+
+    def seen(content, seconds, position, user="u"):
+        return event(user_id=user, content_id=content, position_seconds=position, timestamp=iso(T0 + dt.timedelta(seconds=seconds)))
+
+    def title(offset, key, length, minutes=0):
+        value = {"content_id": key, "title": key.upper(), "duration_seconds": length}
+        return offset, 0, key, json.dumps(value) if length != "deleted" else None, T0 + dt.timedelta(minutes=minutes)
+
+    _write_batches(spark, folder, "playback_records", [
+        _rows([seen("a", 50, 70), seen("b", 60, 100), seen("c", 60, 5), seen("gone", 99, 1), seen("a", 0, 0, "")], 1, T0),
+        _rows([seen("a", 40, 90), seen("b", 60, 100), seen("c", 60, 9)], 20, T0 + dt.timedelta(minutes=1))])
+    _write_batches(spark, folder, "catalog_records", [[title(1, "a", 100), title(2, "b", 100), title(3, "c", None)]])
+    lists = watching.continue_watching(spark, folder, root, max_files_per_trigger=1).collect()
+    assert {(r.user_id, r["rank"], r.content_id, r.title, r.position_seconds, r.duration_seconds) for r in lists} == {
+        ("u", 1, "c", "C", 9, None), ("u", 2, "a", "A", 70, 100), ("", 1, "a", "A", 0, 100)}
+
+    for name, rows in (("playback_records", _rows([seen("c", 100, 10)], 40, T0 + dt.timedelta(minutes=2))),
+                       ("catalog_records", [title(4, "a", "deleted", 5), title(5, "b", 101, 5)])):
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+    lists = watching.continue_watching(spark, folder, root).collect()
+    assert {(r.user_id, r["rank"], r.content_id, r.position_seconds) for r in lists} == {("u", 1, "c", 10), ("u", 2, "b", 100)}
+    published = spark.read.parquet(os.path.join(root, "grp00.continue-watching")).where("batch_id = 2").collect()
+    assert [(json.loads(r.message_key), json.loads(r.value)["positionSeconds"]) for r in published] == [
+        ({"userId": "u", "contentId": "c"}, 10)]
+
+
+def test_corrections_reach_the_outputs_they_correct(spark, tmp_path):
+    """Made-up late plays and late buffering are missing in the live outputs until these are corrected."""
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "live")
+    hours = dt.timedelta(hours=4)
+    on_time = [event(event_id="p0")] + [event(event_id=f"b{i}", event_type="BUFFERING") for i in range(29)]
+    later = [event(event_id=f"n{kind}", event_type=kind, content_id="c-9", timestamp=iso(T0 + hours)) for kind in ("PLAY", "BUFFERING")]
+    late = [event(event_id="p1"), event(event_id="b29", event_type="BUFFERING"), event(event_id="p2", content_id="c-2")]
+    _write_batches(spark, folder, "playback_records", [_rows(on_time, 1, T0), _rows(later, 50, T0 + hours),
+                                                       _rows(late, 60, T0 + hours + dt.timedelta(minutes=1))])
+    _write_batches(spark, folder, "catalog_records", [[(1, 0, "c-2", json.dumps({"content_id": "c-2", "title": "Two"}), T0)]])
+    found = corrections.live_output_corrections(spark, folder, root, max_files_per_trigger=1).collect()
+    assert sorted((r.output, r.message_key, r.published_count or 0, r.correct_count) for r in found) == sorted(
+        [("alerts.qoe", "c-0001|APAC", 0, 30)] + [("trending", "c-0001", 1, 2), ("trending", "c-2", 0, 1)] * 10)
+    state = jobs.StateTables(spark, root)
+    _same(jobs.final_trending(state, "grp00"), q.trending_rows(spark, folder))
+    _same(jobs.final_alerts(state, "grp00"), q.storm_alerts(spark, folder))
+    assert corrections.publish_corrections(spark, folder, root).isEmpty()
