@@ -30,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelflow.config import checkpoint_root, fresh_folder
+
 ARRIVAL = ("record_ts", "offset")
 
 
@@ -46,7 +48,6 @@ def materialize(df: DataFrame) -> DataFrame:
     decoding the raw records again, and a lost executor only costs the
     steps after it. The files go to the session's ``spark.checkpoint.dir``.
     """
-    from reelflow.config import checkpoint_root
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -128,13 +129,18 @@ def number_rows(df: DataFrame, out_col: str, order: Sequence[str], keys: Sequenc
     The rows are sorted in ranges of (keys, order), whose bounds Spark
     samples, so that any number of rows with one key or time spread over
     tasks. A row's number is its place among the rows of its key in its range
-    plus those of the key in all ranges before.
+    plus those of the key in all ranges before. These sums are sent to every
+    task, so ``keys`` should have few different values. The sorted rows are
+    kept as Parquet, which takes a fraction of a checkpoint of long texts.
     """
     keys, by = list(keys), [*keys, *order]
     # The id holds the number of the range in its upper and the place in its lower 33 bits.
-    placed = materialize(df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_id", F.monotonically_increasing_id())
-                         .select(*df.columns, F.shiftright("_id", 33).alias("_range"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_at")))
+    path = fresh_folder(df.sparkSession, "numbered")
+    (df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_id", F.monotonically_increasing_id())
+     .select(*df.columns, F.shiftright("_id", 33).alias("_range"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_at"))
+     .write.parquet(path))
+    placed = df.sparkSession.read.parquet(path)
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (placed.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_first"))
               .select(*keys, "_range", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset")))
-    return placed.join(ranges, [*keys, "_range"]).select(*df.columns, (F.col("_offset") + F.col("_at")).alias(out_col))
+    return placed.join(F.broadcast(ranges), [*keys, "_range"]).select(*df.columns, (F.col("_offset") + F.col("_at")).alias(out_col))

@@ -142,23 +142,24 @@ def dump_lines_of(topics: dict[str, DataFrame]) -> DataFrame:
 def write_dump_folder(lines: DataFrame, folder: str, file_names: Sequence[str]) -> None:
     """Write dump lines as one text file each in ``folder``, in order of their numbers; an existing file is an error.
 
-    The tasks sort and write the parts of a file side by side. The parts are
-    then appended to each other in their order, a piece at a time, as a single
-    file needs on stores that can't join files.
+    The tasks sort and write the parts of a file side by side, compressed. The
+    parts are then unpacked and appended to each other in their order, a piece
+    at a time, as a single file needs on stores that can't join files.
     """
     spark = lines.sparkSession
     hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
     for name in file_names:
         parts = fresh_folder(spark, "dump-parts")
         (lines.where(F.col("file_name") == name).repartitionByRange("line_no").sortWithinPartitions("line_no")
-         .select("line").write.option("lineSep", "\n").text(parts))
+         .select("line").write.option("lineSep", "\n").option("compression", "snappy").text(parts))
         source, target = hadoop.fs.Path(parts), hadoop.fs.Path(folder, name)
         fs = source.getFileSystem(conf)
         paths = {status.getPath().getName(): status.getPath() for status in fs.listStatus(source)}
+        codecs = hadoop.io.compress.CompressionCodecFactory(conf)
         out = target.getFileSystem(conf).create(target, False)
         try:
             for part in sorted(part for part in paths if part.startswith("part-")):
-                written = fs.open(paths[part])
+                written = codecs.getCodec(paths[part]).createInputStream(fs.open(paths[part]))
                 try:
                     hadoop.io.IOUtils.copyBytes(written, out, 1 << 20, False)
                 finally:

@@ -118,6 +118,24 @@ def test_exported_topics_are_read_back(spark, tmp_path):
         ("events", place, "" if i == 3 else f"k{i}", values[i], ms.get(i, start + 1)) for place, i in enumerate(order, 1)]
 
 
+def test_export_keeps_long_texts_compressed(spark, tmp_path, monkeypatch):
+    """Neither the numbered lines nor the parts of a file take the room of the plain texts."""
+    made = []
+
+    def folder_of(session, name):
+        made.append(tmp_path / f"{name}-{len(made)}")
+        return str(made[-1])
+
+    monkeypatch.setattr(replay, "fresh_folder", folder_of)
+    monkeypatch.setattr(ordering, "fresh_folder", folder_of, raising=False)
+    rows = [(i, 0, f"k{i}", "a long text that repeats itself " * 200, T0) for i in range(300)]
+    lines = replay.dump_lines_of({"events": spark.createDataFrame(rows, RECORD_SCHEMA)})
+    replay.write_dump_folder(lines, str(tmp_path / "dumps"), ["events.jsonl"])
+    size = (tmp_path / "dumps" / "events.jsonl").stat().st_size
+    assert size > 300 * 6000 and len(made) == 2
+    assert all(sum(p.stat().st_size for p in folder.rglob("*") if p.is_file()) < size / 4 for folder in made)
+
+
 def test_numbers_within_keys_when_one_key_has_most_rows(spark):
     rows = [("big" if i % 10 else f"k{i % 3}", 0, i) for i in range(5000)]
     numbered = ordering.number_rows(spark.createDataFrame(rows, "k string, t long, i long").repartition(7), "n", ("t", "i"), ("k",))
