@@ -50,13 +50,14 @@ def counted_play_windows(unique: DataFrame, grace_minutes: int = config.TRENDING
 
     Columns: offset, event_id, content_id, event_time, record_ts,
     stream_time, window_start, window_end. ``checkpoint`` cuts the lineage
-    after the stream time; callers whose input is already persisted (a
+    before and after the stream time; callers whose input is already persisted (a
     streaming micro-batch) can skip it.
     """
-    timed = with_stream_time(
-        unique.select("offset", "event_id", "content_id", "event_time", "record_ts"), initial=initial)
-    if checkpoint:
-        timed = materialize(timed)
+    plays = unique.select("offset", "event_id", "content_id", "event_time", "record_ts")
+    if checkpoint:  # before the stream time too, which reads the plays twice
+        timed = materialize(with_stream_time(materialize(plays), initial=initial))
+    else:
+        timed = with_stream_time(plays, initial=initial)
     windows = hopping_windows(timed)
     return windows.where(F.col("window_end") + _minutes(grace_minutes) > F.col("stream_time"))
 
@@ -79,7 +80,7 @@ def windows_counted(event_time: Column, stream_time: Column,
 
 def grace_dropped_plays(unique: DataFrame, grace_minutes: int = config.TRENDING_GRACE_MINUTES) -> DataFrame:
     """Unique plays that miss at least one of their ten windows."""
-    timed = with_stream_time(unique.select("offset", "event_id", "content_id", "event_time", "record_ts"))
+    timed = with_stream_time(materialize(unique.select("offset", "event_id", "content_id", "event_time", "record_ts")))
     counted = timed.withColumn("windows_counted",
                                windows_counted(F.col("event_time"), F.col("stream_time"), grace_minutes))
     return counted.where(F.col("windows_counted") < config.TRENDING_SIZE_MINUTES).select(
@@ -108,9 +109,10 @@ def trending_stream_counts(unique: DataFrame, grace_minutes: int = config.TRENDI
 
 def timed_buffering(valid: DataFrame, initial=None, checkpoint: bool = True) -> DataFrame:
     """Valid BUFFERING events with their one-minute window and stream time
-    (lineage cut after the stream time unless ``checkpoint`` is False)."""
+    (lineage cut before and after the stream time, which reads the events
+    twice, unless ``checkpoint`` is False)."""
     events = buffering_events(valid).select("offset", "content_id", "region", "event_time", "record_ts")
-    timed = with_stream_time(events, initial=initial)
+    timed = with_stream_time(materialize(events) if checkpoint else events, initial=initial)
     return minute_windows(materialize(timed) if checkpoint else timed)
 
 
@@ -142,8 +144,11 @@ def storm_alert_updates(valid: DataFrame, grace_minutes: int = config.ALERT_GRAC
 def storm_alert_stream_counts(valid: DataFrame, grace_minutes: int = config.ALERT_GRACE_MINUTES) -> DataFrame:
     """Final accepted count per (content_id, region, window) and the window's
     largest stream time at an accepted arrival."""
-    counted = timed_buffering(valid).where(_accepted(grace_minutes))
-    return (counted.groupBy("content_id", "region", "window_start", "window_end")
+    return _accepted_counts(timed_buffering(valid), grace_minutes)
+
+
+def _accepted_counts(timed: DataFrame, grace_minutes: int) -> DataFrame:
+    return (timed.where(_accepted(grace_minutes)).groupBy("content_id", "region", "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("buffering_count")))
 
 
@@ -159,11 +164,12 @@ def final_storm_alerts(valid: DataFrame, grace_minutes: int = config.ALERT_GRACE
     """Alerts of windows already closed when the input ends.
 
     The closing stream time S is the largest BUFFERING event time; it is a
-    one-row aggregate, joined to the window counts as a broadcast.
+    one-row aggregate, joined to the window counts as a broadcast. Both come
+    from the same checkpointed events, so the records are decoded once.
     """
-    closing = (buffering_events(valid).agg(F.max("event_time").alias("_s"))
-               .select(F.lit(1).alias("_one"), "_s"))
-    alerts = storm_alert_stream(valid, grace_minutes, threshold).withColumn("_one", F.lit(1))
+    timed = timed_buffering(valid)
+    closing = timed.agg(F.max("event_time").alias("_s")).select(F.lit(1).alias("_one"), "_s")
+    alerts = _accepted_counts(timed, grace_minutes).where(F.col("buffering_count") >= threshold).withColumn("_one", F.lit(1))
     closed = alerts.join(F.broadcast(closing), "_one").where(
         F.col("window_end") + _minutes(grace_minutes) <= F.col("_s"))
     return closed.select(*ALERT_COLUMNS)

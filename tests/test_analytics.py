@@ -190,3 +190,18 @@ def test_storm_updates_publish_each_crossing(spark):
     raw = records(spark, _buffering(31))
     updates = stream_time.storm_alert_updates(_valid(raw)).orderBy("offset").collect()
     assert [r["buffering_count"] for r in updates] == [30, 31]
+
+
+def test_final_storm_alerts_read_each_record_once(spark):
+    buffering = [event(event_id=f"b{i}", event_type="BUFFERING") for i in range(30)]
+    closing = event(event_id="last", event_type="BUFFERING", timestamp=iso(T0 + dt.timedelta(minutes=9)))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    raw = records(spark, [*buffering, closing]).mapInArrow(counted, RECORD_SCHEMA)
+    assert [r["buffering_count"] for r in stream_time.final_storm_alerts(_valid(raw)).collect()] == [30]
+    assert read.value == 31
