@@ -119,11 +119,15 @@ def _ingest_handler(st: StateTables, group: str, clock: str = "event_time"):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if st.is_finished("valid_events", batch_id):
             return  # repeated after a failure; consumers may be reading its files
-        classified = validation.classify(batch).persist()
+        # Decoded once for both sides. As a compressed table it takes far less than in memory, and no task reads more
+        # of it than a split; only rejects keep their raw text.
+        decoded = validation.classify(batch).select(*validation.VALID_EVENT_COLUMNS, "reason",
+                                                    F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
+        st.replace("_state/ingest/classified", batch_id, decoded)
+        classified = st.read_versions("_state/ingest/classified", [batch_id], decoded.schema)
         st.publish(f"{group}.{config.OUTPUT_DLQ}", batch_id, _encode_dead_letters(validation.dead_letters(classified)))
         st.write("valid_events", batch_id, _on_clock(validation.valid_events(classified), clock))
         st.finish("valid_events", batch_id)
-        classified.unpersist()
     return handle
 
 

@@ -284,3 +284,13 @@ def test_corrections_reach_the_outputs_they_correct(spark, tmp_path):
     _same(jobs.final_trending(state, "grp00"), q.trending_rows(spark, folder))
     _same(jobs.final_alerts(state, "grp00"), q.storm_alerts(spark, folder))
     assert corrections.publish_corrections(spark, folder, root).isEmpty()
+
+
+def test_ingestion_holds_no_batch_in_memory(spark, tmp_path):
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    before, during = set(held()), []
+    state = jobs.StateTables(spark, str(tmp_path / "state"), lambda output, rows: during.append(set(held()) - before))
+    batch = spark.createDataFrame(_rows([event(event_id="p0"), event(event_id="p1", device="none")], 1, T0), RECORD_SCHEMA)
+    jobs._ingest_handler(state, "g")(batch, 0)
+    assert during == [set()]
+    assert jobs.dead_letter_output(spark, state.root, "g").count() == state.all("valid_events", jobs._schema(spark, jobs.VALID)).count() == 1
