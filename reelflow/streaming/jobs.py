@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from reelflow import config
 from reelflow.functions.messages import instant_text, json_object
 from reelflow.operators import catalog, sessions, stream_time, trending, validation
-from reelflow.operators.alerts import ALERT_COLUMNS
+from reelflow.operators.alerts import ALERT_COLUMNS, buffering_events
 from reelflow.operators.ordering import ARRIVAL, running_count
 from reelflow.sources import tables
 from reelflow.streaming.runtime import StateTables, record_stream, run_to_completion, scalar, start
@@ -325,10 +325,9 @@ def _alerts_handler(st: StateTables, group: str, grace_minutes: int = config.ALE
     keys = ["content_id", "region", "window_start", "window_end"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = _typed(batch, landed).persist()
-        buffering = valid.where(F.col("event_type") == "BUFFERING")
+        buffering = buffering_events(_typed(batch, landed)).persist()
         before, after = _advance(st, batch_id, buffering, "_state/alerts/progress")
-        timed = stream_time.timed_buffering(valid, initial=before, checkpoint=False)
+        timed = stream_time.timed_buffering(buffering, initial=before, checkpoint=False)
         accepted = timed.where(F.col("window_end") + _minutes(grace_minutes) > F.col("stream_time")).persist()
         delta = accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_delta"))
         prev = st.latest("_state/alerts/open_windows", batch_id, _schema(spark, LIVE_ALERT_WINDOWS))
@@ -349,7 +348,7 @@ def _alerts_handler(st: StateTables, group: str, grace_minutes: int = config.ALE
         st.replace("_state/alerts/open_windows", batch_id, still_open.select(*keys, "buffering_count"))
         merged.unpersist()
         accepted.unpersist()
-        valid.unpersist()
+        buffering.unpersist()
     return handle
 
 
