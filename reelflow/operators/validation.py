@@ -117,6 +117,11 @@ def valid_events(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(*VALID_EVENT_COLUMNS)
 
 
+def typed_events(stored: DataFrame) -> DataFrame:
+    """Valid events read back from where they were stored, with filters kept apart from the scan as after a decode."""
+    return _barrier(stored.select(*VALID_EVENT_COLUMNS))
+
+
 def dead_letters(classified: DataFrame) -> DataFrame:
     """Rejected records with their reason and the untouched raw text."""
     return (classified.where(F.col("reason").isNotNull())

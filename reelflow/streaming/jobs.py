@@ -369,6 +369,18 @@ def final_alerts(st: StateTables, group: str) -> DataFrame:
                              _schema(st.spark, ALERT_UPDATES))
 
 
+def valid_schema(spark: SparkSession):
+    return _schema(spark, VALID)
+
+
+def run_on_landed(st: StateTables, name: str, folder: str, group: str) -> None:
+    """Run the trending and alert jobs over the valid events landed as ``name``."""
+    events = validation.typed_events(st.landed(name, valid_schema(st.spark)))
+    run_to_completion(_new_plays(events), _trending_handler(st, folder, group), f"{st.root}/_checkpoints/trending",
+                      "trending_stream", "update")
+    run_to_completion(events, _alerts_handler(st, group, landed=True), f"{st.root}/_checkpoints/alerts", "storm_alert_stream")
+
+
 # --- viewing sessions ------------------------------------------------------------
 
 def _encode_sessions(rows: DataFrame) -> DataFrame:

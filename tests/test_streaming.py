@@ -286,6 +286,27 @@ def test_corrections_reach_the_outputs_they_correct(spark, tmp_path):
     assert corrections.publish_corrections(spark, folder, root).isEmpty()
 
 
+def test_corrections_decode_the_records_once(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "tables")
+    _write_batches(spark, folder, "playback_records", [_rows([event(event_id="p0")], 1, T0)])
+    _write_batches(spark, folder, "catalog_records", [[(1, 0, "c-2", json.dumps({"content_id": "c-2", "title": "Two"}), T0)]])
+    decoded = []
+    classify = jobs.validation.classify
+    monkeypatch.setattr(jobs.validation, "classify", lambda *args, **more: decoded.append(1) or classify(*args, **more))
+    assert corrections.live_output_corrections(spark, folder, str(tmp_path / "live")).isEmpty()
+    assert len(decoded) == 1
+
+
+def test_corrections_go_on_where_the_live_jobs_stopped(spark, tmp_path):
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "live")
+    buffering = [event(event_id=f"b{i}", event_type="BUFFERING") for i in range(30)]
+    _write_batches(spark, folder, "playback_records", [_rows([event(event_id="p0"), *buffering], 1, T0)])
+    _write_batches(spark, folder, "catalog_records", [[(1, 0, "c-2", json.dumps({"content_id": "c-2", "title": "Two"}), T0)]])
+    jobs.trending_stream(spark, folder, root)
+    jobs.storm_alert_stream(spark, folder, root)
+    assert corrections.live_output_corrections(spark, folder, root).isEmpty()
+
+
 def test_ingestion_holds_no_batch_in_memory(spark, tmp_path):
     held = spark.sparkContext._jsc.getPersistentRDDs
     before, during = set(held()), []
@@ -293,4 +314,4 @@ def test_ingestion_holds_no_batch_in_memory(spark, tmp_path):
     batch = spark.createDataFrame(_rows([event(event_id="p0"), event(event_id="p1", device="none")], 1, T0), RECORD_SCHEMA)
     jobs._ingest_handler(state, "g")(batch, 0)
     assert during == [set()]
-    assert jobs.dead_letter_output(spark, state.root, "g").count() == state.all("valid_events", jobs._schema(spark, jobs.VALID)).count() == 1
+    assert jobs.dead_letter_output(spark, state.root, "g").count() == state.all("valid_events", jobs.valid_schema(spark)).count() == 1
