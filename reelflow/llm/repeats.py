@@ -17,8 +17,8 @@ from reelflow.llm.suffixes import repeated_starts
 
 #: Length in bytes from which a repeated string is removed, and the length of the grams that anchor such strings.
 REPEAT_BYTES, ANCHOR_BYTES = 200, 64
-#: Strings sorted at once, about.
-SORT_BLOCK = 1 << 19
+#: Strings sorted at once, about; few enough for the processor's cache.
+SORT_BLOCK = 1 << 16
 #: Texts around one anchor that a single task sorts; the strings of more frequent anchors are counted by fingerprint.
 ANCHOR_TEXTS = 10_000
 
@@ -59,6 +59,16 @@ def _snippets(located: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
         cut, "anchor bigint, texts bigint, id bigint, start bigint, lead int, count int, snippet binary")
 
 
+def _blocks(table: pa.Table) -> Iterator[pa.Table]:
+    """Runs of whole anchors with about ``SORT_BLOCK`` strings each."""
+    anchor = table["anchor"].to_numpy()
+    starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    before = np.append(0, np.cumsum(table["count"].to_numpy(), dtype=np.int64))[starts]
+    starts = starts[np.diff(before // SORT_BLOCK, prepend=-1) > 0]
+    for first, stop in zip(starts, np.append(starts[1:], len(table))):
+        yield table.slice(first, stop - first)
+
+
 def _sorted_repeats(snippets: DataFrame, length: int) -> DataFrame:
     """Spans (id, start, stop) of strings that two snippets of an anchor share, by suffix sorting."""
     def compare(table: pa.Table) -> pa.RecordBatch:
@@ -86,11 +96,11 @@ def _sorted_repeats(snippets: DataFrame, length: int) -> DataFrame:
             anchor = table["anchor"].to_numpy()
             done = int(np.searchsorted(anchor, anchor[-1]))  # the last bucket may go on in the next batch
             if done:
-                yield compare(table.slice(0, done))
+                yield from map(compare, _blocks(table.slice(0, done)))
                 table = table.slice(done).combine_chunks()
             held, strings = table.to_batches(), np.sum(table["count"].to_numpy(), dtype=np.int64)
         if held:
-            yield compare(pa.Table.from_batches(held))
+            yield from map(compare, _blocks(pa.Table.from_batches(held)))
 
     return (snippets.repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(scan, "id bigint, start bigint, stop bigint"))
@@ -100,25 +110,57 @@ def _counted_repeats(snippets: DataFrame, length: int) -> DataFrame:
     """The same spans for anchors with very many texts: one row per string, counted across all tasks."""
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, start, count, body in zip(*(batch.column(c).to_pylist() for c in ("id", "start", "count", "snippet"))):
-                sums = prefix_sums(np.frombuffer(body, np.uint8))
-                hashes = span_hash(sums, slice(0, count), slice(length, length + count)).view(np.int64)
-                yield pa.record_batch([pa.array(hashes), pa.array(np.full(count, i)),
-                                       pa.array(start + np.arange(count))], ["string", "id", "start"])
+            i, start, count = (batch.column(c).to_numpy() for c in ("id", "start", "count"))
+            hashes = [np.zeros(0, np.uint64)]
+            for n, body in zip(count.tolist(), binary_views(batch.column("snippet"))):
+                hashes.append(span_hash(prefix_sums(np.frombuffer(body, np.uint8)), slice(0, n), slice(length, length + n)))
+            within = np.arange(count.sum()) - np.repeat(count.cumsum() - count, count)
+            yield pa.record_batch([pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.repeat(i, count)),
+                                   pa.array(np.repeat(start, count) + within)], ["string", "id", "start"])
 
     rows = snippets.mapInArrow(strings, "string bigint, id bigint, start bigint")
     twice = rows.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
     return rows.join(twice, "string").select("id", "start", (F.col("start") + length).alias("stop"))
 
 
+def spans_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, spans) from rows (id, start, stop) sorted by id and start; spans that overlap or touch become one.
+
+    A text may go on in the next batch.
+    """
+    def merged(rows: pa.Table) -> pa.RecordBatch:
+        i, start, stop = (rows[c].to_numpy() for c in ("id", "start", "stop"))
+        text = np.cumsum(np.append(False, i[1:] != i[:-1])[:len(i)])
+        shift = text << 40  # keeps the places of each text above those of the texts before it
+        reach = np.maximum.accumulate(stop + shift)
+        new = np.ones(len(i) + 1, bool)
+        new[1:-1] = start[1:] + shift[1:] > reach[:-1]
+        first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+        spans = pa.StructArray.from_arrays([pa.array(start[first]), pa.array((reach - shift)[last])], ["start", "stop"])
+        edges = np.flatnonzero(np.diff(text[first], prepend=-1))
+        offsets = pa.array(np.append(edges, len(first)).astype(np.int32))
+        return pa.record_batch([pa.array(i[first[edges]]), pa.ListArray.from_arrays(offsets, spans)], ["id", "spans"])
+
+    held = None
+    for batch in batches:
+        held = pa.concat_tables([*([held] if held else []), pa.Table.from_batches([batch])])
+        i = held["id"].to_numpy()
+        if len(i) and (done := int(np.searchsorted(i, i[-1]))):
+            yield merged(held.slice(0, done))
+            held = held.slice(done)
+    if held:
+        yield merged(held)
+
+
 def repeated_spans(located: DataFrame, length: int, anchor_texts: int = ANCHOR_TEXTS) -> DataFrame:
     """(id, spans): the byte ranges covered by repeated strings of each text in ``located`` (id, body)."""
     cells = _cells(located, length)
     # as a table of its own, so that the join can split the cells of a very frequent anchor
     shared = cut_lineage(cells.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     met = cut_lineage(cells.join(shared, "anchor"))
-    contents = met.groupBy("anchor", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "start", "lead", "count")).alias("at"))
+    # a table of its own for the same reason: a passage of very many texts is one content
+    contents = cut_lineage(met.groupBy("anchor", "content").agg(
+        F.count("*").alias("n"), F.min(F.struct("id", "start", "lead", "count")).alias("at")))
     # every string of a cell is repeated if the whole cell is; only differing cells of an anchor need sorting
     same = (met.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"])
             .select("id", "start", (F.col("start") + F.col("count") + (length - 1)).alias("stop")))
@@ -130,7 +172,8 @@ def repeated_spans(located: DataFrame, length: int, anchor_texts: int = ANCHOR_T
     parts = same.union(_sorted_repeats(snippets.where(F.col("texts") <= anchor_texts), length))
     if not snippets.where(F.col("texts") > anchor_texts).isEmpty():
         parts = parts.union(_counted_repeats(snippets.where(F.col("texts") > anchor_texts), length))
-    return parts.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return (parts.repartition("id").sortWithinPartitions("id", "start")
+            .mapInArrow(spans_by_text, "id bigint, spans array<struct<start: bigint, stop: bigint>>"))
 
 
 def _merged(spans: list[dict] | None, body: memoryview, whole_characters: bool) -> list[tuple[int, int]]:

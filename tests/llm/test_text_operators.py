@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 from reelflow.llm import boosting, convnet, golay, licenses, packing, passages, toxicity, winnowing
 from reelflow.llm.backoff import language_model_scores
 from reelflow.llm.decontaminate import contamination
-from reelflow.llm.repeats import remove_repeats
+from reelflow.llm.repeats import remove_repeats, repeated_spans, spans_by_text
 from reelflow.llm.simhash import simhash_groups
 
 SCHEMA = "doc_id long, text string, id long, body string, component string"  # the last three clash with inner names
@@ -107,6 +107,26 @@ def test_repeated_strings(docs, anchor_texts, length=48):
         assert {i for r in row.removed for i in range(r.start, r.stop)} == gone
 
 
+def test_repeated_strings_reach_a_text_as_one_span(spark):
+    rng = random.Random(8)
+    apart = ["".join(rng.choices("abcdefgh", k=60)) for _ in range(12)]
+    rows = [(i, (apart[i] + PIECES[0] + apart[-1 - i]).encode()) for i in range(6)]
+    for anchor_texts in (10_000, 1):
+        found = repeated_spans(spark.createDataFrame(rows, "id long, body binary"), 48, anchor_texts).collect()
+        assert {r.id for r in found} == set(range(6))
+        assert all(len(r.spans) == 1 for r in found)
+
+
+def test_spans_of_a_text_go_on_in_the_next_batch():
+    rows = [(1, 0, 9), (1, 2, 5), (1, 9, 12), (1, 14, 15), (2, 0, 3), (2, 1, 8), (7, 3, 4)]
+    for size in range(1, len(rows) + 1):
+        parts = [rows[a:a + size] for a in range(0, len(rows), size)]
+        batches = [pa.record_batch([pa.array(c, pa.int64()) for c in zip(*part)], ["id", "start", "stop"]) for part in parts]
+        found = {r["id"]: [(s["start"], s["stop"]) for s in r["spans"]]
+                 for b in spans_by_text(iter(batches)) for r in b.to_pylist()}
+        assert found == {1: [(0, 12), (14, 15)], 2: [(0, 8)], 7: [(3, 4)]}
+
+
 def test_fingerprints_compare_with_edited_and_next_text(docs):
     rows = {r.doc_id: r for r in winnowing.fingerprint_changes(docs).collect()}
     for i, text in enumerate(TEXTS):
