@@ -230,6 +230,26 @@ def test_frequent_seeds_are_matched_in_bounded_groups():
         assert all(m["id"] != m["partner"] for m in matches)
 
 
+def test_alike_contexts_of_a_frequent_seed_are_connected():
+    rng = random.Random(8)
+    contexts = []
+    for _ in range(12):  # variants of 12 passages, each with changed words of its own soon after the seed
+        passage = rng.getrandbits(48)
+        contexts += [passage ^ sum(1 << i for i in rng.sample(range(24, 48), rng.randrange(5))) for _ in range(9)]
+    contexts.sort()
+    rows = [[5] * len(contexts), contexts, [i * 37 % len(contexts) for i in range(len(contexts))], range(len(contexts))]
+    batches = [pa.record_batch([pa.array(c[at:at + 10]) for c in rows], ["seed", "context", "id", "x"])
+               for at in range(0, len(contexts), 10)]
+    alike = {(i, j) for i, j in itertools.combinations(range(len(contexts)), 2) if (contexts[i] ^ contexts[j]).bit_count() <= 7}
+    for at_once in (16, 10_000):
+        group = list(range(len(contexts)))
+        for m in (m for b in passages.match_seeds(iter(batches), at_once) for m in b.to_pylist()):
+            a, b = sorted((m["x"], m["y"]))
+            if (a, b) in alike:
+                group = [group[a] if g == group[b] else g for g in group]
+        assert len(alike) > 400 and all(group[i] == group[j] for i, j in alike)
+
+
 @pytest.mark.parametrize("chunk_bytes", [1 << 20, 500])
 def test_language_model(docs, no_docs, chunk_bytes):
     texts = [(t or "").encode().lower().split() for t in TEXTS]
